@@ -171,14 +171,17 @@ def crypto_bars(responses: DataFrame) -> DataFrame:
     with_series = parsed.filter(series.isNotNull() & (F.size(series) > 0))
     exploded = with_series.select(
         "response_id", F.col("entity").alias("symbol"), "fetched_at",
+        F.try_element_at(meta, F.lit("3. Digital Currency Name")).alias("name"),
         F.try_element_at(meta, F.lit("4. Market Code")).alias("market"),
+        F.try_element_at(meta, F.lit("5. Market Name")).alias("market_name"),
         F.try_element_at(meta, F.lit("6. Last Refreshed")).alias("refreshed"),
+        F.try_element_at(meta, F.lit("7. Time Zone")).alias("time_zone"),
         F.explode(series).alias("day_key", "bar"),
     )
     cols = [parse_float(F.try_element_at(F.col("bar"), F.lit(k))).alias(n) for n, k in BAR_FIELDS]
     return exploded.select(
-        "symbol", "response_id", "fetched_at", "market", "refreshed",
-        F.try_to_date(F.col("day_key"), "yyyy-MM-dd").alias("day"), *cols,
+        "symbol", "response_id", "fetched_at", "name", "market", "market_name", "refreshed",
+        "time_zone", F.try_to_date(F.col("day_key"), "yyyy-MM-dd").alias("day"), *cols,
     ).filter(F.col("day").isNotNull())
 
 
@@ -191,10 +194,15 @@ def crypto_daily_scan(responses: DataFrame) -> DataFrame:
         "market", "refreshed", "response_id")
 
 
-def crypto_latest_bar(responses: DataFrame) -> DataFrame:
-    """The bar with the greatest day per symbol; later responses win for that day."""
+def crypto_latest_bar(responses: DataFrame, full: bool = False) -> DataFrame:
+    """The bar with the greatest day per symbol; later responses win for that day.
+
+    With ``full`` the series metadata of the chosen response is kept as well.
+    """
     bars = crypto_bars(responses)
     picked = latest_by(bars, ["symbol"], ["day", "fetched_at", "response_id"])
+    if full:
+        return picked
     return picked.select("symbol", "day", "open", "high", "low", "close", "volume")
 
 
