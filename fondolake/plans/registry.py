@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fondolake.operators import matching as mt
+from fondolake.operators import urls
 from fondolake.sources import regulator as rg
 from fondolake.sources import responses as r
 from fondolake.sources.tables import read_table
@@ -91,3 +92,17 @@ def fund_resolve(spark: SparkSession, base: str) -> DataFrame:
     registry = _registry(spark, base)
     return mt.fund_resolve(requests, mt.provider_match(requests, catalog), catalog, registry,
                            mt.fund_name_match(requests, registry))
+
+
+def entity_url_join(spark: SparkSession, base: str) -> DataFrame:
+    """Brochure-tab entity URL per registry fund: a listing link, else the template."""
+    pages = read_table(spark, base, "registry_pages")
+    return urls.entity_urls(_registry(spark, base), pages, urls.BROCHURE_TAB)
+
+
+def fetch_plan(spark: SparkSession, base: str) -> DataFrame:
+    """One request row per registry fund for the next brochure download."""
+    pages = read_table(spark, base, "registry_pages")
+    reg = _registry(spark, base)
+    return urls.fetch_plan(urls.entity_urls(reg, pages, urls.BROCHURE_TAB), reg,
+                           read_table(spark, base, "probe_log"))
