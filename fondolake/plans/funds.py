@@ -9,6 +9,7 @@ from fondolake.operators import brochures as b
 from fondolake.operators import funds as fd
 from fondolake.operators import holdings as h
 from fondolake.operators import matching as mt
+from fondolake.session import materialize
 from fondolake.sources import regulator as rg
 from fondolake.sources import responses as r
 from fondolake.sources.brochures import document_text_scan
@@ -19,21 +20,24 @@ from fondolake.sources.tables import read_table
 def merge_sources(spark: SparkSession, base: str, requests: DataFrame | None = None) -> DataFrame:
     """The merged fund record for ``requests`` (all stored requests by default)."""
     requests = requests if requests is not None else read_table(spark, base, "fund_requests")
+    requests = requests.select("request_id", "query")
     responses = read_table(spark, base, "api_responses")
     pages = read_table(spark, base, "fund_pages")
-    catalog = r.provider_catalog_scan(responses)
-    registry = rg.registry_dedup(rg.registry_scan(read_table(spark, base, "registry_pages")))
-    provider_hits = mt.provider_match(requests, catalog)
+    # Tables read by several joins below are stored once; see ``materialize``.
+    catalog = materialize(r.provider_catalog_scan(responses))
+    registry = materialize(rg.registry_dedup(rg.registry_scan(read_table(spark, base, "registry_pages"))))
+    provider_hits = materialize(mt.provider_match(requests, catalog))
     resolved = mt.fund_resolve(requests, provider_hits, catalog, registry, mt.fund_name_match(requests, registry))
     series = mt.fund_series_join(catalog, r.provider_series_scan(responses))
     facts = b.brochure_facts(document_text_scan(read_table(spark, base, "brochure_pages")))
     lines = h.holdings_resolve(h.holdings_overlay(holdings_file_scan(read_table(spark, base, "holding_files"))))
     financial = rg.financial_table_scan(pages).filter(F.col("metric") == "rentabilidad_anual").select(
         "rut", F.col("value").alias("annual_return"))
-    return fd.fund_source_merge(
-        requests, resolved, provider_hits, catalog, series, registry, rg.fund_status(pages),
-        rg.latest_price_date(pages), rg.entity_page_scan(pages), fd.best_brochure_per_fund(facts),
-        fd.holdings_composition(lines), financial)
+    merged = fd.fund_source_merge(
+        requests, materialize(resolved), provider_hits, catalog, series, registry, rg.fund_status(pages),
+        rg.latest_price_date(pages), rg.entity_page_scan(pages), materialize(fd.best_brochure_per_fund(facts)),
+        materialize(fd.holdings_composition(lines)), financial)
+    return materialize(merged)
 
 
 def _flat(merged: DataFrame) -> DataFrame:

@@ -25,11 +25,9 @@ def _count(c: Column, ch: str) -> Column:
 
 def delimiter(content: Column) -> Column:
     """The most frequent candidate delimiter; earlier candidates win ties."""
-    best = F.struct(F.lit(rules.DELIMITERS[0]).alias("d"), _count(content, rules.DELIMITERS[0]).alias("n"))
-    for d in rules.DELIMITERS[1:]:
-        n = _count(content, d)
-        best = F.when(n > best["n"], F.struct(F.lit(d).alias("d"), n.alias("n"))).otherwise(best)
-    return best["d"]
+    ranked = [F.struct(_count(content, d).alias("n"), F.lit(-i).alias("order"), F.lit(d).alias("d"))
+              for i, d in enumerate(rules.DELIMITERS)]
+    return F.greatest(*ranked)["d"]
 
 
 def split_by(text: Column, d: Column) -> Column:
@@ -64,10 +62,14 @@ def holdings_file_scan(files: DataFrame) -> DataFrame:
     def role_index(role):
         return F.array_max(F.transform(F.filter(roles, lambda r: r["role"] == role), lambda r: r["i"]))
 
+    # Header roles are resolved once per file, in their own projection: next to the
+    # generator they would be evaluated again for every exploded line.
     staged = staged.select(
-        "file_id", "rut", "source_rank", "d",
+        "file_id", "rut", "source_rank", "d", lines.alias("lines"),
         *[role_index(r).alias(f"{r}_idx") for r in ROLES],
-        F.posexplode(lines).alias("line_no", "line"),
+    ).select(
+        "file_id", "rut", "source_rank", "d", *[f"{r}_idx" for r in ROLES],
+        F.posexplode("lines").alias("line_no", "line"),
     ).filter(F.col("line_no") > 0)
     cells = split_by(F.col("line"), F.col("d"))
     rut = F.col("rut")
