@@ -30,6 +30,45 @@ def lines_of(text: Column) -> Column:
         i.alias("i"), l.alias("raw"), F.lower(l).alias("low")))
 
 
+def _opens_section(low: Column) -> Column:
+    return contains_any(low, rules.COMPOSITION_SECTION_WORDS) & contains_any(low, rules.COMPOSITION_FUND_WORDS)
+
+
+def with_lines(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Adds ``_lines``: every line as ``struct(i, raw, low, windows, in_section)``.
+
+    ``windows`` counts the return windows covering the line (a window opens at a
+    returns heading and spans it and the next nine lines). ``in_section`` is the
+    composition-section state before the line: a line with a composition word and
+    a fund word opens the section (and is skipped), and while it is open a line
+    with a closing word is parsed and then closes it. Both are document-level
+    states, so they are computed here once per document, in their own projection,
+    instead of inside every per-line rule.
+    """
+    base = docs.withColumn("_base", lines_of(F.col(text)))
+    b = F.col("_base")
+
+    def windows(l):
+        start = F.greatest(l["i"] - (RETURN_WINDOW - 1), F.lit(0))
+        return F.size(F.filter(F.slice(b, start + 1, l["i"] - start + 1),
+                               lambda x: contains_any(x["low"], rules.RETURNS_WINDOW_WORDS)))
+
+    init = F.struct(F.lit(False).alias("on"), F.array().cast(
+        "array<struct<i:int,raw:string,low:string,windows:int,in_section:boolean>>").alias("out"))
+
+    def step(acc, l):
+        is_open = _opens_section(l["low"])
+        active = acc["on"] & ~is_open
+        now_on = (F.when(is_open, F.lit(True))
+                  .when(active & contains_any(l["low"], rules.COMPOSITION_END_WORDS), F.lit(False))
+                  .otherwise(acc["on"]))
+        line = F.struct(l["i"].alias("i"), l["raw"].alias("raw"), l["low"].alias("low"),
+                        windows(l).cast("int").alias("windows"), active.alias("in_section"))
+        return F.struct(now_on.alias("on"), F.array_append(acc["out"], line).alias("out"))
+
+    return base.withColumn("_lines", F.aggregate(b, init, step)["out"]).drop("_base")
+
+
 def first_value(lines: Column, value) -> Column:
     """The first non-null ``value(line)`` in line order."""
     return F.get(F.filter(F.transform(lines, value), lambda v: v.isNotNull()), 0)
@@ -201,33 +240,22 @@ RETURN_PATTERNS = (
 )
 
 
-def _window_openings(lines: Column) -> Column:
-    return F.transform(
-        F.filter(lines, lambda l: contains_any(l["low"], rules.RETURNS_WINDOW_WORDS)), lambda l: l["i"])
-
-
-def _windows_covering(opens: Column, i: Column) -> Column:
-    return F.size(F.filter(opens, lambda o: (o <= i) & (i <= o + (RETURN_WINDOW - 1))))
-
-
 def returns(lines: Column) -> Column:
-    """struct(return_12m, return_24m, return_36m, matches).
+    """struct(return_12m, return_24m, return_36m, matches) over ``with_lines`` lines.
 
     Lines opening a window cover themselves and the next nine lines; the last
     match in window order wins, which is the match on the last covered line.
     ``matches`` counts matches once per covering window.
     """
-    opens = _window_openings(lines)
-
     def value_of(pattern):
         def value(l):
             v = comma_decimal(_rx(l["raw"], pattern))
-            return F.when((_windows_covering(opens, l["i"]) > 0) & v.isNotNull(), v / 100)
+            return F.when((l["windows"] > 0) & v.isNotNull(), v / 100)
         return value
 
     def coverage_of(pattern):
         def cover(l):
-            return F.when(l["raw"].rlike(pattern), _windows_covering(opens, l["i"])).otherwise(F.lit(0))
+            return F.when((l["windows"] > 0) & l["raw"].rlike(pattern), l["windows"]).otherwise(F.lit(0))
         return cover
 
     fields = []
@@ -261,51 +289,44 @@ LAYOUT2 = r"(?U)([A-Za-záéíóúñÁÉÍÓÚÑ\s]+?)\s+[\d.,]+\s+(\d+[.,]\d+)\
 LAYOUT3 = r"(?U)^([^0-9]+?)\s+(\d+[.,]\d+)\s*%?"
 
 
-def _holding(raw: Column, pattern: str, max_weight=None) -> Column:
-    name = F.regexp_replace(_rx(raw, pattern, 1), r"(?U)^\s+|\s+$", "")
-    weight = comma_decimal(_rx(raw, pattern, 2)) / 100
-    ok = (F.length(name) > 3) & (weight > 0)
+def _holding(raw: Column, pattern: str, max_weight=None, needs_percent: bool = True) -> Column:
+    """struct(name, weight) from one match of ``pattern``, or null.
+
+    Each capture group is one regex pass; a line without ``%`` is skipped without
+    any regex when the layout requires the sign.
+    """
+    name_text = F.regexp_extract(raw, pattern, 1)
+    name = F.regexp_replace(name_text, r"(?U)^\s+|\s+$", "")
+    weight = comma_decimal(F.regexp_extract(raw, pattern, 2)) / 100
+    ok = (name_text != "") & (F.length(name) > 3) & (weight > 0)
     if max_weight is not None:
         ok = ok & (weight <= max_weight)
+    if needs_percent:
+        ok = raw.contains("%") & ok
     return F.when(ok, F.struct(name.alias("name"), weight.alias("weight")))
 
 
-def _layout1(lines: Column) -> Column:
-    return F.filter(F.transform(lines, lambda l: F.when(
-        _holding(l["raw"], LAYOUT1).isNotNull(),
-        F.struct(l["i"].alias("line_no"), _holding(l["raw"], LAYOUT1).alias("h")))), lambda x: x.isNotNull())
-
-
-def _layout2(lines: Column) -> Column:
-    """Rows inside a composition section; the section state is folded over the lines."""
-    def opener(low):
-        return contains_any(low, rules.COMPOSITION_SECTION_WORDS) & contains_any(low, rules.COMPOSITION_FUND_WORDS)
+def _matched(lines: Column, holding, keep=None) -> Column:
+    """Lines whose ``holding(line)`` is found, as ``struct(line_no, h)``; each line is read once."""
+    rows = F.transform(lines, lambda l: F.struct(
+        l["i"].alias("line_no"), (holding(l) if keep is None else F.when(keep(l), holding(l))).alias("h")))
+    return F.filter(rows, lambda x: x["h"].isNotNull())
 
-    def closer(low):
-        return contains_any(low, rules.COMPOSITION_END_WORDS)
 
-    # in_section before each line: fold (flag, flags) over the lines.
-    init = F.struct(F.lit(False).alias("on"), F.array().cast("array<boolean>").alias("flags"))
+def _layout1(lines: Column) -> Column:
+    return _matched(lines, lambda l: _holding(l["raw"], LAYOUT1))
 
-    def step(acc, l):
-        low = l["low"]
-        is_open = opener(low)
-        active = acc["on"] & ~is_open
-        new_on = F.when(is_open, F.lit(True)).when(active & closer(low), F.lit(False)).otherwise(acc["on"])
-        return F.struct(new_on.alias("on"), F.array_append(acc["flags"], active).alias("flags"))
 
-    flags = F.aggregate(lines, init, step)["flags"]
-    return F.filter(F.transform(lines, lambda l: F.when(
-        F.get(flags, l["i"]) & _holding(l["raw"], LAYOUT2).isNotNull(),
-        F.struct(l["i"].alias("line_no"), _holding(l["raw"], LAYOUT2).alias("h")))), lambda x: x.isNotNull())
+def _layout2(lines: Column) -> Column:
+    """Rows inside a composition section (the ``in_section`` state of ``with_lines``)."""
+    return _matched(lines, lambda l: _holding(l["raw"], LAYOUT2), keep=lambda l: l["in_section"])
 
 
 def _layout3(lines: Column) -> Column:
     header = F.get(F.filter(lines, lambda l: l["low"].contains("instrumento") & l["low"].contains("%")), 0)["i"]
     body = F.slice(lines, header + 2, LAYOUT3_LINES)
-    return F.when(header.isNull(), F.array()).otherwise(F.filter(F.transform(body, lambda l: F.when(
-        _holding(l["raw"], LAYOUT3, 1.0).isNotNull(),
-        F.struct(l["i"].alias("line_no"), _holding(l["raw"], LAYOUT3, 1.0).alias("h")))), lambda x: x.isNotNull()))
+    return F.when(header.isNull(), F.array()).otherwise(
+        _matched(body, lambda l: _holding(l["raw"], LAYOUT3, 1.0, needs_percent=False)))
 
 
 def composition(lines: Column) -> Column:
@@ -333,7 +354,7 @@ def brochure_facts(docs: DataFrame) -> DataFrame:
 
     Input columns: doc_id, text (plus any others, which are kept).
     """
-    d = docs.withColumn("_lines", lines_of(F.col("text")))
+    d = with_lines(docs)
     L, T = F.col("_lines"), F.col("text")
     d = d.select(
         "*",

@@ -20,7 +20,7 @@ def _docs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return _docs(spark, base).withColumn("_lines", b.lines_of(F.col("text")))
+    return b.with_lines(_docs(spark, base))
 
 
 def document_text_scan(spark: SparkSession, base: str) -> DataFrame:

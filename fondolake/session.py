@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "fondolake") -> SparkSession:
-    """A session with adaptive execution on, the UI off and UTC session time."""
+                  app_name: str = "fondolake", driver_memory: str = "8g",
+                  extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with adaptive execution on, the UI off and UTC session time.
+
+    ``extra`` adds or overrides settings, such as ``spark.checkpoint.dir``.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -19,10 +22,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Text extraction costs CPU per byte, so small shuffles are not merged into
+        # one task; at large sizes the per-core share of the data decides instead.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.driver.memory", os.environ.get("FONDOLAKE_DRIVER_MEMORY", "8g"))
+        .config("spark.driver.memory", driver_memory)
     )
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
