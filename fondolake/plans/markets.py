@@ -97,3 +97,111 @@ def crypto_volatility(spark: SparkSession, base: str) -> DataFrame:
 
 def fx_spread(spark: SparkSession, base: str) -> DataFrame:
     return m.fx_spread(r.fx_latest_quotes(_responses(spark, base)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the market jobs return, over the landing tables
+# registered as views under their own names. The tests run them on an
+# independent SQL engine and compare the results with the jobs.
+
+# A strict decimal number, as the jobs accept it; anything else reads as null.
+_NUMBER_SQL = "CASE WHEN regexp_full_match({x}, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') " \
+              "THEN TRY_CAST(trim({x}) AS DOUBLE) END"
+
+
+def _number_sql(x: str) -> str:
+    return _NUMBER_SQL.format(x=x)
+
+
+_IS_OBJECT_SQL = "(json_valid(body) AND json_type(body) = 'OBJECT')"
+
+RESPONSE_TRIAGE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT response_id, kind, entity, fetched_at, http_status, body, transport_error,
+         CASE WHEN body IS NOT NULL AND {_IS_OBJECT_SQL} THEN json_keys(body) END AS keys
+  FROM api_responses)
+SELECT response_id, kind, entity, fetched_at, o.outcome, o.reason FROM (
+  SELECT *, CASE
+    WHEN transport_error IS NOT NULL THEN {{'outcome': 'retry', 'reason': 'transport error: ' || transport_error}}
+    WHEN http_status IS DISTINCT FROM 200 AND kind IN ('equity_overview', 'crypto_daily', 'fx_rate')
+      THEN {{'outcome': 'retry', 'reason': 'market API HTTP ' || coalesce(CAST(http_status AS VARCHAR), 'no status')}}
+    WHEN kind IN ('fund_catalog', 'fund_series') AND http_status IN (404, 503)
+      THEN {{'outcome': 'retry', 'reason': 'provider HTTP ' || CAST(http_status AS VARCHAR)}}
+    WHEN coalesce(list_contains(keys, 'Note'), false) THEN {{'outcome': 'retry', 'reason': 'rate limit note'}}
+    WHEN http_status IS DISTINCT FROM 200
+      THEN {{'outcome': 'fatal', 'reason': 'HTTP ' || coalesce(CAST(http_status AS VARCHAR), 'no status')}}
+    WHEN body IS NULL OR body = '' THEN {{'outcome': 'fatal', 'reason': 'empty body'}}
+    WHEN keys IS NULL THEN {{'outcome': 'fatal', 'reason': 'body is not a JSON object'}}
+    WHEN len(keys) = 0 THEN {{'outcome': 'fatal', 'reason': 'empty JSON object'}}
+    WHEN list_contains(keys, 'Error Message') THEN {{'outcome': 'fatal', 'reason': 'error message'}}
+    ELSE {{'outcome': 'usable', 'reason': 'ok'}} END AS o
+  FROM r)
+"""
+
+BATCH_SUMMARY_SQL = f"""
+WITH k AS (
+  SELECT kind, entity, http_status,
+         CASE WHEN body IS NOT NULL AND {_IS_OBJECT_SQL} THEN json_keys(body) END AS keys
+  FROM api_responses),
+e AS (
+  SELECT kind, entity, bool_or(coalesce(http_status = 200 AND len(keys) > 0
+                                        AND NOT list_contains(keys, 'Error Message')
+                                        AND NOT list_contains(keys, 'Note'), false)) AS ok
+  FROM k GROUP BY kind, entity)
+SELECT kind, count(*) AS total, count(*) FILTER (WHERE ok) AS succeeded,
+       count(*) FILTER (WHERE NOT ok) AS failed
+FROM e GROUP BY kind
+"""
+
+_FX = "'$.\"Realtime Currency Exchange Rate\".\"{k}\"'"
+
+FX_SPREAD_SQL = f"""
+WITH q AS (
+  SELECT entity AS pair,
+         json_extract_string(body, {_FX.format(k='1. From_Currency Code')}) AS from_code,
+         json_extract_string(body, {_FX.format(k='3. To_Currency Code')}) AS to_code,
+         {_number_sql("json_extract_string(body, " + _FX.format(k='5. Exchange Rate') + ")")} AS rate,
+         {_number_sql("json_extract_string(body, " + _FX.format(k='8. Bid Price') + ")")} AS bid,
+         {_number_sql("json_extract_string(body, " + _FX.format(k='9. Ask Price') + ")")} AS ask,
+         TRY_CAST(json_extract_string(body, {_FX.format(k='6. Last Refreshed')}) AS TIMESTAMP) AS refreshed
+  FROM api_responses
+  WHERE kind = 'fx_rate' AND http_status = 200 AND json_valid(body)
+    AND json_type(body, '$."Realtime Currency Exchange Rate"') = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY entity ORDER BY fetched_at DESC, response_id DESC) = 1)
+SELECT pair, from_code, to_code, rate, bid, ask, refreshed,
+       CASE WHEN bid <> 0 AND ask <> 0 THEN round(ask - bid, 6) END AS spread,
+       CASE WHEN bid <> 0 AND ask <> 0 THEN CASE WHEN ask > 0 THEN round((ask - bid) / ask * 100, 4) ELSE 0.0 END
+       END AS spread_pct
+FROM q
+"""
+
+_SERIES = "'$.\"Time Series (Digital Currency Daily)\"'"
+
+_CRYPTO_BARS_SQL = f"""
+SELECT r.response_id, r.entity AS symbol, r.fetched_at, TRY_CAST(strptime(k, '%Y-%m-%d') AS DATE) AS day,
+       {_number_sql("json_extract_string(r.ts, '$.\"' || k || '\".\"1. open\"')")} AS open,
+       {_number_sql("json_extract_string(r.ts, '$.\"' || k || '\".\"2. high\"')")} AS high,
+       {_number_sql("json_extract_string(r.ts, '$.\"' || k || '\".\"3. low\"')")} AS low,
+       {_number_sql("json_extract_string(r.ts, '$.\"' || k || '\".\"4. close\"')")} AS close,
+       {_number_sql("json_extract_string(r.ts, '$.\"' || k || '\".\"5. volume\"')")} AS volume,
+       {_number_sql("json_extract_string(r.ts, '$.\"' || k || '\".\"6. market cap (USD)\"')")} AS market_cap,
+       json_extract_string(r.body, '$."Meta Data"."4. Market Code"') AS market,
+       json_extract_string(r.body, '$."Meta Data"."6. Last Refreshed"') AS refreshed
+FROM (SELECT DISTINCT response_id, entity, fetched_at, body, json_extract(body, {_SERIES}) AS ts
+      FROM api_responses
+      WHERE kind = 'crypto_daily' AND http_status = 200 AND json_valid(body)
+        AND json_type(body, {_SERIES}) = 'OBJECT') r,
+     unnest(json_keys(r.ts)) AS t(k)
+"""
+
+CRYPTO_DAILY_SCAN_SQL = f"""
+SELECT symbol, day, open, high, low, close, volume, market_cap, market, refreshed, response_id
+FROM ({_CRYPTO_BARS_SQL}) WHERE day IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, day ORDER BY fetched_at DESC, response_id DESC) = 1
+"""
+
+CRYPTO_LATEST_BAR_SQL = f"""
+SELECT symbol, day, open, high, low, close, volume
+FROM ({_CRYPTO_BARS_SQL}) WHERE day IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY day DESC, fetched_at DESC, response_id DESC) = 1
+"""
