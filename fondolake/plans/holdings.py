@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fondolake.operators import holdings as h
 from fondolake.sources.holdings import holdings_file_scan as scan_files
+from fondolake.session import materialize, scratch_dir
 from fondolake.sources.tables import read_table
 
 SCAN_COLUMNS = ["file_id", "rut", "source_rank", "line_no", "cells", "instrument", "issuer",
@@ -34,7 +35,12 @@ def holdings_file_scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def holdings_overlay(spark: SparkSession, base: str) -> DataFrame:
-    return h.holdings_overlay(_scan(spark, base)).select("rut", "line_no", "file_id", "source_rank")
+    """Winning line per fund and line number; funds without lines get an error row
+    in a table written beside it."""
+    files = read_table(spark, base, "holding_files")
+    overlay = materialize(h.holdings_overlay(scan_files(files)))
+    h.overlay_errors(files, overlay).write.parquet(scratch_dir(spark, "holdings-errors"))
+    return overlay.select("rut", "line_no", "file_id", "source_rank")
 
 
 def holdings_overlay_errors(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fondolake.operators import markets as m
 from fondolake.sources import responses as r
+from fondolake.session import scratch_dir
 from fondolake.sources.tables import read_table
 
 
@@ -25,8 +26,17 @@ def _overviews(spark: SparkSession, base: str) -> DataFrame:
 
 
 def response_triage(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct response sorted into usable, retry or fatal."""
-    return r.triage(_responses(spark, base))
+    """Every distinct response sorted into usable, retry or fatal.
+
+    The three sets are written as one table partitioned by outcome, and the
+    refetch list (distinct kind and entity of the retry rows) beside it; the
+    rows returned are read back from the written sets.
+    """
+    out = scratch_dir(spark, "triage")
+    r.triage(_responses(spark, base)).write.partitionBy("outcome").parquet(f"{out}/responses")
+    triaged = spark.read.parquet(f"{out}/responses")
+    r.refetch_list(triaged).write.parquet(f"{out}/refetch")
+    return triaged.select("response_id", "kind", "entity", "fetched_at", "outcome", "reason")
 
 
 def equity_overview_scan(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ from fondolake.operators import matching as mt
 from fondolake.operators import urls
 from fondolake.sources import regulator as rg
 from fondolake.sources import responses as r
+from fondolake.session import scratch_dir
 from fondolake.sources.tables import read_table
 
 
@@ -29,7 +30,10 @@ def registry_scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def registry_dedup(spark: SparkSession, base: str) -> DataFrame:
-    return _registry(spark, base)
+    """The fund registry, written as a table and read back."""
+    out = scratch_dir(spark, "registry")
+    write_registry(_registry(spark, base), out)
+    return spark.read.parquet(out)
 
 
 def fund_worklist(spark: SparkSession, base: str) -> DataFrame:

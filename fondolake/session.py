@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A new, not yet existing folder under the shared checkpoint root for one run's outputs."""
+    return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
 

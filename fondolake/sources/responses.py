@@ -76,6 +76,11 @@ def triage(responses: DataFrame) -> DataFrame:
     )
 
 
+def refetch_list(triaged: DataFrame) -> DataFrame:
+    """Distinct (kind, entity) with a retry outcome: the calls to make again."""
+    return triaged.filter(F.col("outcome") == "retry").select("kind", "entity").distinct()
+
+
 def usable_responses(responses: DataFrame, kind: str | None = None) -> DataFrame:
     r = responses
     if kind is not None:
