@@ -110,3 +110,70 @@ def fetch_plan(spark: SparkSession, base: str) -> DataFrame:
     reg = _registry(spark, base)
     return urls.fetch_plan(urls.entity_urls(reg, pages, urls.BROCHURE_TAB), reg,
                            read_table(spark, base, "probe_log"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the registry and catalog jobs return, over the
+# landing tables registered as views under their own names. The tests run them
+# on an independent SQL engine and compare the results with the jobs.
+
+REGISTRY_SCAN_SQL = r"""
+WITH pages AS (
+  SELECT page_id, source_rank,
+         flatten(list_transform(
+           regexp_extract_all(html, '(?s)fondos_\d+\s*=\s*new Array\(.*?\);'),
+           lambda c: list_transform(
+             regexp_extract_all(regexp_extract(c, '(?s)new Array\((.*)\);$', 1), '"([^"]*)"', 1),
+             lambda it: {'admin_id': regexp_extract(c, '^fondos_(\d+)', 1), 'item': it}))) AS items
+  FROM registry_pages),
+items AS (
+  SELECT page_id, source_rank, CAST(i AS INTEGER) AS item_no, items[i].admin_id AS admin_id, items[i].item AS item
+  FROM pages, unnest(generate_series(1, len(items))) AS t(i)),
+parsed AS (
+  SELECT page_id, source_rank, item_no, admin_id,
+         trim(regexp_extract(item, '(?s)^(.*?)[ \t\n\x0B\f\r]{2,}(.*)$', 1), E' \t\n\x0B\f\r') AS run,
+         trim(regexp_extract(item, '(?s)^(.*?)[ \t\n\x0B\f\r]{2,}(.*)$', 2), E' \t\n\x0B\f\r') AS name
+  FROM items
+  WHERE item <> '' AND NOT contains(lower(item), 'seleccione')
+    AND regexp_matches(item, '[ \t\n\x0B\f\r]{2}'))
+SELECT page_id, item_no, admin_id, run, name FROM parsed
+WHERE regexp_full_match(run, '\d+-[0-9kK]')
+  AND source_rank = (SELECT min(source_rank) FROM parsed WHERE regexp_full_match(run, '\d+-[0-9kK]'))
+"""
+
+REGISTRY_SQL = f"""
+SELECT run, split_part(run, '-', 1) AS rut, admin_id, name, page_id, item_no
+FROM ({REGISTRY_SCAN_SQL}) WHERE length(name) > 5
+QUALIFY row_number() OVER (PARTITION BY run ORDER BY page_id, item_no) = 1
+"""
+
+FUND_WORKLIST_SQL = f"""
+SELECT lower(name) AS name_lower, count(*) AS funds FROM ({REGISTRY_SQL}) GROUP BY lower(name)
+"""
+
+PROVIDER_CATALOG_SQL = """
+WITH r AS (
+  SELECT DISTINCT response_id, fetched_at, body FROM api_responses
+  WHERE kind = 'fund_catalog' AND http_status = 200 AND json_valid(body)
+    AND json_type(body, '$.data') = 'ARRAY'),
+e AS (
+  SELECT response_id, fetched_at, CAST(i AS INTEGER) AS pos,
+         json_extract(body, '$.data[' || (i - 1) || ']') AS entry
+  FROM r, unnest(generate_series(1, CAST(json_array_length(body, '$.data') AS BIGINT))) AS t(i))
+SELECT json_extract_string(entry, '$.id') AS provider_id, response_id, pos,
+       json_extract_string(entry, '$.attributes.name') AS name,
+       json_extract_string(entry, '$.attributes.symbol') AS symbol,
+       json_extract_string(entry, '$.attributes.category') AS category,
+       json_extract_string(entry, '$.attributes.currency') AS currency,
+       json_extract_string(entry, '$.attributes.run') AS run,
+       json_extract_string(entry, '$.attributes.data_source') AS data_source
+FROM e WHERE json_extract_string(entry, '$.id') IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY json_extract_string(entry, '$.id')
+                           ORDER BY fetched_at DESC, response_id DESC, pos) = 1
+"""
+
+CLEAN_FUND_IDS_SQL = f"""
+SELECT provider_id, run, trim(split_part(trim(run), '-', 1)) AS rut,
+       regexp_full_match(trim(run), '\\d+-[0-9kK]') AS well_formed
+FROM ({PROVIDER_CATALOG_SQL}) WHERE run IS NOT NULL AND trim(run) <> ''
+"""
