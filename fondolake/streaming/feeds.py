@@ -17,13 +17,27 @@ from fondolake.session import checkpoint_root
 from fondolake.sources.tables import read_table
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath).isDirectory()
+
+
 def _table_stream(spark: SparkSession, base: str, name: str, **options) -> DataFrame:
-    """A landing table read as a file stream (only that table's files)."""
+    """A landing table read as a file stream (only that table's files).
+
+    A table stored as a folder of Parquet files is streamed from that folder, so
+    files added to it later are picked up; a table stored as one file is streamed
+    from its parent folder, filtered to that file name.
+    """
+    path = f"{base.rstrip('/')}/{name}.parquet"
     schema = read_table(spark, base, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.parquet(base)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def run_document_feed(spark: SparkSession, base: str, state_dir: str) -> str:
