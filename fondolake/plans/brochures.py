@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fondolake.operators import brochures as b
 from fondolake.sources.brochures import document_text_scan as assemble
+from fondolake.session import materialize
 from fondolake.sources.tables import read_table
 
 
@@ -88,7 +89,9 @@ def brochure_net_assets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, base: str) -> DataFrame:
-    return b.brochure_facts(_docs(spark, base))
+    """All facts per document, stored once per job so that every table derived
+    from them reads the stored facts instead of extracting again."""
+    return materialize(b.brochure_facts(_docs(spark, base)))
 
 
 def brochure_composition(spark: SparkSession, base: str) -> DataFrame:

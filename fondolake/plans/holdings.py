@@ -19,15 +19,20 @@ def _scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, base: str) -> DataFrame:
-    return h.holdings_resolve(h.holdings_overlay(_scan(spark, base)))
+    """Resolved holding lines, stored once per job: every aggregate below reads them."""
+    return materialize(h.holdings_resolve(h.holdings_overlay(_scan(spark, base))))
+
+
+def _classify(resolved: DataFrame) -> DataFrame:
+    named = h.named_lines(resolved)
+    return materialize(named.select("rut", "line_no", "name", "amount",
+                                    h.instrument_class(F.col("name")).alias("instrument_class"),
+                                    h.basic_class(F.col("name")).alias("basic_class"),
+                                    h.investment_type(F.col("name")).alias("investment_type")))
 
 
 def _classified(spark: SparkSession, base: str) -> DataFrame:
-    named = h.named_lines(_resolved(spark, base))
-    return named.select("rut", "line_no", "name", "amount",
-                        h.instrument_class(F.col("name")).alias("instrument_class"),
-                        h.basic_class(F.col("name")).alias("basic_class"),
-                        h.investment_type(F.col("name")).alias("investment_type"))
+    return _classify(_resolved(spark, base))
 
 
 def holdings_file_scan(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +79,7 @@ def portfolio_allocation_basic(spark: SparkSession, base: str) -> DataFrame:
 
 def holdings_quality(spark: SparkSession, base: str) -> DataFrame:
     resolved = _resolved(spark, base)
-    return h.holdings_quality(resolved, _classified(spark, base))
+    return h.holdings_quality(resolved, _classify(resolved))
 
 
 def fund_diversification(spark: SparkSession, base: str) -> DataFrame:
@@ -84,7 +89,7 @@ def fund_diversification(spark: SparkSession, base: str) -> DataFrame:
 def holdings_portfolio(spark: SparkSession, base: str) -> DataFrame:
     """One summary row per fund: lines, classes, largest class, quality and concentration."""
     resolved = _resolved(spark, base)
-    classified = _classified(spark, base)
+    classified = _classify(resolved)
     alloc = h.portfolio_allocation(classified)
     top_class = alloc.groupBy("rut").agg(F.max_by(F.struct("instrument_class", "share"),
                                                   F.struct("share", F.col("instrument_class"))).alias("t"))
