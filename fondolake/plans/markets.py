@@ -215,3 +215,86 @@ SELECT symbol, day, open, high, low, close, volume
 FROM ({_CRYPTO_BARS_SQL}) WHERE day IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY day DESC, fetched_at DESC, response_id DESC) = 1
 """
+
+_LATEST_OVERVIEW_SQL = f"""
+SELECT entity AS symbol, fetched_at, body FROM (
+  SELECT DISTINCT response_id, entity, fetched_at, http_status, body,
+         CASE WHEN body IS NOT NULL AND {_IS_OBJECT_SQL} THEN json_keys(body) END AS keys
+  FROM api_responses WHERE kind = 'equity_overview')
+WHERE http_status = 200 AND len(keys) > 0 AND NOT list_contains(keys, 'Error Message')
+  AND NOT list_contains(keys, 'Note')
+QUALIFY row_number() OVER (PARTITION BY entity ORDER BY fetched_at DESC, response_id DESC) = 1
+"""
+
+
+def _field_sql(name: str) -> str:
+    """An overview field as a number: `,` `$` `%` removed, divided by 100 only when it had `%`."""
+    text = f"json_extract_string(body, '$.\"{name}\"')"
+    value = _number_sql(f"regexp_replace({text}, '[,$%]', '', 'g')")
+    return f"(CASE WHEN contains({text}, '%') THEN {value} / 100 ELSE {value} END)"
+
+
+EQUITY_FUNDAMENTALS_SQL = f"""
+SELECT symbol, fetched_at, {_field_sql('MarketCapitalization')} AS market_cap, {_field_sql('EBITDA')} AS ebitda,
+       {_field_sql('RevenueTTM')} AS revenue_ttm, {_field_sql('GrossProfitTTM')} AS gross_profit,
+       {_field_sql('BookValue')} AS book_value, {_field_sql('SharesOutstanding')} AS shares_outstanding,
+       {_field_sql('SharesFloat')} AS shares_float
+FROM ({_LATEST_OVERVIEW_SQL})
+"""
+
+EQUITY_TECHNICALS_SQL = f"""
+SELECT symbol, week52_high, week52_low, ma50, ma200, beta,
+       CASE WHEN beta IS NULL OR beta = 0 THEN 'No disponible' WHEN beta < 0.5 THEN 'Muy Baja Volatilidad'
+            WHEN beta < 1 THEN 'Baja Volatilidad' WHEN beta < 1.5 THEN 'Volatilidad Moderada'
+            WHEN beta < 2 THEN 'Alta Volatilidad' ELSE 'Muy Alta Volatilidad' END AS beta_band
+FROM (SELECT symbol, {_field_sql('52WeekHigh')} AS week52_high, {_field_sql('52WeekLow')} AS week52_low,
+             {_field_sql('50DayMovingAverage')} AS ma50, {_field_sql('200DayMovingAverage')} AS ma200,
+             {_field_sql('Beta')} AS beta
+      FROM ({_LATEST_OVERVIEW_SQL}))
+"""
+
+ANALYST_CONSENSUS_SQL = f"""
+SELECT *, CASE WHEN total = 0 THEN 'Sin cobertura'
+               WHEN (strong_buy + buy) / total > 0.6 THEN 'Fuertemente Positivo'
+               WHEN (strong_buy + buy) / total > 0.4 THEN 'Moderadamente Positivo'
+               WHEN (sell + strong_sell) / total > 0.4 THEN 'Negativo' ELSE 'Neutral' END AS consensus
+FROM (SELECT *, strong_buy + buy + hold + sell + strong_sell AS total FROM (
+  SELECT symbol, {_field_sql('AnalystTargetPrice')} AS target_price,
+         coalesce(TRY_CAST({_field_sql('AnalystRatingStrongBuy')} AS INTEGER), 0) AS strong_buy,
+         coalesce(TRY_CAST({_field_sql('AnalystRatingBuy')} AS INTEGER), 0) AS buy,
+         coalesce(TRY_CAST({_field_sql('AnalystRatingHold')} AS INTEGER), 0) AS hold,
+         coalesce(TRY_CAST({_field_sql('AnalystRatingSell')} AS INTEGER), 0) AS sell,
+         coalesce(TRY_CAST({_field_sql('AnalystRatingStrongSell')} AS INTEGER), 0) AS strong_sell
+  FROM ({_LATEST_OVERVIEW_SQL})))
+"""
+
+EQUITY_VALUATION_SQL = f"""
+SELECT *, CASE WHEN pe IS NULL OR pe = 0 THEN 'No disponible' WHEN pe < 15 THEN 'Potencialmente Subvalorada'
+               WHEN pe < 25 THEN 'Valoración Razonable' WHEN pe < 40 THEN 'Posible Sobrevaloración'
+               ELSE 'Altamente Sobrevalorada' END AS pe_band
+FROM (SELECT symbol, {_field_sql('PERatio')} AS pe, {_field_sql('PEGRatio')} AS peg,
+             {_field_sql('PriceToBookRatio')} AS price_to_book, {_field_sql('PriceToSalesRatioTTM')} AS price_to_sales,
+             {_field_sql('EVToRevenue')} AS ev_to_revenue, {_field_sql('EVToEBITDA')} AS ev_to_ebitda,
+             {_field_sql('TrailingPE')} AS trailing_pe, {_field_sql('ForwardPE')} AS forward_pe
+      FROM ({_LATEST_OVERVIEW_SQL}))
+"""
+
+EQUITY_OWNERSHIP_SQL = f"""
+SELECT *, CASE WHEN coalesce(institutional_share, 0) > 0.70 THEN 'Excelente - Alta confianza institucional'
+               WHEN coalesce(institutional_share, 0) > 0.50 THEN 'Buena - Confianza institucional moderada'
+               WHEN coalesce(institutional_share, 0) > 0.30 THEN 'Regular - Baja confianza institucional'
+               ELSE 'Pobre - Muy baja confianza institucional' END AS governance_band
+FROM (SELECT symbol, {_field_sql('PercentInsiders')} AS insider_share,
+             {_field_sql('PercentInstitutions')} AS institutional_share
+      FROM ({_LATEST_OVERVIEW_SQL}))
+"""
+
+CRYPTO_VOLATILITY_SQL = f"""
+SELECT symbol, day, close,
+       CASE WHEN ok THEN round(v, 2) END AS range_pct,
+       CASE WHEN ok THEN CASE WHEN v > 10 THEN 'Muy Alta Volatilidad' WHEN v > 5 THEN 'Alta Volatilidad'
+                              WHEN v > 2 THEN 'Volatilidad Moderada' ELSE 'Baja Volatilidad' END END AS band
+FROM (SELECT *, coalesce(high <> 0 AND low <> 0 AND close <> 0, false) AS ok,
+             CASE WHEN close > 0 THEN (high - low) / close * 100 ELSE 0.0 END AS v
+      FROM ({CRYPTO_LATEST_BAR_SQL}))
+"""
