@@ -298,3 +298,83 @@ FROM (SELECT *, coalesce(high <> 0 AND low <> 0 AND close <> 0, false) AS ok,
              CASE WHEN close > 0 THEN (high - low) / close * 100 ELSE 0.0 END AS v
       FROM ({CRYPTO_LATEST_BAR_SQL}))
 """
+
+EQUITY_PROFITABILITY_SQL = f"""
+SELECT *, CASE WHEN roe IS NULL OR roe = 0 THEN 'No disponible' WHEN roe > 0.20 THEN 'Excelente Rentabilidad'
+               WHEN roe > 0.15 THEN 'Buena Rentabilidad' WHEN roe > 0.10 THEN 'Rentabilidad Moderada'
+               WHEN roe > 0 THEN 'Baja Rentabilidad' ELSE 'Sin Rentabilidad' END AS roe_band
+FROM (SELECT symbol, {_field_sql('ProfitMargin')} AS profit_margin,
+             {_field_sql('OperatingMarginTTM')} AS operating_margin, {_field_sql('ReturnOnAssetsTTM')} AS roa,
+             {_field_sql('ReturnOnEquityTTM')} AS roe, {_field_sql('EPS')} AS eps
+      FROM ({_LATEST_OVERVIEW_SQL}))
+"""
+
+EQUITY_GROWTH_SQL = f"""
+SELECT *, CASE WHEN earnings_growth IS NULL OR earnings_growth = 0 THEN 'No disponible'
+               WHEN earnings_growth > 0.25 THEN 'Alto Crecimiento' WHEN earnings_growth > 0.10 THEN 'Crecimiento Moderado'
+               WHEN earnings_growth > 0 THEN 'Crecimiento Lento' ELSE 'Decrecimiento' END AS growth_band
+FROM (SELECT symbol, {_field_sql('QuarterlyEarningsGrowthYOY')} AS earnings_growth,
+             {_field_sql('QuarterlyRevenueGrowthYOY')} AS revenue_growth
+      FROM ({_LATEST_OVERVIEW_SQL}))
+"""
+
+EQUITY_DIVIDENDS_SQL = f"""
+SELECT *, CASE WHEN dividend_yield IS NULL OR dividend_yield = 0 THEN 'Sin dividendos'
+               WHEN dividend_yield > 0.06 THEN 'Alto dividendo' WHEN dividend_yield > 0.03 THEN 'Dividendo moderado'
+               WHEN dividend_yield > 0 THEN 'Bajo dividendo' ELSE 'Sin dividendos' END AS dividend_band
+FROM (SELECT symbol, {_field_sql('DividendPerShare')} AS dividend_per_share,
+             {_field_sql('DividendYield')} AS dividend_yield,
+             TRY_CAST(json_extract_string(body, '$.DividendDate') AS DATE) AS dividend_date,
+             TRY_CAST(json_extract_string(body, '$.ExDividendDate') AS DATE) AS ex_dividend_date
+      FROM ({_LATEST_OVERVIEW_SQL}))
+"""
+
+_OVERVIEW_FIELDS_SQL = f"""
+SELECT symbol, k AS field, json_extract_string(body, '$."' || k || '"') AS value,
+       json_type(body, '$."' || k || '"') = 'VARCHAR' AS is_string
+FROM ({_LATEST_OVERVIEW_SQL}), unnest(json_keys(body)) AS t(k)
+"""
+
+
+def _any_word_sql(text: str, words) -> str:
+    return "(" + " OR ".join(f"contains({text}, '{w}')" for w in words) + ")"
+
+
+_IDENTIFIERS = ", ".join(sorted({f"'{v}'" for n in ("Symbol", "Exchange", "Currency", "AssetType", "CIK",
+                                                      "FiscalYearEnd", "Ticker", "ISIN", "CUSIP")
+                                  for v in (n, n.lower(), n.upper())}))
+# Field-name words of descriptive text fields.
+_TEXT_WORDS = ("name", "description", "sector", "industry", "address", "assettype", "country", "currency",
+               "exchange", "officialsite")
+# Field-name words of numeric fields, and of percentage fields.
+_NUMERIC_WORDS = ("capitalization", "ebitda", "ratio", "value", "eps", "revenue", "profit", "margin", "return",
+                  "share", "growth", "price", "target", "beta", "week", "moving", "average", "outstanding",
+                  "float", "percent", "rating")
+_PERCENT_WORDS = ("yield", "margin", "return", "growth", "percent")
+
+TEXT_FIELD_DETECT_SQL = f"""
+SELECT symbol, field, value FROM ({_OVERVIEW_FIELDS_SQL})
+WHERE is_string AND value <> '' AND value <> 'None'
+  AND NOT regexp_full_match(regexp_replace(value, '[.,\\-%$]', '', 'g'), '[0-9]+')
+  AND ({_any_word_sql('lower(field)', _TEXT_WORDS)} OR (length(value) > 50 AND contains(value, ' ')))
+  AND field NOT IN ({_IDENTIFIERS})
+"""
+
+NUMERIC_NORMALIZE_SQL = f"""
+SELECT symbol, field, value,
+       CASE WHEN contains(value, '%') THEN {_number_sql("regexp_replace(value, '[,$%]', '', 'g')")} / 100
+            ELSE {_number_sql("regexp_replace(value, '[,$%]', '', 'g')")} END AS normalized,
+       parses AND (contains(value, '%') OR {_any_word_sql('lower(field)', _PERCENT_WORDS)}) AS is_percent
+FROM (SELECT *, {_number_sql('detect')} IS NOT NULL AS parses
+      FROM (SELECT *, trim(regexp_replace(value, '[,$%\\-]', '', 'g')) AS detect FROM ({_OVERVIEW_FIELDS_SQL})))
+WHERE is_string AND value <> '' AND value <> 'None' AND detect <> '' AND detect <> 'None'
+  AND (parses OR {_any_word_sql('lower(field)', _NUMERIC_WORDS)})
+"""
+
+TRANSLATE_FIELDS_SQL = f"""
+WITH es AS (SELECT source_text, min(translated_text) AS translated_text FROM text_translations
+            WHERE target_lang = 'es' GROUP BY source_text)
+SELECT f.symbol, f.field, f.value, coalesce(es.translated_text, f.value) AS value_es,
+       es.source_text IS NOT NULL AS translated
+FROM ({TEXT_FIELD_DETECT_SQL}) f LEFT JOIN es ON f.value = es.source_text
+"""
