@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fondolake.functions import rules
 from fondolake.operators import holdings as h
 from fondolake.sources.holdings import holdings_file_scan as scan_files
 from fondolake.session import materialize, scratch_dir
@@ -101,3 +102,121 @@ def holdings_portfolio(spark: SparkSession, base: str) -> DataFrame:
                     F.col("t.instrument_class").alias("top_class"), F.col("t.share").alias("top_class_share"),
                     F.col("score").alias("quality_score"), "holdings", "top_weight",
                     F.col("level").alias("diversification")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the holdings jobs return, over the landing tables
+# registered as views under their own names. The tests run them on an
+# independent SQL engine and compare the results with the jobs.
+
+_WS = r"[\s\x0B\x85\pZ]"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _amount_sql(x: str) -> str:
+    """Dots dropped, comma as decimal point, the last number; signs are lost."""
+    return (f"TRY_CAST(regexp_extract_all(replace(replace({x}, '.', ''), ',', '.'), "
+            f"'(\\d+\\.?\\d*)', 1)[-1] AS DOUBLE)")
+
+
+def _percent_sql(x: str) -> str:
+    return f"TRY_CAST(replace(regexp_extract({x}, '(-?\\d+(?:[.,]\\d+)?){_WS}?%', 1), ',', '.') AS DOUBLE) / 100"
+
+
+def _rules_sql(text: str, rules_, default: str = "NULL") -> str:
+    whens = " ".join(
+        "WHEN " + " OR ".join(f"contains({text}, '{w}')" for w in words) + f" THEN '{label}'"
+        for label, words in rules_)
+    return f"CASE {whens} ELSE {default} END"
+
+
+_ROLE_SQL = _rules_sql(f"lower({_strip_sql('x')})", rules.HEADER_ROLES)
+
+
+def _role_index_sql(role: str) -> str:
+    return f"list_max(list_filter(list_transform(roles, lambda x, i: CASE WHEN x = '{role}' THEN i - 1 END), " \
+           f"lambda v: v IS NOT NULL))"
+
+
+def _count_sql(ch: str) -> str:
+    return f"(length(c) - length(replace(c, {ch}, '')))"
+
+
+HOLDINGS_FILE_SCAN_SQL = f"""
+WITH f AS (
+  SELECT file_id, rut, source_rank, {_strip_sql('content')} AS c FROM holding_files),
+d AS (
+  SELECT *, CASE WHEN t >= s AND t >= m AND t >= p THEN chr(9) WHEN s >= m AND s >= p THEN ';'
+                 WHEN m >= p THEN ',' ELSE '|' END AS d
+  FROM (SELECT *, {_count_sql('chr(9)')} AS t, {_count_sql("';'")} AS s, {_count_sql("','")} AS m,
+               {_count_sql("'|'")} AS p FROM f)),
+h AS (
+  SELECT file_id, rut, source_rank, d, string_split(c, chr(10)) AS lines,
+         list_transform(string_split(string_split(c, chr(10))[1], d), lambda x: {_ROLE_SQL}) AS roles
+  FROM d),
+r AS (
+  SELECT file_id, rut, source_rank, d, lines, {_role_index_sql('instrument')} AS ins,
+         {_role_index_sql('issuer')} AS iss, {_role_index_sql('amount')} AS amt,
+         {_role_index_sql('percentage')} AS pct
+  FROM h),
+x AS (
+  SELECT file_id, rut, source_rank, ins, iss, amt, pct, CAST(i - 1 AS INTEGER) AS line_no, lines[i] AS line,
+         string_split(lines[i], d) AS cells
+  FROM r, unnest(generate_series(2, len(lines))) AS g(i))
+SELECT file_id, rut, source_rank, line_no, cells,
+       {_strip_sql('cells[ins + 1]')} AS instrument, {_strip_sql('cells[iss + 1]')} AS issuer,
+       {_strip_sql('cells[amt + 1]')} AS amount_cell, {_strip_sql('cells[pct + 1]')} AS pct_cell
+FROM x
+WHERE {_strip_sql('line')} <> '' AND (len(cells) >= 3 OR contains(line, rut))
+"""
+
+_SCAN_WITH_ROLES_SQL = HOLDINGS_FILE_SCAN_SQL.replace(
+    "SELECT file_id, rut, source_rank, line_no, cells,",
+    "SELECT file_id, rut, source_rank, line_no, cells, ins IS NOT NULL AS has_ins, iss IS NOT NULL AS has_iss,")
+
+_OVERLAY_ROWS_SQL = f"""
+SELECT * FROM ({_SCAN_WITH_ROLES_SQL})
+QUALIFY row_number() OVER (PARTITION BY rut, line_no ORDER BY source_rank DESC, file_id DESC) = 1
+"""
+
+HOLDINGS_OVERLAY_SQL = f"SELECT rut, line_no, file_id, source_rank FROM ({_OVERLAY_ROWS_SQL})"
+
+_FALLBACK_NAME_SQL = (f"list_filter(list_transform(cells, lambda c: {_strip_sql('c')}), lambda c: length(c) > 10 "
+                      f"AND NOT regexp_full_match(regexp_replace(c, '[.,]', '', 'g'), '[0-9]+'))[1]")
+
+HOLDINGS_RESOLVE_SQL = f"""
+SELECT rut, line_no,
+       nullif(CASE WHEN has_ins THEN instrument WHEN has_iss THEN issuer ELSE {_FALLBACK_NAME_SQL} END, '') AS name,
+       coalesce(CASE WHEN {_amount_sql('amount_cell')} <> 0 THEN {_amount_sql('amount_cell')} END,
+                list_filter(list_transform(cells, lambda c: {_amount_sql('c')}),
+                            lambda v: v IS NOT NULL AND v <> 0)[1], 0.0) AS amount,
+       coalesce({_percent_sql('pct_cell')},
+                list_filter(list_transform(cells, lambda c: {_percent_sql('c')}), lambda v: v IS NOT NULL)[1])
+         AS percentage,
+       CAST(len(list_filter(list_transform(cells, lambda c: {_amount_sql('c')}),
+                            lambda v: v IS NOT NULL AND v <> 0)) AS INTEGER) AS numeric_cells
+FROM ({_OVERLAY_ROWS_SQL})
+"""
+
+_CLASSIFIED_SQL = f"""
+SELECT rut, line_no, name, amount,
+       {_rules_sql('lower(name)', rules.INSTRUMENT_CLASS_RULES,
+                   f"CASE WHEN length(name) < 10 THEN '{rules.SHORT_NAME_CLASS}' "
+                   f"WHEN regexp_matches(name, '[0-9]') THEN '{rules.DATED_NAME_CLASS}' "
+                   f"ELSE '{rules.OTHER_INSTRUMENT_CLASS}' END")} AS instrument_class
+FROM ({HOLDINGS_RESOLVE_SQL}) WHERE name IS NOT NULL
+"""
+
+INSTRUMENT_CLASS_SQL = f"SELECT rut, line_no, name, instrument_class FROM ({_CLASSIFIED_SQL})"
+
+PORTFOLIO_ALLOCATION_SQL = f"""
+WITH c AS ({_CLASSIFIED_SQL}),
+t AS (SELECT rut, sum(amount) AS total FROM c GROUP BY rut HAVING sum(amount) > 0)
+SELECT c.rut, instrument_class, sum(amount) AS amount, count(*) AS lines, sum(amount) / any_value(t.total) AS share,
+       list(name ORDER BY line_no)[1:5] AS first_lines
+FROM c JOIN t ON c.rut = t.rut GROUP BY c.rut, instrument_class
+QUALIFY row_number() OVER (PARTITION BY c.rut ORDER BY share DESC, instrument_class) <= 15
+"""
