@@ -220,3 +220,46 @@ SELECT c.rut, instrument_class, sum(amount) AS amount, count(*) AS lines, sum(am
 FROM c JOIN t ON c.rut = t.rut GROUP BY c.rut, instrument_class
 QUALIFY row_number() OVER (PARTITION BY c.rut ORDER BY share DESC, instrument_class) <= 15
 """
+
+_NAMED_SQL = f"SELECT rut, line_no, name, amount FROM ({HOLDINGS_RESOLVE_SQL}) WHERE name IS NOT NULL"
+
+INSTRUMENT_CLASS_BASIC_SQL = f"""
+SELECT rut, line_no, name,
+       {_rules_sql('lower(name)', rules.BASIC_CLASS_RULES, f"'{rules.OTHER_INSTRUMENT_CLASS}'")} AS basic_class
+FROM ({_NAMED_SQL})
+"""
+
+INVESTMENT_TYPE_SQL = f"""
+SELECT rut, line_no, name,
+       {_rules_sql('lower(name)', rules.INVESTMENT_TYPE_RULES, f"'{rules.OTHER_INSTRUMENT_CLASS}'")} AS investment_type
+FROM ({_NAMED_SQL})
+"""
+
+PORTFOLIO_ALLOCATION_BASIC_SQL = f"""
+WITH c AS (SELECT b.*, n.amount FROM ({INSTRUMENT_CLASS_BASIC_SQL}) b JOIN ({_NAMED_SQL}) n USING (rut, line_no)),
+t AS (SELECT rut, sum(amount) AS total, count(*) AS lines_total FROM c GROUP BY rut HAVING sum(amount) > 0)
+SELECT c.rut, basic_class, sum(amount) / any_value(t.total) AS share, any_value(t.lines_total) AS lines_total,
+       strftime(DATE '2024-12-31' - INTERVAL 30 DAY, '%Y-%m') AS period
+FROM c JOIN t ON c.rut = t.rut GROUP BY c.rut, basic_class
+QUALIFY row_number() OVER (PARTITION BY c.rut ORDER BY share DESC, basic_class) <= 10
+"""
+
+HOLDINGS_QUALITY_SQL = f"""
+WITH r AS ({HOLDINGS_RESOLVE_SQL}),
+c AS ({_CLASSIFIED_SQL}),
+t AS (SELECT rut FROM c GROUP BY rut HAVING sum(amount) > 0),
+k AS (SELECT c.rut, count(DISTINCT instrument_class) AS classes FROM c JOIN t ON c.rut = t.rut GROUP BY c.rut),
+f AS (SELECT rut, count(name) AS named, sum(numeric_cells) AS numeric FROM r GROUP BY rut)
+SELECT f.rut, coalesce(k.classes, 0) AS classes, f.named, CAST(f.numeric AS BIGINT) AS numeric,
+       CAST(least(10, 2 * coalesce(k.classes, 0)) + CASE WHEN f.named > 10 THEN 2 ELSE 0 END
+            + CASE WHEN f.numeric > 5 THEN 1 ELSE 0 END AS INTEGER) AS score
+FROM f LEFT JOIN k ON f.rut = k.rut
+"""
+
+FUND_DIVERSIFICATION_SQL = f"""
+SELECT rut, holdings, top_weight,
+       CASE WHEN holdings > 15 AND top_weight < 0.2 THEN 'Alta' WHEN holdings > 8 AND top_weight < 0.3 THEN 'Media'
+            ELSE 'Baja' END AS level
+FROM (SELECT rut, count(*) AS holdings, max(amount) / sum(amount) AS top_weight
+      FROM ({_NAMED_SQL}) GROUP BY rut HAVING sum(amount) > 0)
+"""

@@ -13,6 +13,11 @@ CASES = [
     (hp.holdings_resolve, hp.HOLDINGS_RESOLVE_SQL),
     (hp.instrument_class, hp.INSTRUMENT_CLASS_SQL),
     (hp.portfolio_allocation, hp.PORTFOLIO_ALLOCATION_SQL),
+    (hp.instrument_class_basic, hp.INSTRUMENT_CLASS_BASIC_SQL),
+    (hp.investment_type, hp.INVESTMENT_TYPE_SQL),
+    (hp.portfolio_allocation_basic, hp.PORTFOLIO_ALLOCATION_BASIC_SQL),
+    (hp.holdings_quality, hp.HOLDINGS_QUALITY_SQL),
+    (hp.fund_diversification, hp.FUND_DIVERSIFICATION_SQL),
 ]
 
 
