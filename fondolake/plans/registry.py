@@ -177,3 +177,87 @@ SELECT provider_id, run, trim(split_part(trim(run), '-', 1)) AS rut,
        regexp_full_match(trim(run), '\\d+-[0-9kK]') AS well_formed
 FROM ({PROVIDER_CATALOG_SQL}) WHERE run IS NOT NULL AND trim(run) <> ''
 """
+
+_WS = r"[\s\x0B\x85\pZ]"
+
+# Brute-force statements of the two matchers: every request against every fund.
+PROVIDER_MATCH_SQL = f"""
+WITH cat AS ({PROVIDER_CATALOG_SQL}),
+req AS (SELECT request_id, query, lower(query) AS q FROM fund_requests),
+hits AS (
+  SELECT r.request_id, arg_min(c.provider_id, (c.response_id, c.pos)) AS provider_id
+  FROM req r JOIN cat c
+    ON r.q IS NOT NULL AND regexp_replace(r.q, '{_WS}', '', 'g') <> ''
+   AND ((coalesce(lower(c.name), '') <> '' AND contains(lower(c.name), r.q))
+        OR (coalesce(lower(c.symbol), '') <> '' AND contains(lower(c.symbol), r.q))
+        OR (coalesce(lower(c.name), '') <> '' AND contains(r.q, lower(c.name))))
+  GROUP BY r.request_id)
+SELECT r.request_id, r.query, h.provider_id FROM req r LEFT JOIN hits h ON r.request_id = h.request_id
+"""
+
+FUND_NAME_MATCH_SQL = f"""
+WITH reg AS (SELECT run, page_id, item_no, lower(name) AS n,
+                    list_filter(regexp_split_to_array(lower(name), '{_WS}+'), lambda w: w <> '') AS nw
+             FROM ({REGISTRY_SQL})),
+req AS (SELECT request_id, replace(lower(query), '_', ' ') AS q,
+               list_filter(regexp_split_to_array(replace(lower(query), '_', ' '), '{_WS}+'), lambda w: w <> '') AS qw
+        FROM fund_requests),
+scored AS (
+  SELECT r.request_id, g.run, g.page_id, g.item_no,
+         CASE WHEN r.q = g.n THEN 100.0 WHEN contains(g.n, r.q) THEN 80.0
+              ELSE 60.0 * len(list_filter(r.qw, lambda w: len(list_filter(g.nw, lambda x: contains(x, w))) > 0))
+                   / len(r.qw) END AS score
+  FROM req r JOIN reg g ON len(r.qw) > 0),
+best AS (
+  SELECT request_id, arg_max(run, (score, -page_id, -item_no)) AS run, max(score) AS score
+  FROM scored WHERE score > 30 GROUP BY request_id)
+SELECT r.request_id, b.run, b.score FROM req r LEFT JOIN best b ON r.request_id = b.request_id
+"""
+
+FUND_RESOLVE_SQL = f"""
+WITH p AS (SELECT m.request_id, trim(split_part(trim(c.run), '-', 1)) AS prut
+           FROM ({PROVIDER_MATCH_SQL}) m LEFT JOIN ({PROVIDER_CATALOG_SQL}) c ON m.provider_id = c.provider_id),
+by_rut AS (SELECT rut, arg_min(run, (page_id, item_no)) AS id_run FROM ({REGISTRY_SQL}) GROUP BY rut),
+j AS (SELECT p.request_id, p.prut, b.id_run, n.run AS name_run,
+             coalesce(p.prut, '') <> '' AND b.id_run IS NOT NULL AS use_id
+      FROM p LEFT JOIN by_rut b ON p.prut = b.rut
+             LEFT JOIN ({FUND_NAME_MATCH_SQL}) n ON p.request_id = n.request_id)
+SELECT request_id, CASE WHEN use_id THEN id_run ELSE name_run END AS run,
+       CASE WHEN use_id THEN 'id' WHEN name_run IS NOT NULL THEN 'name' END AS method,
+       coalesce(NOT use_id AND name_run IS NOT NULL AND coalesce(prut, '') <> ''
+                AND split_part(name_run, '-', 1) <> prut, false) AS id_mismatch
+FROM j
+"""
+
+
+def _series_number(field: str) -> str:
+    x = f"json_extract_string(e, '$.attributes.{field}')"
+    return (f"CASE WHEN regexp_full_match({x}, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
+            f"THEN TRY_CAST(trim({x}) AS DOUBLE) END")
+
+
+PROVIDER_SERIES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT response_id, entity, fetched_at, body FROM api_responses
+  WHERE kind = 'fund_series' AND http_status = 200 AND json_valid(body) AND json_type(body, '$.data') = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY entity ORDER BY fetched_at DESC, response_id DESC) = 1),
+x AS (SELECT entity, CAST(i AS INTEGER) AS pos, json_extract(body, '$.data[' || (i - 1) || ']') AS e
+      FROM r, unnest(generate_series(1, CAST(json_array_length(body, '$.data') AS BIGINT))) AS t(i))
+SELECT entity AS provider_id, pos, json_extract_string(e, '$.attributes.serie') AS series,
+       json_extract_string(e, '$.attributes.name') AS name, json_extract_string(e, '$.attributes.symbol') AS symbol,
+       {_series_number('last_day.price')} AS last_price,
+       TRY_CAST(json_extract_string(e, '$.attributes.last_day.date') AS DATE) AS last_date,
+       {_series_number('total_assets')} AS total_assets, {_series_number('total_net_assets')} AS total_net_assets,
+       {_series_number('fixed_management_fee')} AS management_fee, {_series_number('redemption_fee')} AS redemption_fee,
+       TRY_CAST(json_extract_string(e, '$.attributes.shareholders') AS BIGINT) AS shareholders
+FROM x
+"""
+
+FUND_SERIES_JOIN_SQL = f"""
+WITH s AS (SELECT provider_id, list(series ORDER BY pos) AS series,
+                  arg_min_null(last_date, pos) AS price_date, arg_min_null(last_price, pos) AS price
+           FROM ({PROVIDER_SERIES_SQL}) GROUP BY provider_id)
+SELECT c.provider_id, CAST(coalesce(len(s.series), 0) AS INTEGER) AS series_count,
+       coalesce(s.series, []::VARCHAR[]) AS series, s.price_date, s.price
+FROM ({PROVIDER_CATALOG_SQL}) c LEFT JOIN s ON c.provider_id = s.provider_id
+"""
