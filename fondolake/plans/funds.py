@@ -9,6 +9,7 @@ from fondolake.operators import brochures as b
 from fondolake.operators import funds as fd
 from fondolake.operators import holdings as h
 from fondolake.operators import matching as mt
+from fondolake.plans.holdings import holding_files
 from fondolake.session import materialize
 from fondolake.sources import regulator as rg
 from fondolake.sources import responses as r
@@ -30,7 +31,7 @@ def merge_sources(spark: SparkSession, base: str, requests: DataFrame | None = N
     resolved = mt.fund_resolve(requests, provider_hits, catalog, registry, mt.fund_name_match(requests, registry))
     series = mt.fund_series_join(catalog, r.provider_series_scan(responses))
     facts = b.brochure_facts(document_text_scan(read_table(spark, base, "brochure_pages")))
-    lines = h.holdings_resolve(h.holdings_overlay(holdings_file_scan(read_table(spark, base, "holding_files"))))
+    lines = h.holdings_resolve(h.holdings_overlay(holdings_file_scan(holding_files(spark, base))))
     financial = rg.financial_table_scan(pages).filter(F.col("metric") == "rentabilidad_anual").select(
         "rut", F.col("value").alias("annual_return"))
     merged = fd.fund_source_merge(

@@ -15,8 +15,18 @@ SCAN_COLUMNS = ["file_id", "rut", "source_rank", "line_no", "cells", "instrument
                 "amount_cell", "pct_cell"]
 
 
+def holding_files(spark: SparkSession, base: str) -> DataFrame:
+    """The holdings files, spread evenly by file id before parsing.
+
+    Each row is a whole file whose parsing (splitting, role detection, one regex
+    pass per cell) costs far more than moving its bytes, and landed Parquet files
+    may hold few row groups; one exchange of the raw files lets every core parse.
+    """
+    return read_table(spark, base, "holding_files").repartition("file_id")
+
+
 def _scan(spark: SparkSession, base: str) -> DataFrame:
-    return scan_files(read_table(spark, base, "holding_files"))
+    return scan_files(holding_files(spark, base))
 
 
 def _resolved(spark: SparkSession, base: str) -> DataFrame:
@@ -43,7 +53,7 @@ def holdings_file_scan(spark: SparkSession, base: str) -> DataFrame:
 def holdings_overlay(spark: SparkSession, base: str) -> DataFrame:
     """Winning line per fund and line number; funds without lines get an error row
     in a table written beside it."""
-    files = read_table(spark, base, "holding_files")
+    files = holding_files(spark, base)
     overlay = materialize(h.holdings_overlay(scan_files(files)))
     h.overlay_errors(files, overlay).write.parquet(scratch_dir(spark, "holdings-errors"))
     return overlay.select("rut", "line_no", "file_id", "source_rank")

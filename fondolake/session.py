@@ -62,11 +62,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back.
+    """``df`` written as a Parquet table in the shared checkpoint folder and read back.
 
     Used where one intermediate table feeds several joins: it is computed once,
     survives the loss of the executors that built it, and the plans that read it
-    start from the stored table instead of re-deriving it from the scans.
+    start from the stored table (with its column pruning and statistics) instead
+    of re-deriving it from the scans.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
