@@ -378,3 +378,16 @@ SELECT f.symbol, f.field, f.value, coalesce(es.translated_text, f.value) AS valu
        es.source_text IS NOT NULL AS translated
 FROM ({TEXT_FIELD_DETECT_SQL}) f LEFT JOIN es ON f.value = es.source_text
 """
+
+_MARKET_CAP_SQL = _number_sql("regexp_replace(json_extract_string(body, '$.MarketCapitalization'), '[,$]', '', 'g')")
+
+DISPLAY_COLUMNS_SQL = f"""
+SELECT symbol, market_cap,
+       CASE WHEN market_cap IS NULL OR market_cap = 0 THEN 'N/A'
+            WHEN market_cap >= 1e12 THEN '$' || printf('%.2f', market_cap / 1e12) || 'T'
+            WHEN market_cap >= 1e9 THEN '$' || printf('%.2f', market_cap / 1e9) || 'B'
+            WHEN market_cap >= 1e6 THEN '$' || printf('%.2f', market_cap / 1e6) || 'M'
+            WHEN market_cap >= 1e3 THEN '$' || printf('%.2f', market_cap / 1e3) || 'K'
+            ELSE '$' || printf('%.2f', market_cap) END AS market_cap_display
+FROM (SELECT symbol, {_MARKET_CAP_SQL} AS market_cap FROM ({_LATEST_OVERVIEW_SQL}))
+"""
