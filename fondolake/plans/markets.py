@@ -391,3 +391,21 @@ SELECT symbol, market_cap,
             ELSE '$' || printf('%.2f', market_cap) END AS market_cap_display
 FROM (SELECT symbol, {_MARKET_CAP_SQL} AS market_cap FROM ({_LATEST_OVERVIEW_SQL}))
 """
+
+ASSET_UNION_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT response_id, kind, entity, fetched_at, http_status, body,
+         CASE WHEN body IS NOT NULL AND {_IS_OBJECT_SQL} THEN json_keys(body) END AS keys
+  FROM api_responses WHERE kind IN ('equity_overview', 'crypto_daily', 'fx_rate')),
+u AS (
+  SELECT * FROM r
+  WHERE http_status = 200 AND len(keys) > 0 AND NOT list_contains(keys, 'Error Message')
+    AND NOT list_contains(keys, 'Note')
+    AND CASE WHEN kind <> 'crypto_daily' THEN true
+             WHEN coalesce(json_type(body, {_SERIES}) = 'OBJECT', false)
+               THEN len(json_keys(body, {_SERIES})) > 0
+             ELSE false END)
+SELECT CASE kind WHEN 'equity_overview' THEN 'equity' WHEN 'crypto_daily' THEN 'crypto' ELSE 'fx' END AS asset_kind,
+       entity, response_id, fetched_at
+FROM u QUALIFY row_number() OVER (PARTITION BY kind, entity ORDER BY fetched_at DESC, response_id DESC) = 1
+"""

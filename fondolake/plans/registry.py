@@ -261,3 +261,70 @@ SELECT c.provider_id, CAST(coalesce(len(s.series), 0) AS INTEGER) AS series_coun
        coalesce(s.series, []::VARCHAR[]) AS series, s.price_date, s.price
 FROM ({PROVIDER_CATALOG_SQL}) c LEFT JOIN s ON c.provider_id = s.provider_id
 """
+
+# Named entities decoded in page text, each with its character.
+_ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "''"), ("&aacute;", "á"),
+             ("&eacute;", "é"), ("&iacute;", "í"), ("&oacute;", "ó"), ("&uacute;", "ú"), ("&ntilde;", "ñ"),
+             ("&Ntilde;", "Ñ"), ("&amp;", "&"))
+
+
+def _decoded_sql(x: str) -> str:
+    for entity, char in _ENTITIES:
+        x = f"replace({x}, '{entity}', '{char}')"
+    return x
+
+
+def _strip_ws_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _page_text_sql(html: str) -> str:
+    t = f"regexp_replace({html}, '(?s)<!--.*?-->', '', 'g')"
+    t = f"regexp_replace({t}, '(?is)<script\\b[^>]*>.*?</script\\s*>', '', 'g')"
+    t = f"regexp_replace({t}, '(?is)<style\\b[^>]*>.*?</style\\s*>', '', 'g')"
+    t = f"regexp_replace({t}, '(?s)<[^>]*>', '', 'g')"
+    return _decoded_sql(t)
+
+
+def _element_sql(tag: str) -> str:
+    inner = f"regexp_extract(html, '(?is)<{tag}\\b[^>]*>(.*?)</{tag}\\s*>', 1)"
+    text = _strip_ws_sql(_decoded_sql(f"regexp_replace({inner}, '(?s)<[^>]*>', '', 'g')"))
+    return f"CASE WHEN regexp_matches(html, '(?is)<{tag}\\b[^>]*>.*?</{tag}\\s*>') THEN {text} END"
+
+
+# The site name that closes page headings.
+_SITE_SUFFIX = " - Comisión Reguladora de Valores"
+
+ENTITY_PAGE_SCAN_SQL = f"""
+SELECT page_id, rut, fetched_at, name, run FROM (
+  SELECT page_id, trim(rut) AS rut, fetched_at,
+         {_strip_ws_sql(f"CASE WHEN ends_with(h, '{_SITE_SUFFIX}') THEN left(h, length(h) - {len(_SITE_SUFFIX)}) ELSE h END")}
+           AS name,
+         nullif(regexp_extract({_page_text_sql('html')}, '(\\d{{1,8}}-[0-9kK])', 1), '') AS run
+  FROM (SELECT *, coalesce({_element_sql('h1')}, {_element_sql('h2')}, {_element_sql('title')}) AS h
+        FROM fund_pages WHERE tab = 1))
+WHERE name IS NOT NULL AND name <> ''
+"""
+
+_DATE_SQL = ("TRY_CAST(CASE length(regexp_split_to_array(m, '[-/]')[3]) "
+             "WHEN 4 THEN regexp_split_to_array(m, '[-/]')[3] "
+             "WHEN 2 THEN CASE WHEN CAST(regexp_split_to_array(m, '[-/]')[3] AS INTEGER) >= 69 "
+             "THEN '19' ELSE '20' END || regexp_split_to_array(m, '[-/]')[3] END "
+             "|| '-' || lpad(regexp_split_to_array(m, '[-/]')[2], 2, '0') "
+             "|| '-' || lpad(regexp_split_to_array(m, '[-/]')[1], 2, '0') AS DATE)")
+
+LATEST_PRICE_DATE_SQL = f"""
+WITH p AS (
+  SELECT trim(rut) AS rut, tab, html FROM fund_pages WHERE tab IN (1, 7)
+  QUALIFY row_number() OVER (PARTITION BY trim(rut), tab ORDER BY fetched_at DESC, page_id DESC) = 1),
+d AS (
+  SELECT rut, tab, list_max(list_filter(list_transform(
+           regexp_extract_all(html, '(\\d{{1,2}}[-/]\\d{{1,2}}[-/]\\d{{2,4}})', 1), lambda m: {_DATE_SQL}),
+           lambda x: x IS NOT NULL)) AS latest
+  FROM p),
+v AS (SELECT rut, latest FROM d WHERE tab = 7),
+i AS (SELECT rut, latest FROM d WHERE tab = 1)
+SELECT coalesce(v.rut, i.rut) AS rut, coalesce(v.latest, i.latest) AS price_date,
+       CASE WHEN v.latest IS NOT NULL THEN 'values' WHEN i.latest IS NOT NULL THEN 'identity' END AS source
+FROM v FULL JOIN i ON v.rut = i.rut
+"""
