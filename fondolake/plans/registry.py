@@ -328,3 +328,23 @@ SELECT coalesce(v.rut, i.rut) AS rut, coalesce(v.latest, i.latest) AS price_date
        CASE WHEN v.latest IS NOT NULL THEN 'values' WHEN i.latest IS NOT NULL THEN 'identity' END AS source
 FROM v FULL JOIN i ON v.rut = i.rut
 """
+
+_SHARE_VALUE_SQL = (f"nullif(regexp_extract(t, 'valor{_WS}+cuota[:\\s\\x0B\\x85\\pZ]*\\$?{_WS}*([\\d.,]+)', 1), '')")
+
+FUND_STATUS_SQL = f"""
+SELECT rut, page_id,
+       CASE WHEN contains(t, 'vigente') THEN 'Vigente'
+            WHEN contains(t, 'liquidado') OR contains(t, 'liquidación') THEN 'Liquidado'
+            WHEN contains(t, 'fusionado') THEN 'Fusionado' ELSE 'Desconocido' END AS status,
+       CASE WHEN regexp_full_match(replace(replace({_SHARE_VALUE_SQL}, '.', ''), ',', '.'),
+                                   '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*')
+            THEN TRY_CAST(replace(replace({_SHARE_VALUE_SQL}, '.', ''), ',', '.') AS DOUBLE) END AS share_value
+FROM (SELECT trim(rut) AS rut, page_id, lower({_page_text_sql('html')}) AS t FROM fund_pages WHERE tab = 1
+      QUALIFY row_number() OVER (PARTITION BY trim(rut) ORDER BY fetched_at DESC, page_id DESC) = 1)
+"""
+
+ACTIVE_FUND_FILTER_SQL = f"""
+SELECT r.run, r.rut, s.status
+FROM ({REGISTRY_SQL}) r LEFT JOIN ({FUND_STATUS_SQL}) s ON r.rut = s.rut
+WHERE coalesce(s.status NOT IN ('Liquidado', 'Fusionado'), true) AND r.run IS NOT NULL AND trim(r.run) <> ''
+"""
