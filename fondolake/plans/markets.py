@@ -409,3 +409,15 @@ SELECT CASE kind WHEN 'equity_overview' THEN 'equity' WHEN 'crypto_daily' THEN '
        entity, response_id, fetched_at
 FROM u QUALIFY row_number() OVER (PARTITION BY kind, entity ORDER BY fetched_at DESC, response_id DESC) = 1
 """
+
+EQUITY_OVERVIEW_SCAN_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT response_id, entity, http_status, body,
+         CASE WHEN body IS NOT NULL AND {_IS_OBJECT_SQL} THEN json_keys(body) END AS keys
+  FROM api_responses WHERE kind = 'equity_overview')
+SELECT response_id, entity AS symbol, CAST(i AS INTEGER) AS pos, keys[i] AS field,
+       json_extract_string(body, '$."' || keys[i] || '"') AS value
+FROM r, unnest(generate_series(1, len(keys))) AS t(i)
+WHERE http_status = 200 AND len(keys) > 0 AND NOT list_contains(keys, 'Error Message')
+  AND NOT list_contains(keys, 'Note')
+"""
