@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,29 +20,63 @@ from fondolake.sources.holdings import holdings_file_scan
 from fondolake.sources.tables import read_table
 
 
-def merge_sources(spark: SparkSession, base: str, requests: DataFrame | None = None) -> DataFrame:
-    """The merged fund record for ``requests`` (all stored requests by default)."""
-    requests = requests if requests is not None else read_table(spark, base, "fund_requests")
-    requests = requests.select("request_id", "query")
+@dataclass(frozen=True)
+class FundSources:
+    """Request-independent inputs of the merged fund record, each stored once.
+
+    Built once per run and shared by every slice of requests, so a run over many
+    slices derives the catalog, registry, brochure facts and holdings only once.
+    """
+
+    catalog: DataFrame
+    registry: DataFrame
+    series: DataFrame
+    status: DataFrame
+    price_dates: DataFrame
+    entity_pages: DataFrame
+    brochures: DataFrame
+    file_composition: DataFrame
+    financial: DataFrame
+
+
+def fund_sources(spark: SparkSession, base: str) -> FundSources:
     responses = read_table(spark, base, "api_responses")
     pages = read_table(spark, base, "fund_pages")
-    # Tables read by several joins below are stored once; see ``materialize``.
     catalog = materialize(r.provider_catalog_scan(responses))
     registry = materialize(rg.registry_dedup(rg.registry_scan(read_table(spark, base, "registry_pages"))))
-    provider_hits = materialize(mt.provider_match(requests, catalog))
-    resolved = mt.fund_resolve(requests, provider_hits, catalog, registry, mt.fund_name_match(requests, registry))
-    series = mt.fund_series_join(catalog, r.provider_series_scan(responses))
     facts = b.brochure_facts(document_text_scan(read_table(spark, base, "brochure_pages")))
     lines = h.holdings_resolve(h.holdings_overlay(holdings_file_scan(holding_files(spark, base))))
     financial = rg.financial_table_scan(pages).filter(F.col("metric") == "rentabilidad_anual").select(
         "rut", F.col("value").alias("annual_return"))
+    return FundSources(
+        catalog=catalog, registry=registry,
+        series=materialize(mt.fund_series_join(catalog, r.provider_series_scan(responses))),
+        status=materialize(rg.fund_status(pages)),
+        price_dates=materialize(rg.latest_price_date(pages)),
+        entity_pages=materialize(rg.entity_page_scan(pages)),
+        brochures=materialize(fd.best_brochure_per_fund(facts)),
+        file_composition=materialize(fd.holdings_composition(lines)),
+        financial=materialize(financial))
+
+
+def merge_requests(requests: DataFrame, sources: FundSources) -> DataFrame:
+    """The merged fund record of each request against stored sources."""
+    requests = requests.select("request_id", "query")
+    provider_hits = materialize(mt.provider_match(requests, sources.catalog))
+    resolved = mt.fund_resolve(requests, provider_hits, sources.catalog, sources.registry,
+                               mt.fund_name_match(requests, sources.registry))
     merged = fd.fund_source_merge(
-        requests, materialize(resolved), provider_hits, catalog, series, registry, rg.fund_status(pages),
-        rg.latest_price_date(pages), rg.entity_page_scan(pages), materialize(fd.best_brochure_per_fund(facts)),
-        materialize(fd.holdings_composition(lines)), financial)
+        requests, resolved, provider_hits, sources.catalog, sources.series, sources.registry, sources.status,
+        sources.price_dates, sources.entity_pages, sources.brochures, sources.file_composition, sources.financial)
     return materialize(merged)
 
 
+def merge_sources(spark: SparkSession, base: str, requests: DataFrame | None = None) -> DataFrame:
+    """The merged fund record for ``requests`` (all stored requests by default)."""
+    requests = requests if requests is not None else read_table(spark, base, "fund_requests")
+    return merge_requests(requests, fund_sources(spark, base))
+
+
 def _flat(merged: DataFrame) -> DataFrame:
     return merged.select(
         *[c for c in merged.columns if c not in ("composition", "sources")],
@@ -84,9 +120,12 @@ def fund_provenance(spark: SparkSession, base: str) -> DataFrame:
     return fd.fund_provenance(merge_sources(spark, base))
 
 
-def fund_profile(spark: SparkSession, base: str, requests: DataFrame | None = None) -> DataFrame:
+def fund_profile(spark: SparkSession, base: str, requests: DataFrame | None = None,
+                 sources: FundSources | None = None) -> DataFrame:
     """Requested names to merged, scored and described fund records."""
-    merged = merge_sources(spark, base, requests)
+    if requests is None:
+        requests = read_table(spark, base, "fund_requests")
+    merged = merge_requests(requests, sources or fund_sources(spark, base))
     desc = fd.describe_funds(fd.description_prompts(merged), fd.template_description)
     quality = fd.fund_quality_score(merged, desc).select(
         "request_id", F.col("score").alias("quality_score"), F.col("band").alias("quality_band"))

@@ -87,8 +87,11 @@ def run_fund_requests(spark: SparkSession, base: str, state_dir: str, process,
 
 def incremental_fund_run(spark: SparkSession, base: str) -> DataFrame:
     """Fund profiles built slice by slice from the request stream, read back."""
-    from fondolake.plans.funds import fund_profile
+    from fondolake.plans.funds import fund_profile, fund_sources
 
     state = os.path.join(checkpoint_root(spark), f"fund-run-{uuid.uuid4().hex}")
-    out = run_fund_requests(spark, base, state, lambda s, b, reqs: fund_profile(s, b, reqs))
+    # The request-independent sources are derived once for the whole run; each
+    # slice only matches and merges its own requests against them.
+    sources = fund_sources(spark, base)
+    out = run_fund_requests(spark, base, state, lambda s, b, reqs: fund_profile(s, b, reqs, sources))
     return spark.read.parquet(out).drop("slice")

@@ -50,3 +50,14 @@ def test_manifest_upsert_is_idempotent(spark):
     assert rows[("10", "A")].expires_at == T0 + dt.timedelta(days=31)
     again = d.manifest_upsert(entries, previous=snap)
     assert sorted(again.collect()) == sorted(snap.collect())
+
+
+def test_incremental_fund_run_equals_batch(spark, data_dir):
+    from fondolake.plans.funds import fund_profile
+    from fondolake.streaming.feeds import incremental_fund_run
+
+    base = os.path.join(data_dir, "sf0.001")
+    cols = ["request_id", "run", "method", "name", "quality_score", "description"]
+    batch = sorted(tuple(r) for r in fund_profile(spark, base).select(*cols).collect())
+    streamed = sorted(tuple(r) for r in incremental_fund_run(spark, base).select(*cols).collect())
+    assert streamed == batch
