@@ -1,0 +1,19 @@
+"""Size checks before broadcasting a join side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows shipped to every executor as a broadcast join side.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of ``df``; a larger side is
+    returned unchanged, so the join falls back to a shuffle join.
+    """
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if fits else df
