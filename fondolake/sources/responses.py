@@ -113,7 +113,11 @@ def latest_overviews(responses: DataFrame) -> DataFrame:
     Columns: symbol, response_id, fetched_at, fields (``MAP<STRING,VARIANT>``) and
     text (``MAP<STRING,STRING>``, each value as text).
     """
-    latest = latest_usable(responses, "equity_overview")
+    return overviews_of(latest_usable(responses, "equity_overview"))
+
+
+def overviews_of(latest: DataFrame) -> DataFrame:
+    """Parsed overview fields of latest usable responses (see ``latest_overviews``)."""
     return latest.select(
         F.col("entity").alias("symbol"), "response_id", "fetched_at",
         overview_fields(F.col("body")).alias("fields"),
