@@ -39,7 +39,13 @@ class FundSources:
     financial: DataFrame
 
 
-def fund_sources(spark: SparkSession, base: str) -> FundSources:
+def fund_sources(spark: SparkSession, base: str, store: bool = True) -> FundSources:
+    """The request-independent inputs. The catalog and the registry feed several joins
+    and are always stored. With ``store`` (the default) the per-fund tables are stored
+    too: the final merge then joins small stored tables instead of running every
+    branch inside one plan, which measured faster, and a run over many slices of
+    requests derives them only once."""
+    keep = materialize if store else (lambda df: df)
     responses = read_table(spark, base, "api_responses")
     pages = read_table(spark, base, "fund_pages")
     catalog = materialize(r.provider_catalog_scan(responses))
@@ -50,13 +56,13 @@ def fund_sources(spark: SparkSession, base: str) -> FundSources:
         "rut", F.col("value").alias("annual_return"))
     return FundSources(
         catalog=catalog, registry=registry,
-        series=materialize(mt.fund_series_join(catalog, r.provider_series_scan(responses))),
-        status=materialize(rg.fund_status(pages)),
-        price_dates=materialize(rg.latest_price_date(pages)),
-        entity_pages=materialize(rg.entity_page_scan(pages)),
-        brochures=materialize(fd.best_brochure_per_fund(facts)),
-        file_composition=materialize(fd.holdings_composition(lines)),
-        financial=materialize(financial))
+        series=keep(mt.fund_series_join(catalog, r.provider_series_scan(responses))),
+        status=keep(rg.fund_status(pages)),
+        price_dates=keep(rg.latest_price_date(pages)),
+        entity_pages=keep(rg.entity_page_scan(pages)),
+        brochures=keep(fd.best_brochure_per_fund(facts)),
+        file_composition=keep(fd.holdings_composition(lines)),
+        financial=keep(financial))
 
 
 def merge_requests(requests: DataFrame, sources: FundSources) -> DataFrame:
