@@ -42,13 +42,13 @@ def containment_pairs(needles: DataFrame, texts: DataFrame) -> DataFrame:
     freq = text_grams.groupBy("gram").agg(F.count("*").alias("df"))
     k = F.least(F.length("needle"), F.lit(GRAM))
     needle_grams = nd.select("needle", F.explode(F.array_distinct(_grams(F.col("needle"), k))).alias("gram"))
-    # A needle with a gram that no text holds cannot match; the inner join drops it.
-    rarest = (needle_grams.join(freq, "gram")
-              .groupBy("needle").agg(F.min_by("gram", F.struct("df", "gram")).alias("gram"),
-                                     F.count("*").alias("grams_found")))
-    probes = rarest.join(
-        needle_grams.groupBy("needle").agg(F.count("*").alias("grams_total")), "needle"
-    ).filter(F.col("grams_found") == F.col("grams_total")).select("needle", "gram")
+    # One aggregate per needle: its rarest gram (``min_by`` skips grams no text holds),
+    # and whether every one of its grams occurs in some text; if not, it cannot match.
+    probes = (needle_grams.join(freq, "gram", "left")
+              .groupBy("needle").agg(F.min_by("gram", F.when(F.col("df").isNotNull(), F.struct("df", "gram")))
+                                     .alias("gram"),
+                                     F.count("df").alias("grams_found"), F.count("*").alias("grams_total"))
+              .filter(F.col("grams_found") == F.col("grams_total")).select("needle", "gram"))
     cands = probes.join(text_grams, "gram").select("needle", "text")
     return cands.filter(F.col("text").contains(F.col("needle")))
 
