@@ -41,32 +41,37 @@ def with_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     returns heading and spans it and the next nine lines). ``in_section`` is the
     composition-section state before the line: a line with a composition word and
     a fund word opens the section (and is skipped), and while it is open a line
-    with a closing word is parsed and then closes it. Both are document-level
-    states, so they are computed here once per document, in their own projection,
-    instead of inside every per-line rule.
+    with a closing word is parsed and then closes it. So a line is inside when the
+    last opening line before it comes after the last closing line before it (a
+    closing line that is also an opening line opens), and it is not an opening line
+    itself. Both states are document-level, so the positions of the opening and
+    closing lines are gathered once per document, in their own projection, and
+    every line then looks them up instead of re-reading the document.
     """
     base = docs.withColumn("_base", lines_of(F.col(text)))
     b = F.col("_base")
+    opens = F.filter(F.transform(b, lambda l: F.when(_opens_section(l["low"]), l["i"])), lambda v: v.isNotNull())
+    closes = F.filter(F.transform(b, lambda l: F.when(
+        ~_opens_section(l["low"]) & contains_any(l["low"], rules.COMPOSITION_END_WORDS), l["i"])),
+        lambda v: v.isNotNull())
+    staged = base.withColumn("_opens", opens).withColumn("_closes", closes)
+    o, c = F.col("_opens"), F.col("_closes")
 
     def windows(l):
         start = F.greatest(l["i"] - (RETURN_WINDOW - 1), F.lit(0))
         return F.size(F.filter(F.slice(b, start + 1, l["i"] - start + 1),
                                lambda x: contains_any(x["low"], rules.RETURNS_WINDOW_WORDS)))
 
-    init = F.struct(F.lit(False).alias("on"), F.array().cast(
-        "array<struct<i:int,raw:string,low:string,windows:int,in_section:boolean>>").alias("out"))
+    def in_section(l):
+        last_open = F.array_max(F.filter(o, lambda v: v < l["i"]))
+        last_close = F.array_max(F.filter(c, lambda v: v < l["i"]))
+        is_open = F.array_contains(o, l["i"])
+        return (last_open.isNotNull() & (last_close.isNull() | (last_close < last_open)) & ~is_open)
 
-    def step(acc, l):
-        is_open = _opens_section(l["low"])
-        active = acc["on"] & ~is_open
-        now_on = (F.when(is_open, F.lit(True))
-                  .when(active & contains_any(l["low"], rules.COMPOSITION_END_WORDS), F.lit(False))
-                  .otherwise(acc["on"]))
-        line = F.struct(l["i"].alias("i"), l["raw"].alias("raw"), l["low"].alias("low"),
-                        windows(l).cast("int").alias("windows"), active.alias("in_section"))
-        return F.struct(now_on.alias("on"), F.array_append(acc["out"], line).alias("out"))
-
-    return base.withColumn("_lines", F.aggregate(b, init, step)["out"]).drop("_base")
+    lines = F.transform(b, lambda l: F.struct(
+        l["i"].alias("i"), l["raw"].alias("raw"), l["low"].alias("low"),
+        windows(l).cast("int").alias("windows"), in_section(l).alias("in_section")))
+    return staged.withColumn("_lines", lines).drop("_base", "_opens", "_closes")
 
 
 def first_value(lines: Column, value) -> Column:

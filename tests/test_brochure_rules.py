@@ -73,3 +73,35 @@ def test_text_assembly_falls_back_to_ocr(spark):
     got = {r.doc_id: r for r in document_text_scan(pages).collect()}
     assert got[1].method == "ocr" and got[1].text.startswith("pagina uno")
     assert got[2].method == "text"
+
+
+def _fold_sections(lines):
+    """The section rule as a plain loop: the state before each line, skipping openers."""
+    opener = [("composición" in x or "cartera" in x or "inversiones" in x or "activos" in x)
+              and ("portafolio" in x or "serie" in x or "fondo" in x) for x in lines]
+    closer = ["rentabilidad" in x or "comisiones" in x or "factores de riesgo" in x for x in lines]
+    on, flags = False, []
+    for is_open, is_close in zip(opener, closer):
+        active = on and not is_open
+        flags.append(active)
+        if is_open:
+            on = True
+        elif active and is_close:
+            on = False
+    return flags
+
+
+def test_section_state_equals_a_plain_fold(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(11)
+    kinds = ["cartera del fondo", "rentabilidad anual", "cartera y rentabilidad del fondo", "bono 12,5%",
+             "texto", "comisiones", "activos de la serie"]
+    docs = [(d, "\n".join(rnd.choice(kinds) for _ in range(rnd.randint(0, 25)))) for d in range(80)]
+    df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    got = {r.doc_id: [x.in_section for x in r.l]
+           for r in b.with_lines(df).select("doc_id", F.col("_lines").alias("l")).collect()}
+    for doc_id, text in docs:
+        assert got[doc_id] == _fold_sections(text.lower().split("\n"))
