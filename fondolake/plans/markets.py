@@ -33,8 +33,10 @@ def response_triage(spark: SparkSession, base: str) -> DataFrame:
     rows returned are read back from the written sets.
     """
     out = scratch_dir(spark, "triage")
-    r.triage(_responses(spark, base)).write.partitionBy("outcome").parquet(f"{out}/responses")
-    triaged = spark.read.parquet(f"{out}/responses")
+    triage = r.triage(_responses(spark, base))
+    triage.write.partitionBy("outcome").parquet(f"{out}/responses")
+    # Read back with the known schema: an empty result leaves no partition files.
+    triaged = spark.read.schema(triage.schema).parquet(f"{out}/responses")
     r.refetch_list(triaged).write.parquet(f"{out}/refetch")
     return triaged.select("response_id", "kind", "entity", "fetched_at", "outcome", "reason")
 
