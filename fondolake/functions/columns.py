@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 FLOAT_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def lit_str(value: str) -> Column:
-    return F.lit(value)
-
-
 def parse_float(text: Column) -> Column:
     """Text to double when it is a plain decimal number, else null.
 
@@ -122,10 +118,6 @@ def earliest_by(df, keys, order_cols, value_cols=None):
     return df.groupBy(*keys).agg(picked.alias("_first")).select(*keys, "_first.*")
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    return F.round(c, places)
-
-
 def fixed_decimals(c: Column, places: int) -> Column:
     """Value as text with ``places`` decimals and no grouping separators.
 
