@@ -68,8 +68,9 @@ class PieceCoder:
         self.raw = [bytes([int(piece[3:5], 16)]) if kind == "byte" else piece.encode() if kind == "piece" else b""
                     for piece, _, kind in vocabulary]
         whole = any(WORD_START.search(piece) for piece, _, kind in vocabulary if kind == "piece")
-        self.split = (lambda text: [text]) if whole else WORD_START.split
-        self.words = WordValues(lambda new: [np.array(self.best(word), "<i4").tobytes() for word in new])
+        self.whole = whole
+        self.words = WordValues(lambda new: [np.array(self.best(word), "<i4").tobytes() for word in new],
+                                limit=1_000_000)
 
     def best(self, text: str) -> list[int]:
         """The ids of the best cut of ``text``; of equal ones, the one whose last pieces are longest."""
@@ -104,9 +105,16 @@ class PieceCoder:
             end -= length
         return ids[::-1]
 
+    def split(self, text: str) -> list[str]:
+        """``text`` with space marks, cut where no piece can span."""
+        if "  " in text or SPACE in text or "\0" in text or text[0] == " " or self.whole:
+            marked = SPACE + text.replace(" ", SPACE)
+            return [marked] if self.whole else WORD_START.split(marked)
+        return (SPACE + text.replace(" ", "\0" + SPACE)).split("\0")
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each whole text; null and empty texts have none."""
-        cut = [self.split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        cut = [self.split(text) if text else [] for text in texts]
         self.words.learn(cut)
         return [np.frombuffer(b"".join(map(self.words.known.__getitem__, c)), "<i4") for c in cut]
 
