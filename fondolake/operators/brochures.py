@@ -272,7 +272,7 @@ def returns(lines: Column) -> Column:
     return F.struct(*fields, count.alias("matches"))
 
 
-NET_ASSETS = r"([A-Z]{3})?\s*\$?\s*([\d.,]+)"
+NET_ASSETS = r"([A-Z]{3})?(?U:\s*)\$?(?U:\s*)([\d.,]+)"
 
 
 def net_assets(lines: Column) -> Column:
@@ -441,8 +441,15 @@ def top_holdings(facts: DataFrame) -> DataFrame:
 
 
 def asset_mix(facts: DataFrame) -> DataFrame:
-    """Per fund: brochure holding weights summed into fixed income, equity and other."""
-    rows = holdings_rows(facts)
+    """Per fund: the holding weights of one brochure summed into fixed income, equity and other.
+
+    Funds have a brochure for each series, which list the same portfolio. The one with
+    the most extracted facts counts, and of equal ones the lowest ``doc_id``.
+    """
+    listed = facts.filter(F.size("holdings") > 0).select("doc_id", "rut", "series", "holdings", "hits")
+    best = listed.groupBy("rut").agg(F.min_by(F.struct("doc_id", "series", "holdings"),
+                                              F.struct(-F.col("hits"), "doc_id")).alias("best"))
+    rows = holdings_rows(best.select("rut", "best.*"))
     cls = first_rule(F.lower(F.col("name")), rules.ASSET_MIX_RULES, rules.ASSET_MIX_DEFAULT)
     c = rows.withColumn("mix", cls)
     return c.groupBy("rut").agg(

@@ -254,6 +254,17 @@ def numeric_normalize(ov: DataFrame) -> DataFrame:
         is_percent.alias("is_percent"), "pos")
 
 
+def numeric_field_detect(ov: DataFrame) -> DataFrame:
+    """Per field name: how many tickers have it, fill it, and hold a number or percentage there."""
+    entries = _overview_entries(ov).filter("is_string")
+    filled = (F.col("value") != "") & (F.col("value") != "None")
+    counts = entries.groupBy("field").agg(F.count("*").alias("tickers"), F.count_if(filled).alias("filled"))
+    numbers = numeric_normalize(ov).groupBy("field").agg(
+        F.count("*").alias("numeric"), F.count_if("is_percent").alias("percent"),
+        F.count_if(F.col("normalized").isNull()).alias("unparsed"))
+    return counts.join(numbers, "field", "left").na.fill(0)
+
+
 def translate_fields(text_fields: DataFrame, translations: DataFrame) -> DataFrame:
     """Spanish twin per text field from the stored translations; the original otherwise.
 

@@ -64,7 +64,8 @@ def provider_match(requests: DataFrame, catalog: DataFrame) -> DataFrame:
                           (F.regexp_replace("q", r"(?U)\s", "") != ""))
     cat = catalog.select(
         "provider_id", "response_id", "pos",
-        F.lower("name").alias("n"), F.lower("symbol").alias("s"))
+        *[F.when(F.regexp_replace(F.lower(c), r"(?U)\s", "") != "", F.lower(c)).alias(a)  # a blank one never matches
+          for c, a in (("name", "n"), ("symbol", "s"))])
     qs = valid_q.select(F.col("q").alias("needle")).distinct()
     names = cat.select(F.col("n").alias("text"))
     symbols = cat.select(F.col("s").alias("text"))

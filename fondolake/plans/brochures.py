@@ -90,9 +90,8 @@ def brochure_net_assets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, base: str) -> DataFrame:
-    """All facts per document, stored once per job so that every table derived
-    from them reads the stored facts instead of extracting again."""
-    return materialize(b.brochure_facts(_docs(spark, base)))
+    """All facts per document; a job that selects a few of them extracts only those."""
+    return b.brochure_facts(_docs(spark, base))
 
 
 def brochure_composition(spark: SparkSession, base: str) -> DataFrame:
@@ -116,11 +115,11 @@ def asset_mix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def field_coverage(spark: SparkSession, base: str) -> DataFrame:
-    return b.field_coverage(_facts(spark, base))
+    return b.field_coverage(materialize(_facts(spark, base).select("doc_id", *b.COVERAGE_FIELDS)))
 
 
 def brochure_facts(spark: SparkSession, base: str) -> DataFrame:
-    """All brochure facts per document, with nested holdings flattened to counts and text."""
+    """All brochure facts per document, with every holding that its composition lists."""
     f = _facts(spark, base)
     return f.select(
         "doc_id", "rut", "series", "method", "fund_type", "risk_scale", "risk_level", "tolerance",
@@ -128,8 +127,7 @@ def brochure_facts(spark: SparkSession, base: str) -> DataFrame:
         "redeemable", "redeem_days", "duration", "minimum_value", "minimum_currency",
         "minimum_display", "return_12m", "return_24m", "return_36m", "net_assets",
         "net_assets_currency", F.size("holdings").alias("holdings_count"),
-        F.array_join(F.transform("top_holdings", lambda h: F.concat_ws(
-            ": ", h["name"], F.format_number(h["weight"] * 100, 1))), "; ").alias("top_holdings"),
+        F.transform("holdings", lambda h: F.struct(h["name"].alias("name"), h["weight"].alias("weight"))).alias("holdings"),
         "hits", "confidence")
 
 

@@ -85,7 +85,7 @@ def merge_sources(spark: SparkSession, base: str, requests: DataFrame | None = N
 
 def _flat(merged: DataFrame) -> DataFrame:
     return merged.select(
-        *[c for c in merged.columns if c not in ("composition", "sources")],
+        *[c for c in merged.columns if c != "sources"],
         F.size(F.coalesce("composition", F.array())).alias("holdings"),
         F.array_join("sources", ", ").alias("sources"))
 

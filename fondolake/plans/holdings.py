@@ -30,16 +30,15 @@ def _scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, base: str) -> DataFrame:
-    """Resolved holding lines, stored once per job: every aggregate below reads them."""
-    return materialize(h.holdings_resolve(h.holdings_overlay(_scan(spark, base))))
+    return h.holdings_resolve(h.holdings_overlay(_scan(spark, base)))
 
 
 def _classify(resolved: DataFrame) -> DataFrame:
     named = h.named_lines(resolved)
-    return materialize(named.select("rut", "line_no", "name", "amount",
-                                    h.instrument_class(F.col("name")).alias("instrument_class"),
-                                    h.basic_class(F.col("name")).alias("basic_class"),
-                                    h.investment_type(F.col("name")).alias("investment_type")))
+    return named.select("rut", "line_no", "name", "amount",
+                        h.instrument_class(F.col("name")).alias("instrument_class"),
+                        h.basic_class(F.col("name")).alias("basic_class"),
+                        h.investment_type(F.col("name")).alias("investment_type"))
 
 
 def _classified(spark: SparkSession, base: str) -> DataFrame:
@@ -50,6 +49,21 @@ def holdings_file_scan(spark: SparkSession, base: str) -> DataFrame:
     return _scan(spark, base).select(*SCAN_COLUMNS)
 
 
+def _cells(spark: SparkSession, base: str) -> DataFrame:
+    return _scan(spark, base).select("file_id", "line_no", F.posexplode("cells").alias("pos", "cell")).select(
+        "file_id", "line_no", (F.col("pos") + 1).cast("int").alias("cell_no"), "cell")
+
+
+def clean_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """Every cell of the holdings files as an amount with dots for thousands and a decimal comma."""
+    return _cells(spark, base).withColumn("amount", h.amount_value(F.col("cell")))
+
+
+def clean_percentages(spark: SparkSession, base: str) -> DataFrame:
+    """Every cell of the holdings files that states a percentage, as a fraction."""
+    return _cells(spark, base).withColumn("fraction", h.percent_value(F.col("cell"))).filter("fraction is not null")
+
+
 def holdings_overlay(spark: SparkSession, base: str) -> DataFrame:
     """Winning line per fund and line number; funds without lines get an error row
     in a table written beside it."""
@@ -81,15 +95,15 @@ def investment_type(spark: SparkSession, base: str) -> DataFrame:
 
 
 def portfolio_allocation(spark: SparkSession, base: str) -> DataFrame:
-    return h.portfolio_allocation(_classified(spark, base))
+    return h.portfolio_allocation(materialize(_classified(spark, base)))
 
 
 def portfolio_allocation_basic(spark: SparkSession, base: str) -> DataFrame:
-    return h.portfolio_allocation_basic(_classified(spark, base))
+    return h.portfolio_allocation_basic(materialize(_classified(spark, base)))
 
 
 def holdings_quality(spark: SparkSession, base: str) -> DataFrame:
-    resolved = _resolved(spark, base)
+    resolved = materialize(_resolved(spark, base))
     return h.holdings_quality(resolved, _classify(resolved))
 
 
@@ -99,8 +113,8 @@ def fund_diversification(spark: SparkSession, base: str) -> DataFrame:
 
 def holdings_portfolio(spark: SparkSession, base: str) -> DataFrame:
     """One summary row per fund: lines, classes, largest class, quality and concentration."""
-    resolved = _resolved(spark, base)
-    classified = _classify(resolved)
+    resolved = materialize(_resolved(spark, base))
+    classified = materialize(_classify(resolved))
     alloc = h.portfolio_allocation(classified)
     top_class = alloc.groupBy("rut").agg(F.max_by(F.struct("instrument_class", "share"),
                                                   F.struct("share", F.col("instrument_class"))).alias("t"))

@@ -86,6 +86,11 @@ def numeric_normalize(spark: SparkSession, base: str) -> DataFrame:
     return m.numeric_normalize(_overviews(spark, base)).drop("pos")
 
 
+def numeric_field_detect(spark: SparkSession, base: str) -> DataFrame:
+    """Which overview fields hold numbers or percentages, and how many of their values don't parse."""
+    return m.numeric_field_detect(_overviews(spark, base))
+
+
 def translate_fields(spark: SparkSession, base: str) -> DataFrame:
     fields = m.text_field_detect(_overviews(spark, base))
     return m.translate_fields(fields, read_table(spark, base, "text_translations"))
@@ -107,6 +112,11 @@ def crypto_volatility(spark: SparkSession, base: str) -> DataFrame:
     return m.crypto_volatility(r.crypto_latest_bar(_responses(spark, base)))
 
 
+def fx_quote_scan(spark: SparkSession, base: str) -> DataFrame:
+    """The full typed quote history of every currency pair."""
+    return r.fx_quote_scan(_responses(spark, base))
+
+
 def fx_spread(spark: SparkSession, base: str) -> DataFrame:
     return m.fx_spread(r.fx_latest_quotes(_responses(spark, base)))
 

@@ -46,7 +46,6 @@ def triage(responses: DataFrame) -> DataFrame:
     notes are worth a retry; other HTTP errors, bodies that are not a non-empty
     JSON object and ``Error Message`` bodies are fatal.
     """
-    r = responses.dropDuplicates(["response_id"])
     keys = body_keys(F.col("body"))
     status = F.col("http_status")
     not_ok = status.isNull() | (status != 200)
@@ -69,11 +68,10 @@ def triage(responses: DataFrame) -> DataFrame:
         .when(has_error, F.struct(F.lit("fatal").alias("o"), F.lit("error message").alias("r")))
         .otherwise(F.struct(F.lit("usable").alias("o"), F.lit("ok").alias("r")))
     )
-    return r.select(
-        "response_id", "kind", "entity", "fetched_at",
-        outcome_reason.getField("o").alias("outcome"),
-        outcome_reason.getField("r").alias("reason"),
-    )
+    # Replayed rows are copies, so they are dropped once only the narrow outcome is left to move.
+    judged = responses.select("response_id", "kind", "entity", "fetched_at", outcome_reason.alias("judged"))
+    return judged.dropDuplicates(["response_id"]).select(
+        "response_id", "kind", "entity", "fetched_at", F.col("judged.o").alias("outcome"), F.col("judged.r").alias("reason"))
 
 
 def refetch_list(triaged: DataFrame) -> DataFrame:
@@ -215,19 +213,17 @@ def crypto_latest_bar(responses: DataFrame, full: bool = False) -> DataFrame:
     return picked.select("symbol", "day", "open", "high", "low", "close", "volume")
 
 
-def fx_latest_quotes(responses: DataFrame) -> DataFrame:
-    """Latest quote per currency pair with typed rate, bid, ask and refresh time."""
+def _typed_quotes(responses: DataFrame) -> DataFrame:
     parsed = (responses
               .filter((F.col("kind") == "fx_rate") & (F.col("http_status") == 200))
               .select("response_id", "entity", "fetched_at",
                       F.from_json("body", FX_SCHEMA).getField(FX_KEY).alias("q"))
               .filter(F.col("q").isNotNull()))
-    latest = latest_by(parsed, ["entity"], ["fetched_at", "response_id"])
 
     def q(key):
         return F.try_element_at(F.col("q"), F.lit(key))
 
-    return latest.select(
+    return parsed.select(
         F.col("entity").alias("pair"), "response_id", "fetched_at",
         q("1. From_Currency Code").alias("from_code"),
         q("2. From_Currency Name").alias("from_name"),
@@ -241,6 +237,18 @@ def fx_latest_quotes(responses: DataFrame) -> DataFrame:
     )
 
 
+def fx_quote_scan(responses: DataFrame) -> DataFrame:
+    """Every stored quote of every currency pair, replayed responses once."""
+    return _typed_quotes(responses).dropDuplicates(["response_id"]).select(
+        "response_id", "pair", "from_code", "from_name", "to_code", "to_name", "rate", "bid", "ask",
+        "refreshed", "fetched_at")
+
+
+def fx_latest_quotes(responses: DataFrame) -> DataFrame:
+    """Latest quote per currency pair with typed rate, bid, ask and refresh time."""
+    return latest_by(_typed_quotes(responses), ["pair"], ["fetched_at", "response_id"])
+
+
 # ---------------------------------------------------------------- fund provider
 
 CATALOG_SCHEMA = (

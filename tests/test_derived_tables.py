@@ -40,7 +40,10 @@ def test_top_holdings_equal_a_stable_sort_of_the_composition(spark, sf001):
 def test_asset_mix_sums_classified_weights(spark, sf001):
     comp = bp.asset_category(spark, sf001).toPandas()
     docs = bp.document_text_scan(spark, sf001).select("doc_id", "rut").toPandas()
-    rows = comp.merge(docs, on="doc_id")
+    hits = bp.brochure_confidence(spark, sf001).select("doc_id", "hits").toPandas()
+    rows = comp.merge(docs, on="doc_id").merge(hits, on="doc_id")
+    best = rows.sort_values(["hits", "doc_id"], ascending=[False, True]).groupby("rut")["doc_id"].first()
+    rows = rows[rows["doc_id"] == rows["rut"].map(best)]
     want = {}
     for r in rows.itertuples(index=False):
         mix = _first_rule(r.name, rules.ASSET_MIX_RULES, rules.ASSET_MIX_DEFAULT)
