@@ -20,7 +20,9 @@ from fondolake.llm.words import WordValues
 # The split rule of the byte-level vocabularies.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PART_START = re.compile(r"(?<=\S)(?= \S)")
-TWO_SPACES = re.compile(r"\s\s|\0")
+# Where none of these occurs, every space stands between two characters that are no white space.
+BESIDE_SPACE = ("\0", "  ", *(pair for c in "\t\n\v\f\r" for pair in (c + " ", " " + c)),
+                *filter(str.isspace, map(chr, (*range(0x1C, 0x20), *range(0x80, 0x3001)))))
 END_ID = 0
 
 
@@ -38,7 +40,9 @@ def parts(text: str | None) -> list[str]:
     """``text`` cut before its single spaces; joined again they are the text."""
     if not text:
         return []
-    return PART_START.split(text) if TWO_SPACES.search(text) else text.replace(" ", "\0 ").split("\0")
+    if any(map(text.__contains__, BESIDE_SPACE)):
+        return PART_START.split(text)
+    return text.replace(" ", "\0 ").split("\0")
 
 
 class TextEncoder:
@@ -49,17 +53,17 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 65536 else "<u4")
         self.tokenize = tokenizer.model.tokenize
         self.letters = _byte_letters()
-        self.parts = WordValues(lambda new: list(map(self._encode, new)))
+        self.parts = WordValues(lambda new: map(self._encode, new), limit=1_200_000)
         self.pieces: dict[str, list[int]] = {}
 
     def _encode(self, part: str) -> bytes:
         ids: list[int] = []
-        for piece in PIECE.findall(part):
+        for piece in (part,) if part[1:].isalpha() and part[0] == " " else PIECE.findall(part):
             known = self.pieces.get(piece)
             if known is None:
                 as_letters = piece.encode().decode("latin-1").translate(self.letters)
                 known = [token.id for token in self.tokenize(as_letters)]
-                if len(piece) < 8:
+                if len(piece) < 8:  # punctuation and short words, which stand in many parts
                     self.pieces[piece] = known
             ids += known
         return np.array(ids, self.dtype).tobytes()
