@@ -136,22 +136,15 @@ def feed_filter(files: DataFrame) -> DataFrame:
         "path", "modification_time", "length")
 
 
-# Ticker names that mark an equity output file.
-EQUITY_FILE_WORDS = ("overview", "dis", "aapl", "msft", "googl")
-
-
 def output_inventory(listing: DataFrame) -> DataFrame:
-    """JSON and workbook outputs with size in KiB and the asset kind read from the name.
+    """JSON and workbook outputs with size in KiB, their record kind and how many files have the same kind.
 
-    ``listing`` has ``path`` and ``length``.
+    ``listing`` has ``path`` and ``length``; the record kind is that of a ``kind=`` folder, if any.
     """
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     kind = F.when(name.endswith(".json"), "json").when(name.endswith(".xlsx"), "workbook")
-    low = F.lower(name)
-    is_equity = F.lit(False)
-    for w in EQUITY_FILE_WORDS:
-        is_equity = is_equity | low.contains(w)
-    asset = F.when((kind == "json") & is_equity, "equity").when((kind == "json") & low.contains("fondo"), "fund")
-    return listing.select("path", name.alias("name"), kind.alias("kind"),
-                          F.round(F.col("length") / 1024, 2).alias("size_kib"),
-                          asset.alias("asset_kind")).filter(F.col("kind").isNotNull())
+    files = listing.select(
+        "path", name.alias("name"), kind.alias("kind"), F.round(F.col("length") / 1024, 2).alias("size_kib"),
+        F.regexp_extract("path", r"/kind=([^/]+)/", 1).alias("record_kind")).filter(F.col("kind").isNotNull())
+    counts = files.groupBy("kind", "record_kind").agg(F.count("*").alias("files_of_kind"))
+    return files.join(counts, ["kind", "record_kind"])

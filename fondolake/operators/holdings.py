@@ -53,8 +53,11 @@ def overlay_errors(files: DataFrame, overlay: DataFrame) -> DataFrame:
         "rut", F.lit("no holding lines in the fund's files").alias("error"))
 
 
-def holdings_resolve(overlay: DataFrame) -> DataFrame:
-    """Name, amount and percentage of each overlay line through column and cell fallbacks."""
+def holdings_resolve(overlay: DataFrame, key: str = "rut") -> DataFrame:
+    """Name, amount and percentage of each line through column and cell fallbacks.
+
+    ``key`` names what the lines belong to: a fund, or ``file_id`` for single files.
+    """
     cells = F.col("cells")
     name_fallback = F.get(F.filter(F.transform(cells, strip_ws), lambda c: (F.length(c) > 10) & ~F.regexp_replace(
         c, r"[.,]", "").rlike(r"^\d+$")), 0)
@@ -69,7 +72,7 @@ def holdings_resolve(overlay: DataFrame) -> DataFrame:
     pct = F.coalesce(percent_value(F.col("pct_cell")),
                      F.get(F.filter(F.transform(cells, percent_value), lambda p: p.isNotNull()), 0))
     return overlay.select(
-        "rut", "line_no", name.alias("name"), amount.alias("amount"), pct.alias("percentage"),
+        key, "line_no", name.alias("name"), amount.alias("amount"), pct.alias("percentage"),
         F.size(nonzero).cast("int").alias("numeric_cells"))
 
 

@@ -314,24 +314,24 @@ def money_display(x: Column, places: int = 2, grouped: bool = False) -> Column:
 
 # ------------------------------------------------------------------ crypto and FX
 
-def crypto_volatility(latest_bars: DataFrame) -> DataFrame:
+def crypto_volatility(latest_bars: DataFrame, keep=("symbol", "day", "close")) -> DataFrame:
     h, l, c = F.col("high"), F.col("low"), F.col("close")
     ok = h.isNotNull() & l.isNotNull() & c.isNotNull() & (h != 0) & (l != 0) & (c != 0)
     v = F.when(c > 0, (h - l) / c * 100).otherwise(F.lit(0.0))
     return latest_bars.select(
-        "symbol", "day", "close",
-        F.when(ok, F.round(v, 2)).alias("range_pct"),
+        *keep, F.when(ok, F.round(v, 2)).alias("range_pct"),
         F.when(ok, crypto_band(v)).alias("band"),
     )
 
 
-def fx_spread(quotes: DataFrame) -> DataFrame:
+def fx_spread(quotes: DataFrame, keep=()) -> DataFrame:
     b, a = F.col("bid"), F.col("ask")
     ok = b.isNotNull() & a.isNotNull() & (b != 0) & (a != 0)
     return quotes.select(
         "pair", "from_code", "to_code", "rate", "bid", "ask", "refreshed",
         F.when(ok, F.round(a - b, 6)).alias("spread"),
         F.when(ok, F.when(a > 0, F.round((a - b) / a * 100, 4)).otherwise(F.lit(0.0))).alias("spread_pct"),
+        *keep,
     )
 
 

@@ -30,28 +30,19 @@ def with_tab(url: Column, tab: int) -> Column:
     return F.when(has, replaced).otherwise(F.concat(url, joiner, F.lit(f"pestania={tab}")))
 
 
-def entity_urls(registry: DataFrame, pages: DataFrame, tab: int = BROCHURE_TAB) -> DataFrame:
-    """First listing link per fund (equi join on the link's rut), made absolute with
-    the tab set; otherwise the site's templated entity URL."""
-    links = pages.select("page_id", "url", F.posexplode(F.regexp_extract_all(
-        "html", F.lit(r'(?i)href\s*=\s*"([^"]*entidad\.php[^"]*)"'), 1)).alias("pos", "href"))
-    links = links.select(
-        "page_id", "pos", site_root(F.col("url")).alias("root"),
-        F.regexp_extract("href", r"[?&]rut=([^&#]*)", 1).alias("rut"),
-        F.replace(F.col("href"), F.lit("&amp;"), F.lit("&")).alias("href")).filter(F.col("rut") != "")
-    absolute = (F.when(F.col("href").rlike("^https?://"), F.col("href"))
-                .when(F.col("href").startswith("/"), F.concat("root", "href"))
-                .otherwise(F.concat(F.col("root"), F.lit("/mercados/"), F.col("href"))))
-    first = earliest_by(links.select("rut", "page_id", "pos", absolute.alias("link")),
-                        ["rut"], ["page_id", "pos"], ["link"])
+def entity_urls(registry: DataFrame, lists: DataFrame, entity_pages: DataFrame, tab: int = BROCHURE_TAB) -> DataFrame:
+    """The address of each fund's first stored entity page with the tab set; without one, the templated
+    address on the site of the fund list (``lists``) that names the fund."""
+    first = earliest_by(entity_pages.select(F.trim("rut").alias("rut"), "page_id", F.col("url").alias("link")),
+                        ["rut"], ["page_id"], ["link"])
     # Each fund's templated URL uses the site of the page that listed it.
-    roots = pages.select("page_id", site_root(F.col("url")).alias("root"))
+    roots = lists.select("page_id", site_root(F.col("url")).alias("root"))
     template = F.concat(F.col("root"), F.lit(ENTITY_PATH + "?"),
                         F.lit(ENTITY_QUERY.split("{rut}")[0]), F.col("rut"),
                         F.lit(ENTITY_QUERY.split("{rut}")[1].split("{tab}")[0]), F.lit(str(tab)))
     j = registry.select("run", "rut", "page_id").join(roots, "page_id", "left").join(first, "rut", "left")
     return j.select("run", "rut", F.coalesce(with_tab(F.col("link"), tab), template).alias("url"),
-                    F.when(F.col("link").isNotNull(), "listing").otherwise("template").alias("source"))
+                    F.when(F.col("link").isNotNull(), "entity_page").otherwise("template").alias("source"))
 
 
 def fetch_plan(entity_urls_df: DataFrame, registry: DataFrame, probes: DataFrame,

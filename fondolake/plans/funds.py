@@ -104,22 +104,28 @@ def description_prompts(spark: SparkSession, base: str) -> DataFrame:
     return fd.description_prompts(merge_sources(spark, base))
 
 
-def describe_funds(spark: SparkSession, base: str, generator=fd.template_description) -> DataFrame:
-    return fd.describe_funds(fd.description_prompts(merge_sources(spark, base)), generator)
+def _described(merged: DataFrame, generator) -> DataFrame:
+    """Descriptions by ``generator``, stored so that each prompt is sent once; without one, the record's own facts."""
+    if generator is None:
+        return fd.stated_facts(merged)
+    return materialize(fd.describe_funds(fd.description_prompts(merged), generator))
 
 
-def fund_quality_score(spark: SparkSession, base: str) -> DataFrame:
+def describe_funds(spark: SparkSession, base: str, generator=None) -> DataFrame:
+    return _described(merge_sources(spark, base), generator)
+
+
+def fund_quality_score(spark: SparkSession, base: str, generator=None) -> DataFrame:
     merged = merge_sources(spark, base)
-    desc = fd.describe_funds(fd.description_prompts(merged), fd.template_description)
-    q = fd.fund_quality_score(merged, desc)
+    q = fd.fund_quality_score(merged, _described(merged, generator))
     return q.select("request_id", "run", "name", "score", "band",
                     F.array_join("strengths", " | ").alias("strengths"),
                     F.array_join("issues", " | ").alias("issues"))
 
 
-def fund_report(spark: SparkSession, base: str) -> DataFrame:
+def fund_report(spark: SparkSession, base: str, generator=None) -> DataFrame:
     merged = merge_sources(spark, base)
-    return fd.fund_report(merged, fd.describe_funds(fd.description_prompts(merged), fd.template_description))
+    return fd.fund_report(merged, _described(merged, generator))
 
 
 def fund_provenance(spark: SparkSession, base: str) -> DataFrame:
@@ -127,15 +133,15 @@ def fund_provenance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fund_profile(spark: SparkSession, base: str, requests: DataFrame | None = None,
-                 sources: FundSources | None = None) -> DataFrame:
-    """Requested names to merged, scored and described fund records."""
+                 sources: FundSources | None = None, generator=None) -> DataFrame:
+    """Requested names to merged, scored and described fund records with their concentration and asset mix."""
     if requests is None:
         requests = read_table(spark, base, "fund_requests")
     merged = merge_requests(requests, sources or fund_sources(spark, base))
-    desc = fd.describe_funds(fd.description_prompts(merged), fd.template_description)
+    desc = _described(merged, generator)
     quality = fd.fund_quality_score(merged, desc).select(
         "request_id", F.col("score").alias("quality_score"), F.col("band").alias("quality_band"))
-    return (_flat(merged).join(quality, "request_id", "left")
+    return (_flat(merged).join(fd.composition_measures(merged), "request_id", "left").join(quality, "request_id", "left")
             .join(desc.select("request_id", "description"), "request_id", "left"))
 
 

@@ -112,20 +112,16 @@ def fund_diversification(spark: SparkSession, base: str) -> DataFrame:
 
 
 def holdings_portfolio(spark: SparkSession, base: str) -> DataFrame:
-    """One summary row per fund: lines, classes, largest class, quality and concentration."""
+    """Per fund: its classified holding lines, the allocation of every class, data quality and concentration."""
     resolved = materialize(_resolved(spark, base))
     classified = materialize(_classify(resolved))
-    alloc = h.portfolio_allocation(classified)
-    top_class = alloc.groupBy("rut").agg(F.max_by(F.struct("instrument_class", "share"),
-                                                  F.struct("share", F.col("instrument_class"))).alias("t"))
-    quality = h.holdings_quality(resolved, classified)
-    div = h.fund_diversification(h.named_lines(resolved))
-    totals = resolved.groupBy("rut").agg(F.count("*").alias("lines"), F.sum("amount").alias("total_amount"))
-    return (totals.join(quality, "rut", "left").join(div, "rut", "left").join(top_class, "rut", "left")
-            .select("rut", "lines", "named", "total_amount", "classes",
-                    F.col("t.instrument_class").alias("top_class"), F.col("t.share").alias("top_class_share"),
-                    F.col("score").alias("quality_score"), "holdings", "top_weight",
-                    F.col("level").alias("diversification")))
+    lines = classified.groupBy("rut").agg(F.array_sort(F.collect_list(F.struct(
+        "line_no", "name", "amount", "instrument_class"))).alias("lines"), F.sum("amount").alias("total_amount"))
+    allocation = h.portfolio_allocation(classified, top=None).groupBy("rut").agg(F.array_sort(F.collect_list(
+        F.struct("instrument_class", "amount", "share"))).alias("allocation"))
+    quality = h.holdings_quality(resolved, classified).withColumnRenamed("score", "quality_score")
+    concentration = h.fund_diversification(h.named_lines(resolved)).withColumnRenamed("level", "diversification")
+    return quality.join(lines, "rut", "left").join(allocation, "rut", "left").join(concentration, "rut", "left")
 
 
 # ---------------------------------------------------------------- reference SQL

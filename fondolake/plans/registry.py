@@ -99,17 +99,18 @@ def fund_resolve(spark: SparkSession, base: str) -> DataFrame:
 
 
 def entity_url_join(spark: SparkSession, base: str) -> DataFrame:
-    """Brochure-tab entity URL per registry fund: a listing link, else the template."""
-    pages = read_table(spark, base, "registry_pages")
-    return urls.entity_urls(_registry(spark, base), pages, urls.BROCHURE_TAB)
+    """Brochure-tab entity URL per registry fund: that of a stored entity page, else the template."""
+    return _entity_urls(spark, base, _registry(spark, base))
+
+
+def _entity_urls(spark: SparkSession, base: str, registry: DataFrame) -> DataFrame:
+    return urls.entity_urls(registry, read_table(spark, base, "registry_pages"), read_table(spark, base, "fund_pages"))
 
 
 def fetch_plan(spark: SparkSession, base: str) -> DataFrame:
     """One request row per registry fund for the next brochure download."""
-    pages = read_table(spark, base, "registry_pages")
     reg = _registry(spark, base)
-    return urls.fetch_plan(urls.entity_urls(reg, pages, urls.BROCHURE_TAB), reg,
-                           read_table(spark, base, "probe_log"))
+    return urls.fetch_plan(_entity_urls(spark, base, reg), reg, read_table(spark, base, "probe_log"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -56,9 +56,12 @@ def run_document_feed(spark: SparkSession, base: str, state_dir: str) -> str:
     return out
 
 
-def new_document_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Newly landed PDF files over 10 KiB, emitted once each, read back from the sink."""
-    state = os.path.join(checkpoint_root(spark), f"document-feed-{uuid.uuid4().hex}")
+def new_document_feed(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Landed PDF files over 10 KiB, emitted once each, read back from the sink.
+
+    A later call with the same ``state_dir`` adds only new files; without it the feed starts afresh.
+    """
+    state = state_dir or os.path.join(checkpoint_root(spark), f"document-feed-{uuid.uuid4().hex}")
     out = run_document_feed(spark, base, state)
     return spark.read.parquet(out)
 
@@ -85,11 +88,14 @@ def run_fund_requests(spark: SparkSession, base: str, state_dir: str, process,
     return out
 
 
-def incremental_fund_run(spark: SparkSession, base: str) -> DataFrame:
-    """Fund profiles built slice by slice from the request stream, read back."""
+def incremental_fund_run(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Fund profiles built slice by slice from the request stream, read back.
+
+    A later call with the same ``state_dir`` resumes after the last finished slice.
+    """
     from fondolake.plans.funds import fund_profile, fund_sources
 
-    state = os.path.join(checkpoint_root(spark), f"fund-run-{uuid.uuid4().hex}")
+    state = state_dir or os.path.join(checkpoint_root(spark), f"fund-run-{uuid.uuid4().hex}")
     # The request-independent sources are derived once for the whole run; each
     # slice only matches and merges its own requests against them.
     sources = fund_sources(spark, base)

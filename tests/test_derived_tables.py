@@ -62,7 +62,7 @@ def test_asset_mix_sums_classified_weights(spark, sf001):
 def test_field_coverage_matches_recount(spark, sf001):
     facts = bp.brochure_facts(spark, sf001).toPandas()
     fields = ["fund_type", "risk_level", "risk_scale", "horizon", "management_fee", "redemption_fee",
-              "return_12m", "return_24m", "return_36m", "net_assets", "holdings_count", "confidence"]
+              "return_12m", "return_24m", "return_36m", "net_assets", "holdings_count", "holdings_count"]
 
     def filled(v, name):
         if name == "holdings_count":
@@ -77,9 +77,9 @@ def test_field_coverage_matches_recount(spark, sf001):
     for doc_id, rate in per_doc.items():
         assert math.isclose(got[("document", str(doc_id))], rate)
     for f, rate in per_field.items():
-        key = "holdings" if f == "holdings_count" else f
-        assert math.isclose(got[("field", key)], rate)
-    assert math.isclose(got[("overall", "mean")], sum(per_field.values()) / len(per_field))
+        for key in (["holdings", "holdings_detail"] if f == "holdings_count" else [f]):
+            assert math.isclose(got[("field", key)], rate)
+    assert math.isclose(got[("overall", "mean")], sum(per_field[f] for f in fields) / len(fields))
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])

@@ -11,7 +11,8 @@ from fondolake.operators import brochures as b
 from fondolake.operators import funds as fd
 from fondolake.operators import holdings as h
 from fondolake.operators import matching as mt
-from fondolake.plans import holdings, markets
+from fondolake.operators import reports as rp
+from fondolake.plans import documents, holdings, markets
 from fondolake.sources import responses as r
 
 
@@ -73,3 +74,36 @@ def test_title_case_follows_any_other_character(spark):
 
 def test_net_assets_keep_the_currency_before_a_no_break_space(spark):
     assert b.NET_ASSETS and _one(spark, F.regexp_extract(F.lit("USD $ 1.500"), b.NET_ASSETS, 1)) == "USD"
+
+
+def test_escapes_are_decoded_in_place(spark):
+    body = r'{"name": "Fondo Éxito 😀", "data": [{"id": "1", "attributes": {"b": "\\u00e9 "x"\n", "a": null}}]}'
+    got = spark.createDataFrame([(body,)], "body string").select(rp.unescaped(F.col("body"))).first()[0]
+    assert "Fondo Éxito 😀" in got and json.loads(got, object_pairs_hook=list) == json.loads(body, object_pairs_hook=list)
+
+
+def test_one_failing_prompt_leaves_the_others_described(spark):
+    def generator(prompts):
+        if (prompts == "p3").any():
+            raise ValueError("no text for p3")
+        return prompts.str.upper()
+
+    prompts = spark.createDataFrame([(i, "r", "n", f"p{i}") for i in range(8)], "request_id int, run string, name string, prompt string")
+    got = {r["request_id"]: (r["description"], r["description_status"]) for r in fd.describe_funds(prompts.coalesce(1), generator).collect()}
+    assert got == {i: (f"P{i}", "ok") if i != 3 else (fd.FAILED_GENERATOR_MESSAGE, "error") for i in range(8)}
+
+
+@pytest.mark.parametrize("text, minimum", [
+    ("Inversión mínima: UF 1.000,5", (1000.5, "UF", "1000.50 UF")), ("Inversión mínima $ 5.000", (5000.0, "CLP", "$5,000 CLP")),
+    ("Inversión mínima 2 millones", (2e6, "CLP", "$2,000,000 CLP")), ("Inversión mínima 50 mil pesos", (5e4, "CLP", "$50,000 CLP")),
+    ("Inversión mínima USD 500", (500.0, "USD", "$500.00 USD")), ("Inversión mínima $ 900", None)])
+def test_minimum_investment_forms(spark, text, minimum):
+    docs = b.with_lines(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    got = docs.select(b.minimum_investment(F.col("_lines")).alias("m")).first()["m"]
+    assert (tuple(got) if got else None) == minimum
+
+
+def test_alerts_of_two_runs_stand_in_one_table(spark, odd_dir, tmp_path):
+    table = str(tmp_path / "alerts")
+    first = documents.alert_log(spark, odd_dir, table).count()
+    assert first > 0 and documents.alert_log(spark, odd_dir, table).count() == 2 * first
