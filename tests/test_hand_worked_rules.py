@@ -77,9 +77,11 @@ def test_net_assets_keep_the_currency_before_a_no_break_space(spark):
 
 
 def test_escapes_are_decoded_in_place(spark):
-    body = r'{"name": "Fondo Éxito 😀", "data": [{"id": "1", "attributes": {"b": "\\u00e9 "x"\n", "a": null}}]}'
+    record = {"name": "Fondo Éxito 😀", "data": [{"id": "1", "attributes": {"b": "back" + chr(92) + "u00e9 'x' \"y\" " + chr(1), "a": None}}]}
+    body = json.dumps(record)
     got = spark.createDataFrame([(body,)], "body string").select(rp.unescaped(F.col("body"))).first()[0]
-    assert "Fondo Éxito 😀" in got and json.loads(got, object_pairs_hook=list) == json.loads(body, object_pairs_hook=list)
+    assert "Éxito 😀" in got and "Éxito" not in body
+    assert json.loads(got, object_pairs_hook=list) == json.loads(body, object_pairs_hook=list)
 
 
 def test_one_failing_prompt_leaves_the_others_described(spark):
