@@ -4,12 +4,16 @@ A page is a row of text blocks. What surrounds and fills a block says how much i
 like content or like boilerplate, and these costs are its capacities to the two
 terminals of a flow network. Edges between neighbours on the page and between blocks of
 one parent element make it costly to part them. The minimum cut labels all blocks at once.
+
+Names such as ``sidebar`` mark what stands beside an article, but also layouts around it
+(``has-sidebar``). Names that surround the body of the page's text don't count on that page.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,51 +28,87 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown, or never part of an article.
 SILENT = frozenset("head script style noscript template svg iframe object select option textarea button title".split())
-ASIDE = frozenset("nav footer aside form menu dialog".split())
+ASIDE = frozenset("nav footer aside menu dialog".split())
 ASIDE_WORDS = re.compile(
     r"(?:^|[\W_])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|nav\w*|menu\w*|sidebar\w*|side|foot\w*|masthead|"
     r"breadcrumbs?|cookies?|consent|notice\w*|popup|modal|alert|comments?|disqus|repl(?:y|ies)|respond|related|"
     r"recommend\w*|share|sharing|social|newsletter|subscri\w*|login|signup|search|pagination|pager|widget\w*|"
-    r"toolbar|copyright|legal|hidden)(?:$|[\W_])", re.I)
-HEADER_WORDS = re.compile(r"(?:^|[\W_])(?:site|page|top|global|main)?[\W_]?header(?:$|[\W_])", re.I)
+    r"toolbar|copyright|legal|hidden)(?=$|[\W_])", re.I)
+HEADER_WORDS = re.compile(r"(?:^|[\W_])(?:site|page|top|global|main)?[\W_]?header(?=$|[\W_])", re.I)
+# Names of material rather than of layouts: they surround an article only if a headline or article element shows it.
+MATERIAL = re.compile(
+    r"(?:^|[\W_])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice\w*|popup|modal|alert|comments?|disqus|"
+    r"repl(?:y|ies)|respond|related|recommend\w*|newsletter|subscri\w*|login|signup|copyright|legal)$")
 MAIN_WORDS = re.compile(r"(?:^|[\W_])(?:article\w*|post|entry|story|content|main|body|text)(?:$|[\W_])", re.I)
 
 # Costs in tenths. An element that names its role outweighs both neighbours together.
 ROLE, LINKS, SHORT, LONG, PARAGRAPH = 60, 20, 4, 12, 6
 NEIGHBOURS, SAME_PARENT = 6, 8
+# Text inside a marked element counts this many times less as the body of the page: with a headline or article in it, and without.
+HOLDS_ARTICLE, HOLDS_NONE = 2, 10
 
 
 class _Blocks(HTMLParser):
     """Collects (text, number of linked characters, parent element, role, tag) of each block."""
 
-    def __init__(self):
+    def __init__(self, around_body: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = []  # tag, role, element number
+        self.around_body = around_body  # marks that don't count
+        self.open: list[tuple[str, int, frozenset[str] | None, int]] = []  # tag, role, marks, element number
         self.blocks: list[tuple[str, int, int, int, str]] = []
         self.text: list[str] = []
         self.linked = self.elements = 0
-
-    def _role(self, tag: str, attributes: dict) -> int:
-        """2 silent, 1 beside the article, -1 article, 0 as around it."""
-        around = self.open[-1][1] if self.open else 0
+        self.unlinked: Counter[frozenset[str]] = Counter()  # characters by the marks around them
+        self.with_article: set[str] = set()  # marks with a headline or an article element inside
+
+    def _marks(self, tag: str, named: str, around: int) -> set[str]:
+        """What marks an element as beside the article: its names, each up to the telling word, or being a form."""
+        found = [ASIDE_WORDS.finditer(named)] if named and tag not in ("html", "body") else []
+        if named and around != -1:
+            found.append(HEADER_WORDS.finditer(named))
+        marks = {named[:hit.end()].split()[-1].lower() for hits in found for hit in hits}
+        if tag == "article":  # these name its subject
+            marks = {mark for mark in marks if not mark.startswith(("category-", "tag-"))}
+        if tag == "form":
+            marks.add(f"form {self.elements}")
+        return marks - self.around_body
+
+    def _role(self, tag: str, attributes: dict) -> tuple[int, frozenset[str] | None]:
+        """2 silent, 1 beside the article, -1 article, 0 as around it; and all marks up to here, None if a tag decides."""
+        around, marks = self.open[-1][1:3] if self.open else (0, frozenset())
         if around == 2 or tag in SILENT or "hidden" in attributes:
-            return 2
+            return 2, None
         named = " ".join(attributes.get(a) or "" for a in ("class", "id", "role", "aria-label")) if attributes else ""
-        if tag in ASIDE or named and tag not in ("html", "body") and ASIDE_WORDS.search(named):
-            return 1
-        if around != -1 and (tag == "header" or named and HEADER_WORDS.search(named)):
-            return 1
+        if marks is None or tag in ASIDE or around != -1 and tag == "header":
+            return 1, None
+        own = self._marks(tag, named, around) if named or tag == "form" else ()
+        if own:
+            return 1, marks | own
+        if tag in ("article", "main", "h1"):
+            self.with_article |= marks
         if around != 1 and (tag in ("article", "main") or named and tag != "html" and MAIN_WORDS.search(named)):
-            return -1
-        return around
+            return -1, marks
+        return around, marks
+
+    def marks_of_body(self) -> frozenset[str]:
+        """The marks around the body of the page's text."""
+        def weight(marks: frozenset[str]) -> float:
+            if any(mark not in self.with_article and MATERIAL.search(mark) for mark in marks):
+                return 0
+            return self.unlinked[marks] / math.prod(HOLDS_ARTICLE if m in self.with_article else HOLDS_NONE for m in marks)
+
+        best = max(self.unlinked, key=weight, default=frozenset())
+        return best if best and weight(best) else frozenset()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             outer = [x for x in self.open if x[0] not in INLINE]
-            tag, role, _ = outer[-1] if outer else ("", 0, 0)
-            parent = outer[-2][2] if len(outer) > 1 else 0
+            tag, role, marks, _ = outer[-1] if outer else ("", 0, frozenset(), 0)
+            parent = outer[-2][3] if len(outer) > 1 else 0
             self.blocks.append((text, self.linked, parent, role, tag))
+            if marks is not None and 2 * self.linked <= len(text):
+                self.unlinked[marks] += len(text)
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -82,7 +122,7 @@ class _Blocks(HTMLParser):
                 self.open.pop()
         if tag not in VOID:
             self.elements += 1
-            self.open.append((tag, self._role(tag, dict(attrs)), self.elements))
+            self.open.append((tag, *self._role(tag, dict(attrs)), self.elements))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag != "br":
@@ -98,7 +138,7 @@ class _Blocks(HTMLParser):
         if self.open and self.open[-1][1] == 2:
             return
         self.text.append(data)
-        if any(tag == "a" for tag, _, _ in self.open[-3:]):
+        if any(tag == "a" for tag, *_ in self.open[-3:]):
             self.linked += len(data.strip())
 
 
@@ -140,15 +180,21 @@ def minimum_cut(costs: list[int], edges: list[tuple[int, int, int]]) -> list[boo
             left[b][a] += flow
 
 
+def _parsed(html: str, around_body: frozenset[str]) -> _Blocks:
+    parser = _Blocks(around_body)
+    parser.feed(html)
+    parser.close()
+    parser.end_block()
+    return parser
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if there are none."""
     if not html:
         return ""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    blocks = parser.blocks
+    parser = _parsed(html, frozenset())
+    around_body = parser.marks_of_body()
+    blocks = (_parsed(html, around_body) if around_body else parser).blocks
     costs = []
     for text, linked, _, role, tag in blocks:
         cost = -role * ROLE + (LONG if len(text) > 80 else -SHORT)

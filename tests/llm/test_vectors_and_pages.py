@@ -79,6 +79,34 @@ def test_main_text_of_a_page(spark):
     assert [r["text"] for r in got] == [want, "", "", "", ""] and got[0]["n_chars"] == len(want)
 
 
+BODY = "<h1>A headline</h1>" + "<p>A paragraph of the article, with a good many more words in it than a menu or a button has.</p>" * 3
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="layout has-sidebar">{}<div class="sidebar"><p>Written by somebody.</p></div></div>',
+    '<div class="layout has-sidebar"><article>{}</article></div>',
+    '<div class="with-comments"><main>{}</main></div>',
+    '<article class="post category-social">{}</article>',
+    '<form id="page">{}</form>',
+    '<div class="page has-header">{}</div>',
+])
+def test_names_of_layouts_leave_the_article(around):
+    """Made-up pages with the article inside an element whose name or tag usually marks other things."""
+    comments = '<div id="comments">' + "<p>A reader's long comment, which isn't part of the article that it is about.</p>" * 40 + "</div>"
+    want = main_text(f"<article>{BODY}</article>")
+    assert want.count("\n") == 3
+    assert main_text("<nav>Home</nav>" + around.format(BODY) + comments + "<footer>Somebody</footer>") == want
+
+
+def test_widgets_of_a_page_builder():
+    """Made-up page: every part is a widget, and only names further on tell them apart."""
+    widget = '<div class="builder-widget builder-widget-{}"><div class="builder-widget-container">{}</div></div>'
+    parts = [("nav-menu", "<p>Home and other places to go to, in a row of words that is longer than eighty characters.</p>"),
+             ("heading", "<h1>A headline</h1>"), *[("text", BODY.split("</h1>")[1])] * 2]
+    assert main_text("".join(widget.format(*part) for part in parts)) == main_text(
+        "<article>" + "".join(part for _, part in parts[1:]) + "</article>")
+
+
 def test_minimum_cut_costs_least():
     random = np.random.default_rng(1)
     for _ in range(60):
