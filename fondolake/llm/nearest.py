@@ -6,7 +6,9 @@ buckets next to it, in the order in which they are expected to hold near vectors
 Every vector in a visited bucket is scored exactly.
 
 One more component brings all vectors to the same length, so that the nearest by
-distance are those with the largest inner product.
+distance are those with the largest inner product. Vectors are hashed in bands of similar
+length, because beside a much longer one they would all look alike. A query whose buckets
+hold too few vectors is compared with all of them.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ TABLES = 3
 PROJECTIONS = 5
 WIDTH = 2.0
 PROBES = 52
+# Bucket numbers hold the band from this bit on, above the projections and the table.
+BAND_BIT = 10 * PROJECTIONS + 2
 # Vectors and queries that meet in one task.
 GROUP_ROWS = 5000
 QUERY_ROWS = 3000
@@ -56,26 +60,32 @@ def probe_order(projections: int, probes: int) -> list[tuple[int, ...]]:
 
 
 class Tables:
-    """Bucket numbers of vectors and of the probes of queries."""
+    """Bucket numbers of vectors and of the probes of queries.
 
-    def __init__(self, dimensions: int, longest: float, seed: int = 0):
+    ``longest`` has the length of the longest vector of each band, in descending order.
+    """
+
+    def __init__(self, dimensions: int, longest: list[float], seed: int = 0):
         random = np.random.default_rng(seed)
-        self.longest = longest
+        self.longest = np.array(longest)
         self.directions = random.standard_normal((TABLES, dimensions + 1, PROJECTIONS))
         self.shifts = random.uniform(0, WIDTH, (TABLES, PROJECTIONS))
         self.order = probe_order(PROJECTIONS, PROBES)
 
     def _number(self, table: int, cells: np.ndarray) -> np.ndarray:
-        """One number per bucket: 10 bits for each projection, and the table."""
+        """One number per bucket of a band: 10 bits for each projection, and the table."""
         shifted = (cells.astype(np.int64) + 512) & 1023
         return (shifted << (10 * np.arange(PROJECTIONS))).sum(-1) + (table << 10 * PROJECTIONS)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        scaled = vectors / self.longest
+        lengths = np.linalg.norm(vectors, axis=1)
+        # The last band whose longest vector is as long, but for rounding.
+        band = np.maximum(np.searchsorted(-self.longest, -lengths * (1 - 1e-9), side="right") - 1, 0)
+        scaled = vectors / self.longest[band, None]
         last = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(1, keepdims=True)))
         full = np.hstack([scaled, last])
         return np.stack([self._number(t, np.floor((full @ self.directions[t] + self.shifts[t]) / WIDTH))
-                         for t in range(TABLES)], 1)
+                         for t in range(TABLES)], 1) + (band[:, None] << BAND_BIT)
 
     def probes(self, queries: np.ndarray) -> np.ndarray:
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
@@ -90,7 +100,8 @@ class Tables:
                     way, projection = np.divmod(steps[:, place], PROJECTIONS)
                     moved[np.arange(len(moved)), projection] += 2 * way - 1
                 found.append(self._number(t, moved))
-        return np.stack(found, 1)
+        found = np.stack(found, 1)
+        return np.hstack([found + (band << BAND_BIT) for band in range(len(self.longest))])
 
 
 def _best(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
@@ -125,20 +136,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 0)
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the
     original vectors; ties go to the smaller ``vec_id``. Vectors that are null, zero, not
-    finite or of an uncommon length take no part. Where buckets hold fewer than ``k``
-    others, fewer rows come back. An empty table gives an empty result.
+    finite or of an uncommon length take no part. Fewer than ``k`` rows come back only
+    where there are fewer others. An empty table gives an empty result.
     """
     # Of equal vectors no query needs more than the first k, and one more for itself.
     copies = Window.partitionBy("key_a", "key_b").orderBy("vec_id")
     stored = materialize(usable(vectors).withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
                          .select("vec_id", "embedding"))
     asked = materialize(usable(queries).select(F.col("vec_id").alias("query_id"), "embedding"))
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    shape = stored.agg(F.count("*").alias("n"), F.sqrt(F.max(squares)).alias("longest"),
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    shape = stored.agg(F.count("*").alias("n"), F.max(length).alias("longest"),
                        F.max(F.size("embedding")).alias("dimensions")).first()
+    # Each band reaches down to half the length of the longest vector.
+    bands = (stored.select(length.alias("length")).groupBy(F.floor(F.log2(F.lit(shape["longest"]) / F.col("length"))))
+             .agg(F.max("length").alias("longest")).orderBy(F.desc("longest")).collect())
     asked_blocks = -(-asked.count() // QUERY_ROWS) or 1
     groups = -(-shape["n"] * TABLES // GROUP_ROWS) or 1
-    tables = Tables(shape["dimensions"] or 1, shape["longest"] or 1.0, seed)
+    tables = Tables(shape["dimensions"] or 1, [band["longest"] for band in bands] or [1.0], seed)
 
     def hashed(name: str, column: str):
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,20 +169,36 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 0)
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") * 2 / GROUP_ROWS).cast("int").alias("shares"))
     group = F.pmod(F.xxhash64("bucket", "share"), F.lit(groups)).cast("int")
     members = (members.join(sizes, "bucket").withColumn("share", F.pmod(F.xxhash64("vec_id"), "shares").cast("int"))
-               .withColumn("group", group)
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(asked_blocks - 1)))))
+               .withColumn("group", group))
     visits = (asked.mapInArrow(hashed("probes", "all"), "query_id long, embedding array<double>, all array<long>")
               .select("query_id", F.explode("all").alias("bucket")).join(sizes, "bucket")
               .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).withColumn("group", group)
-              .groupBy("query_id", "group").agg(F.collect_set("bucket").alias("buckets")).join(asked, "query_id")
-              .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(asked_blocks)).cast("int")))
+              .groupBy("query_id", "group").agg(F.collect_set("bucket").alias("buckets")).join(asked, "query_id"))
 
     def best(left: pa.Table, right: pa.Table) -> pa.Table:
         return _best(left, right, k)
 
-    found = (visits.select("group", "block", "query_id", "embedding", "buckets").groupBy("group", "block")
-             .cogroup(members.select("group", "block", "vec_id", "embedding", "bucket").groupBy("group", "block"))
-             .applyInArrow(best, "query_id long, vec_id long, score double").distinct())
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    def met(visits: DataFrame, members: DataFrame, blocks: int) -> DataFrame:
+        """The best of ``members`` for each of ``visits`` in the same group, in ``blocks`` parts of the queries."""
+        visits = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+        members = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        found = (visits.select("group", "block", "query_id", "embedding", "buckets").groupBy("group", "block")
+                 .cogroup(members.select("group", "block", "vec_id", "embedding", "bucket").groupBy("group", "block"))
+                 .applyInArrow(best, "query_id long, vec_id long, score double").distinct())
+        ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    found = materialize(met(visits, members, asked_blocks))
+    enough = found.groupBy("query_id").count().filter(F.col("count") >= min(k, shape["n"]))
+    short = materialize(asked.join(enough, "query_id", "left_anti"))
+    n_short = short.count()
+    if not n_short:
+        return found
+    parts = -(-shape["n"] // GROUP_ROWS) or 1
+    everywhere = (short.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+                  .withColumn("buckets", F.array(F.lit(0).cast("long"))))
+    everything = (stored.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+                  .withColumn("bucket", F.lit(0).cast("long")))
+    return found.join(enough, "query_id", "left_semi").select(*found.columns).unionByName(
+        met(everywhere, everything, -(-n_short // QUERY_ROWS)))

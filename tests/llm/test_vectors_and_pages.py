@@ -55,6 +55,22 @@ def test_nearest_finds_nine_of_ten(spark, vectors):
     assert nearest(nothing, nothing).count() == 0
 
 
+@pytest.mark.parametrize("rows, long", [(12, 0), (21, 0), (600, 1)])
+def test_nearest_returns_all_rows(spark, rows, long):
+    """Few vectors, and many beside a very long one."""
+    matrix = np.random.default_rng(3).standard_normal((rows, 16))
+    matrix[:long] *= 1e5
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(matrix)], "vec_id long, embedding array<double>")
+    asked = list(range(0, rows, max(1, rows // 40)))
+    got = nearest(table, table.filter(table["vec_id"].isin(asked)), k=20).toPandas()
+    scores, found, wanted = matrix @ matrix.T, 0, min(20, rows - 1)
+    assert sorted(got["query_id"].unique()) == asked
+    for query, part in got.groupby("query_id"):
+        assert sorted(part["rank"]) == list(range(1, wanted + 1)) and query not in set(part["vec_id"])
+        found += (part["score"] >= np.sort(np.delete(scores[query], query))[-wanted] - 1e-9).sum()
+    assert found >= 0.9 * wanted * len(asked)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (130, 129), (130, 129)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
