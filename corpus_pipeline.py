@@ -25,9 +25,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that ``lang`` names; texts without letters go."""
+    """Documents in one of the languages that ``lang`` names; texts in others or without letters go."""
     model = learn_languages(docs, letter_pieces())
-    return predict_languages(docs, model).filter("lang_pred <> 'und'").select(*docs.columns)
+    return predict_languages(docs, model, others=True).filter("lang_pred <> 'und'").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from fondolake.sources.tables import read_table
 
@@ -16,3 +18,16 @@ def test_stages_keep_good_documents_once(spark, sf001):
     assert packed.join(docs, "doc_id", "left_anti").count() == 0
     texts = packed.join(docs, "doc_id")
     assert texts.select("text").distinct().count() == texts.count() > 0.5 * docs.count()
+
+
+def test_language_stage_drops_other_languages(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    known = docs.filter("text rlike '[a-z]' and lang is not null")
+    polish = ("Rząd ogłosił wczoraj, że nowe przepisy wejdą w życie w przyszłym miesiącu, po długiej dyskusji między "
+              "partiami większości. Posłowie opozycji głosowali przeciw.")  # made up for the test
+    one = known.limit(1)
+    other = one.withColumn("doc_id", F.lit(-1).cast(docs.schema["doc_id"].dataType)).withColumn("text", F.lit(polish)).withColumn(
+        "lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, known.unionByName(other), sf001)
+    assert kept.filter("doc_id = -1").count() == 0
+    assert kept.count() == known.count()
