@@ -2,8 +2,9 @@
 
 Every tree splits the vectors again and again by their projection on a random
 direction. Vectors close to a split go to both sides, so that near vectors seldom
-part, and several trees make up for those that do. Vectors are compared only within
-a leaf, with exact cosines.
+part, and several trees make up for those that do. Larger tables have deeper trees, which
+part more pairs, so made pairs show how many trees a table needs. Vectors are compared
+only within a leaf, with exact cosines.
 
 The splits follow from a seed and from a bounded sample that every task holds; below
 the sample's resolution they go on with the last part of it. A group of nearly equal
@@ -26,7 +27,10 @@ from fondolake.llm.vectors import matrix, unit_vectors, usable, with_keys
 from fondolake.session import materialize
 
 SAMPLE = 10_000
+# At least; more are taken until so few of this many made pairs share no leaf.
 TREES = 4
+LOSS = 0.0002
+MADE_PAIRS = 20_000
 LEAF_ROWS = 200
 BLOCK_ROWS = 1500
 # On either side of a split, in units of length on unit vectors: vectors of cosine 0.95
@@ -54,10 +58,10 @@ class Forest:
             self.splits[tree, node] = None if whole else (direction, middle)
         return self.splits[tree, node]
 
-    def leaves(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """The leaf numbers of each vector, ascending; equal numbers mean a shared leaf."""
+    def leaves(self, vectors: np.ndarray, first: int = 0) -> list[np.ndarray]:
+        """The leaf numbers of each vector from tree ``first`` on, ascending; equal numbers mean a shared leaf."""
         found, who = [], []
-        for tree in range(self.trees):
+        for tree in range(first, self.trees):
             todo = [(1, float(self.rows), np.arange(len(self.sample)), np.arange(len(vectors)))]
             while todo:
                 node, size, part, rows = todo.pop()
@@ -78,6 +82,31 @@ class Forest:
         return np.split(leaf[order], np.cumsum(np.bincount(row, minlength=len(vectors)))[:-1])
 
 
+def made_pairs(sample: np.ndarray, threshold: float, n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` vectors of the sample, and for each a vector in a random direction at cosine ``threshold``."""
+    random = np.random.default_rng([seed, n])
+    some = sample[random.integers(0, len(sample), n)]
+    across = random.standard_normal(some.shape)
+    across -= (across * some).sum(1, keepdims=True) * some
+    across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-9)
+    return some, threshold * some + np.sqrt(max(0.0, 1 - threshold ** 2)) * across
+
+
+def trees_needed(sample: np.ndarray, rows: int, threshold: float, seed: int = 0) -> int:
+    """How many trees bring all but a share ``LOSS`` of pairs at ``threshold`` together in a leaf."""
+    if rows <= LEAF_ROWS:
+        return TREES
+    one, other = made_pairs(sample, threshold, MADE_PAIRS, seed)
+    trees = 0
+    while trees < TREES or LOSS * MADE_PAIRS < len(one) and trees < 1000:  # leaf numbers have room for 1023
+        if len(one):
+            forest = Forest(sample, rows, trees + 1, seed=seed)
+            apart = [set(a.tolist()).isdisjoint(b.tolist()) for a, b in zip(forest.leaves(one, trees), forest.leaves(other, trees))]
+            one, other = one[apart], other[apart]
+        trees += 1
+    return trees
+
+
 def _parts(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix, the first row that can be reached from it."""
     low = np.arange(len(linked))
@@ -128,7 +157,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, seed: int = 0) ->
     classes = materialize(usable(vectors).groupBy(*keys).agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
     picked = classes.select("embedding").orderBy(F.xxhash64(F.lit(seed), "rep")).limit(SAMPLE).toArrow()
-    forest = Forest(unit_vectors(picked["embedding"]), classes.count(), seed=seed)
+    sample, rows = unit_vectors(picked["embedding"]), classes.count()
+    forest = Forest(sample, rows, trees_needed(sample, rows, threshold, seed), seed=seed)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

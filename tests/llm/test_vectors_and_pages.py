@@ -7,7 +7,7 @@ import pytest
 
 from fondolake.llm.components import components
 from fondolake.llm.main_text import extract_main_text, main_text, minimum_cut
-from fondolake.llm.near_vectors import near_vectors
+from fondolake.llm.near_vectors import Forest, made_pairs, near_vectors, trees_needed
 from fondolake.llm.nearest import nearest
 
 SCHEMA = "vec_id long, embedding array<float>, block string"
@@ -55,6 +55,17 @@ def test_nearest_finds_nine_of_ten(spark, vectors):
     assert nearest(nothing, nothing).count() == 0
 
 
+def test_deep_trees_keep_pairs_together():
+    """Pairs at the threshold share a leaf as surely among 800,000 vectors as among a few."""
+    sample = np.random.default_rng(5).standard_normal((4000, 64))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    forest = Forest(sample, 800_000, trees_needed(sample, 800_000, 0.95))
+    one, other = made_pairs(sample, 0.95, 10_000, seed=9)
+    apart = sum(set(a.tolist()).isdisjoint(b.tolist()) for a, b in zip(forest.leaves(one), forest.leaves(other)))
+    assert apart <= 5
+    assert forest.trees > trees_needed(sample, 1000, 0.95)
+
+
 @pytest.mark.parametrize("rows, long", [(12, 0), (21, 0), (600, 1)])
 def test_nearest_returns_all_rows(spark, rows, long):
     """Few vectors, and many beside a very long one."""
