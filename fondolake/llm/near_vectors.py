@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fondolake.llm.components import components
-from fondolake.llm.vectors import matrix, unit_vectors, usable, with_keys
+from fondolake.llm.vectors import matrix, row_counts, unit_vectors, usable, with_keys
 from fondolake.session import materialize
 
 SAMPLE = 10_000
@@ -144,20 +144,10 @@ def _compare(leaf: int, first: int, second: int, table: pa.Table, threshold: flo
                      "low": pa.array(ids[parts], pa.int64())})
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.95, seed: int = 0) -> DataFrame:
-    """Per row of ``vectors``: how many others have a cosine of ``threshold`` or more, and their component.
-
-    Takes ``vec_id`` and ``embedding``; other columns are ignored. Returns ``vec_id``,
-    ``n_links``, ``component_id`` (the smallest ``vec_id`` reachable over links) and
-    ``kept`` (whether that is the row's own). Vectors that are null, zero, not finite or
-    of an uncommon length link with nothing. Equal vectors are compared once and counted
-    as often as they occur. An empty table gives an empty result.
-    """
-    keys = ["key_a", "key_b"]
-    classes = materialize(usable(vectors).groupBy(*keys).agg(
-        F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
+def _found_links(classes: DataFrame, rows: int, threshold: float, seed: int) -> DataFrame:
+    """Links among ``rows`` different vectors with equally many components: ``rep``, ``links`` and ``low`` by task."""
     picked = classes.select("embedding").orderBy(F.xxhash64(F.lit(seed), "rep")).limit(SAMPLE).toArrow()
-    sample, rows = unit_vectors(picked["embedding"]), classes.count()
+    sample = unit_vectors(picked["embedding"])
     forest = Forest(sample, rows, trees_needed(sample, rows, threshold, seed), seed=seed)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +170,27 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, seed: int = 0) ->
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         return _compare(*(k.as_py() for k in key), table, threshold)
 
-    found = materialize(members.select("leaf", "first", "second", "rep", "copies", "unit", "leaves", "block")
+    return materialize(members.select("leaf", "first", "second", "rep", "copies", "unit", "leaves", "block")
                         .groupBy("leaf", "first", "second").applyInArrow(compare, "rep long, links long, low long"))
+
+
+def near_vectors(vectors: DataFrame, threshold: float = 0.95, seed: int = 0) -> DataFrame:
+    """Per row of ``vectors``: how many others have a cosine of ``threshold`` or more, and their component.
+
+    Takes ``vec_id`` and ``embedding``; other columns are ignored. Returns ``vec_id``,
+    ``n_links``, ``component_id`` (the smallest ``vec_id`` reachable over links) and
+    ``kept`` (whether that is the row's own). Vectors that are null, zero or not
+    finite link with nothing, and others only with vectors of as many components. Equal vectors are compared once and counted
+    as often as they occur. An empty table gives an empty result.
+    """
+    keys = ["key_a", "key_b"]
+    classes = materialize(usable(vectors).groupBy(*keys).agg(
+        F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
+    # Vectors compare only with those of as many components; one alone has nothing to link with.
+    found = vectors.sparkSession.createDataFrame([], "rep long, links long, low long")
+    for size, rows in sorted(row_counts(classes).items()):
+        if rows > 1:
+            found = found.unionByName(_found_links(classes.filter(F.size("embedding") == size), rows, threshold, seed))
     groups = components(found.select(F.col("rep").alias("a"), F.col("low").alias("b")))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     result = (classes.select(*keys, "rep", "copies").join(links, "rep", "left")

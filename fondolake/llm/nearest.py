@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fondolake.llm.vectors import matrix, usable
+from fondolake.llm.vectors import matrix, row_counts, usable
 from fondolake.session import materialize
 
 # Wide intervals and many probes: the nearest vectors of embeddings without tight
@@ -130,20 +131,8 @@ def _best(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:
-    """The ``k`` vectors with the largest inner product found for each row of ``queries``, itself left out.
-
-    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns
-    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the
-    original vectors; ties go to the smaller ``vec_id``. Vectors that are null, zero, not
-    finite or of an uncommon length take no part. Fewer than ``k`` rows come back only
-    where there are fewer others. An empty table gives an empty result.
-    """
-    # Of equal vectors no query needs more than the first k, and one more for itself.
-    copies = Window.partitionBy("key_a", "key_b").orderBy("vec_id")
-    stored = materialize(usable(vectors).withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
-                         .select("vec_id", "embedding"))
-    asked = materialize(usable(queries).select(F.col("vec_id").alias("query_id"), "embedding"))
+def _nearest_of_size(stored: DataFrame, asked: DataFrame, k: int, seed: int) -> DataFrame:
+    """:func:`nearest` for usable vectors with equally many components."""
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     shape = stored.agg(F.count("*").alias("n"), F.max(length).alias("longest"),
                        F.max(F.size("embedding")).alias("dimensions")).first()
@@ -202,3 +191,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 0)
                   .withColumn("bucket", F.lit(0).cast("long")))
     return found.join(enough, "query_id", "left_semi").select(*found.columns).unionByName(
         met(everywhere, everything, -(-n_short // QUERY_ROWS)))
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:
+    """The ``k`` vectors with the largest inner product found for each row of ``queries``, itself left out.
+
+    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns
+    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the
+    original vectors; ties go to the smaller ``vec_id``. Vectors that are null, zero or not
+    finite take no part, and others meet only vectors of as many components. Fewer than ``k`` rows come back only
+    where there are fewer others. An empty table gives an empty result.
+    """
+    # Of equal vectors no query needs more than the first k, and one more for itself.
+    copies = Window.partitionBy("key_a", "key_b").orderBy("vec_id")
+    stored = materialize(usable(vectors).withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
+                         .select("vec_id", "embedding"))
+    asked = materialize(usable(queries).select(F.col("vec_id").alias("query_id"), "embedding"))
+    # Vectors compare only with those of as many components.
+    sizes = sorted(row_counts(stored).keys() & row_counts(asked).keys()) or [0]
+    size = F.size("embedding")
+    return reduce(DataFrame.unionByName, [_nearest_of_size(stored.filter(size == n), asked.filter(size == n), k, seed) for n in sizes])

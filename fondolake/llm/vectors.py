@@ -15,12 +15,14 @@ def with_keys(vectors: DataFrame) -> DataFrame:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """:func:`with_keys` without vectors that are null, zero, or hold null or non-finite components,
-    and without those whose length is not the commonest one of the table."""
+    """:func:`with_keys` without vectors that are null, zero, or hold null or non-finite components."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    rows = with_keys(vectors).filter(finite & F.exists("embedding", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").take(1)
-    return rows.filter(F.size("embedding") == (sizes[0]["size"] if sizes else 0))
+    return with_keys(vectors).filter(finite & F.exists("embedding", lambda x: x != 0))
+
+
+def row_counts(vectors: DataFrame) -> dict[int, int]:
+    """How many rows there are of each number of components."""
+    return {row["size"]: row["count"] for row in vectors.groupBy(F.size("embedding").alias("size")).count().collect()}
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -82,6 +82,19 @@ def test_nearest_returns_all_rows(spark, rows, long):
     assert found >= 0.9 * wanted * len(asked)
 
 
+def test_vectors_of_two_sizes(spark):
+    """Each size has its own links and neighbours."""
+    random = np.random.default_rng(4)
+    rows = [random.standard_normal(8).tolist() for _ in range(40)] + [random.standard_normal(5).tolist() for _ in range(10)]
+    rows += [rows[45], [x + 1e-3 for x in rows[46]], [1.0, 2.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    linked = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(table).filter("vec_id >= 45").collect()}
+    assert linked[50] == linked[45] == (1, 45) and linked[51] == linked[46] == (1, 46) and linked[52] == (0, 52)
+    got = nearest(table, table.filter("vec_id in (3, 45, 52)"), k=20).toPandas()
+    assert got.groupby("query_id").size().to_dict() == {3: 20, 45: 11}
+    assert set(got[got["query_id"] == 45]["vec_id"]) == set(range(40, 52)) - {45}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (130, 129), (130, 129)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
