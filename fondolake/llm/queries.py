@@ -13,6 +13,7 @@ from fondolake.llm.main_text import extract_main_text
 from fondolake.llm.nearest import nearest
 from fondolake.llm.pieces import encode_pieces, letter_pieces, piece_file, read_vocabulary
 from fondolake.llm.quality import learn_quality, score_quality
+from fondolake.llm.repeats import remove_repeats
 from fondolake.llm.sharding import shuffle_into_shards
 from fondolake.session import materialize, scratch_dir
 from fondolake.sources.tables import read_table
@@ -84,3 +85,11 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Every document's SentencePiece ids."""
     return encode_pieces(read_table(spark, base, "documents"), read_vocabulary(piece_file()))
+
+
+def passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier one holds."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return remove_repeats(read_table(spark, base, "documents")).select(
+        "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
