@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ BEFORE, AROUND = PERIOD - 1, PERIOD - 1 + LENGTH
 # Text whose suffixes form one bucket.
 BUCKET_BYTES = 32 << 20
 STRETCH = 1 << 21
+# Documents of one batch from which a common code counts as recurring without a look at its bucket.
+MANY = 8
 FACTOR = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(0).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FOUND = "doc_id long, codes array<bigint>"
@@ -96,7 +99,7 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
 
 
 def _sample(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Codes for the buckets. Of codes that several documents of a batch share, only one goes to its bucket."""
+    """Codes for the buckets. Of a code that many documents of a batch share, only one goes to its bucket."""
     for batch in slices(batches, 2000):
         ids, texts = batch["doc_id"].to_numpy(), Texts(batch["text"])
         doc, _, code = texts.samples(buckets)
@@ -107,9 +110,11 @@ def _sample(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
         doc, code = doc[once], code[once]
         groups = _runs(code)
         size = np.diff(np.append(groups, len(code)))
-        shared = np.repeat(size > 1, size)
+        shared = np.repeat(size > MANY, size)
+        sent = ~shared
+        sent[groups] = True
         for known in (False, True):
-            pick = np.flatnonzero(shared) if known else groups
+            pick = np.flatnonzero(shared if known else sent)
             of, what = doc[pick], code[pick]
             bucket = what >> 32
             order = np.lexsort((of, bucket))
@@ -168,6 +173,7 @@ def _masks(before: np.ndarray, after: np.ndarray) -> np.ndarray:
 def _cut(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The bytes around recurring positions. Of equal ones in a batch, only the first document's go to a bucket."""
     for batch in slices(batches, 2000):
+        batch = batch.filter(pc.greater(pc.list_value_length(batch["codes"]), 0))
         ids, texts = batch["doc_id"].to_numpy(), Texts(batch["text"])
         doc, place, code = texts.samples(buckets)
         wanted = batch["codes"]
@@ -263,7 +269,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                 "counts array<int>, codes array<int>")
              .groupBy("to").applyInArrow(_recurring, FOUND)
              .groupBy("doc_id").agg(F.flatten(F.collect_list("codes")).alias("codes")))
-    places = (docs.join(codes.hint("shuffle_hash"), "doc_id")
+    # Both joins keep all documents, so Spark deals the texts out once for the two.
+    places = (docs.join(codes.hint("shuffle_hash"), "doc_id", "left")
+              .select("doc_id", "text", F.coalesce("codes", F.array().cast("array<bigint>")).alias("codes"))
               .mapInArrow(lambda b: _cut(b, buckets), "to int, known boolean, ids array<bigint>, places array<int>, "
                           "masks array<int>, around binary")
               .groupBy("to").applyInArrow(_earlier, PLACES)
