@@ -8,12 +8,12 @@ A text's languages are compared by the product over its words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +26,7 @@ ROUNDS = 3
 # Longer words are scored in parts of this many characters.
 PART = 20
 UNKNOWN = 1e-7
-# A text is in none of the languages if its log probability is below this many times what the
-# learned texts have per letter, and by so much in all; short texts can't tell and count as known.
-OTHER_TIMES, OTHER_LEAST = 2.0, 40.0
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 class Pieces:
@@ -84,8 +81,8 @@ def forward(found: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return total
 
 
-def _learn(words: Counter, pieces: Pieces, rounds: int) -> tuple[np.ndarray, float]:
-    """Piece probabilities of one language from its counted words, and their log probability per letter."""
+def _learn(words: Counter, pieces: Pieces, rounds: int) -> np.ndarray:
+    """Piece probabilities of one language from its counted words."""
     listed = sorted(words)
     weights = np.array([words[w] for w in listed], float)
     lengths, found = pieces.inside(listed)
@@ -106,7 +103,7 @@ def _learn(words: Counter, pieces: Pieces, rounds: int) -> tuple[np.ndarray, flo
                 behind[start] += through
                 counts += np.bincount(piece, weights * ahead[start] * through / whole, len(counts))
         chances[:-1, 0] = (counts[:-1] + 0.01) / (counts[:-1] + 0.01).sum()
-    return chances[:, 0], float(weights @ np.log(whole) / (weights @ lengths))
+    return chances[:, 0]
 
 
 class LanguageModel:
@@ -120,14 +117,10 @@ class LanguageModel:
         counted = {language: words for language, words in counted.items() if words}
         self.languages = sorted(counted)
         learned = [_learn(counted[language], self.pieces, rounds) for language in self.languages]
-        self.chances = np.stack([x for x, _ in learned], 1) if learned else np.zeros((self.pieces.size + 1, 0))
-        self.per_letter = [x for _, x in learned]
+        self.chances = np.stack(learned, 1) if learned else np.zeros((self.pieces.size + 1, 0))
 
-    def score(self, texts: list[str | None], others: bool = False) -> list[tuple[str, float]]:
-        """The likeliest language of each text with its share of the evidence.
-
-        With ``others``, a text that is in none of the languages gets ``und`` and 0.
-        """
+    def score(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each text with its share of the evidence."""
         split = [text.split() if text else [] for text in texts]
         words = self.__dict__.setdefault("_words", WordNumbers(self._of_words, len(self.languages) + 1))
         words.learn(split)
@@ -138,9 +131,6 @@ class LanguageModel:
                 found.append(("und", 0.0))
                 continue
             best = int(np.argmax(evidence))
-            if others and evidence[best] < OTHER_TIMES * self.per_letter[best] * letters - OTHER_LEAST:
-                found.append(("und", 0.0))
-                continue
             found.append((self.languages[best], float(1 / np.exp(np.array(evidence) - evidence[best]).sum())))
         return found
 
@@ -181,18 +171,18 @@ def learn_languages(labelled: DataFrame, vocabulary: list[str], texts: int = TRA
     return LanguageModel([(row["text"], row["lang"]) for row in sorted(rows)], vocabulary)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, others: bool = False) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the whole text alone.
 
-    Texts that are null or have no letter get ``und`` and 0; with ``others``, so do texts in
-    none of the model's languages. Repeated rows are scored one
-    by one, and an empty table gives an empty result.
+    Texts that are null or have no letter get ``und`` and 0; any other text gets the nearest of
+    the model's languages. Repeated rows are scored one by one, very long texts whole, and an
+    empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = shared.value.score(batch.column("text").to_pylist(), others)
+            found = shared.value.score(batch.column("text").to_pylist())
             yield (batch.append_column("lang_pred", pa.array([x for x, _ in found], pa.string()))
                    .append_column("score", pa.array([x for _, x in found], pa.float64())))
 

@@ -46,12 +46,16 @@ def parts(text: str | None) -> list[str]:
 
 
 class TextEncoder:
-    """Encodes texts as the tokenizers library does without special tokens."""
+    """Encodes texts as the tokenizers library does without adding special tokens.
+
+    A text that spells out a special token is left to the library, which gives that token's id.
+    """
 
     def __init__(self, tokenizer_json: str):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 65536 else "<u4")
-        self.tokenize = tokenizer.model.tokenize
+        self.whole, self.tokenize = tokenizer, tokenizer.model.tokenize
+        self.markers = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
         self.parts = WordValues(lambda new: map(self._encode, new), limit=1_200_000)
         self.pieces: dict[str, list[int]] = {}
@@ -72,10 +76,13 @@ class TextEncoder:
         """The ids of each text, closed by the end id; a null text counts as empty."""
         if len(self.pieces) > self.parts.limit:
             self.pieces.clear()
-        cut = [parts(text) for text in texts]
+        marked = {i: self.whole.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)
+                  if text and any(map(text.__contains__, self.markers))}
+        cut = [parts(text) if i not in marked else [] for i, text in enumerate(texts)]
         self.parts.learn(cut)
         end = np.array([END_ID], self.dtype).tobytes()
-        return [np.frombuffer(b"".join(map(self.parts.known.__getitem__, c)) + end, self.dtype) for c in cut]
+        return [np.frombuffer(b"".join(map(self.parts.known.__getitem__, c)) + end, self.dtype) if i not in marked
+                else np.array([*marked[i], END_ID], self.dtype) for i, c in enumerate(cut)]
 
 
 def tokenizer_json(path: str | None = None) -> str:

@@ -3,7 +3,8 @@
 Running text repeats its words, and the work of tokenizing or scoring it splits
 exactly at the spaces between them. The tables here keep what was computed for a
 word in the Python worker, up to a bounded number of words, and start afresh
-beyond it. They change the cost of a text, never its result.
+beyond it. Only the table in use keeps its words: a worker that goes on to another job
+gives their memory back. The tables change the cost of a text, never its result.
 """
 
 from __future__ import annotations
@@ -19,11 +20,17 @@ class WordValues:
     Call :meth:`learn` with the words of a batch, then look them up in :attr:`known`.
     """
 
+    in_use: WordValues | None = None
+
     def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 400_000):
         self.known: dict = {}
         self.compute, self.limit = compute, limit
 
     def learn(self, texts: Iterable[list[str]]) -> None:
+        if WordValues.in_use is not self:
+            if WordValues.in_use is not None:
+                WordValues.in_use.known.clear()
+            WordValues.in_use = self
         if len(self.known) > self.limit:
             self.known.clear()
         new = list(set().union(*texts).difference(self.known))

@@ -41,7 +41,6 @@ def empty(spark):
 @pytest.fixture(scope="module")
 def expected_ids():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for t in ODD_TEXTS]
 
 
