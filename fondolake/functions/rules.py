@@ -66,20 +66,15 @@ MINIMUM_WORDS = ("monto mínimo", "inversión mínima", "aporte mínimo", "capit
 RETURNS_WINDOW_WORDS = ("rentabilidades anualizadas", "1 año")
 NET_ASSETS_WORDS = ("patrimonio serie", "patrimonio total")
 
-# Brochure composition layout 2: section opening and closing words.
-COMPOSITION_SECTION_WORDS = ("composición", "cartera", "inversiones", "activos")
-COMPOSITION_FUND_WORDS = ("portafolio", "serie", "fondo")
-COMPOSITION_END_WORDS = ("rentabilidad", "comisiones", "factores de riesgo")
-
-# Asset category of a brochure holding.
+# Asset category of a brochure holding; the more specific come first.
 ASSET_CATEGORY_RULES = (
-    ("Renta Fija Gobierno", ("tesorería", "gobierno", "bcp", "btu", "banco central")),
-    ("Renta Fija Corporativa", ("corporativo", "bonos", "pagarés", "depósitos")),
-    ("Acciones Locales", ("acciones", "equity", "chilenas")),
-    ("Acciones Internacionales", ("internacional", "extranjero", "eeuu", "usa")),
-    ("Fondos Mutuos", ("fondo mutuo", "mutual fund")),
-    ("Derivados", ("derivados", "forwards", "opciones")),
-    ("Efectivo", ("efectivo", "cash", "liquidez")),
+    ("Derivados", ("forward", "swap", "opcion", "opción", "futuro", "derivado")),
+    ("Fondos Mutuos", ("cuotas", "fondo", "etf")),
+    ("Renta Fija Gobierno", ("tesorería", "tesoreria", "banco central", "gobierno", "bcp", "bcu", "btp", "btu")),
+    ("Acciones Internacionales", ("extranjer", "internacional", " adr")),
+    ("Acciones Locales", ("accion", "acción")),
+    ("Renta Fija Corporativa", ("bono", "pagaré", "pagare", "depósito", "deposito", "letra", "efecto")),
+    ("Efectivo", ("caja", "efectivo", "moneda", "liquidez")),
 )
 ASSET_CATEGORY_DEFAULT = "Otros"
 
@@ -117,10 +112,10 @@ INVESTMENT_TYPE_RULES = (
     ("Fondo de Inversión", ("cuota", "fondo", "fund")),
 )
 
-# Asset mix of brochure holdings (accent-sensitive, as written).
+# Asset mix of brochure holdings.
 ASSET_MIX_RULES = (
-    ("renta_fija", ("bono", "depósito", "plazo", "treasury")),
-    ("renta_variable", ("accion", "equity", "stock")),
+    ("renta_fija", ("bono", "letra", "depósito", "deposito", "pagaré", "pagare", "efecto de comercio", "treasury")),
+    ("renta_variable", ("accion", "acción", "equity", "stock")),
 )
 ASSET_MIX_DEFAULT = "otros"
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from fondolake.functions import rules
 from fondolake.functions.columns import comma_decimal, contains_any, first_rule, parse_float
+from fondolake.operators.composition import composition
 
 # Share of the twelve scored fields needed for each confidence level.
 CONFIDENCE_FIELDS = 12
 HIGH_SHARE = 0.70
 MEDIUM_SHARE = 0.40
 RETURN_WINDOW = 10
-LAYOUT3_LINES = 30
 TOP_HOLDINGS = 15
 TOP_HOLDINGS_DETAIL = 20
 
@@ -30,48 +30,22 @@ def lines_of(text: Column) -> Column:
         i.alias("i"), l.alias("raw"), F.lower(l).alias("low")))
 
 
-def _opens_section(low: Column) -> Column:
-    return contains_any(low, rules.COMPOSITION_SECTION_WORDS) & contains_any(low, rules.COMPOSITION_FUND_WORDS)
-
-
 def with_lines(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``_lines``: every line as ``struct(i, raw, low, windows, in_section)``.
-
-    ``windows`` counts the return windows covering the line (a window opens at a
-    returns heading and spans it and the next nine lines). ``in_section`` is the
-    composition-section state before the line: a line with a composition word and
-    a fund word opens the section (and is skipped), and while it is open a line
-    with a closing word is parsed and then closes it. So a line is inside when the
-    last opening line before it comes after the last closing line before it (a
-    closing line that is also an opening line opens), and it is not an opening line
-    itself. Both states are document-level, so the positions of the opening and
-    closing lines are gathered once per document, in their own projection, and
-    every line then looks them up instead of re-reading the document.
+    """Adds ``_lines``: every line as ``struct(i, raw, low, windows)``.
+
+    ``windows`` counts the return windows covering the line: a window opens at a
+    returns heading and spans it and the next nine lines.
     """
-    base = docs.withColumn("_base", lines_of(F.col(text)))
     b = F.col("_base")
-    opens = F.filter(F.transform(b, lambda l: F.when(_opens_section(l["low"]), l["i"])), lambda v: v.isNotNull())
-    closes = F.filter(F.transform(b, lambda l: F.when(
-        ~_opens_section(l["low"]) & contains_any(l["low"], rules.COMPOSITION_END_WORDS), l["i"])),
-        lambda v: v.isNotNull())
-    staged = base.withColumn("_opens", opens).withColumn("_closes", closes)
-    o, c = F.col("_opens"), F.col("_closes")
 
     def windows(l):
         start = F.greatest(l["i"] - (RETURN_WINDOW - 1), F.lit(0))
         return F.size(F.filter(F.slice(b, start + 1, l["i"] - start + 1),
                                lambda x: contains_any(x["low"], rules.RETURNS_WINDOW_WORDS)))
 
-    def in_section(l):
-        last_open = F.array_max(F.filter(o, lambda v: v < l["i"]))
-        last_close = F.array_max(F.filter(c, lambda v: v < l["i"]))
-        is_open = F.array_contains(o, l["i"])
-        return (last_open.isNotNull() & (last_close.isNull() | (last_close < last_open)) & ~is_open)
-
     lines = F.transform(b, lambda l: F.struct(
-        l["i"].alias("i"), l["raw"].alias("raw"), l["low"].alias("low"),
-        windows(l).cast("int").alias("windows"), in_section(l).alias("in_section")))
-    return staged.withColumn("_lines", lines).drop("_base", "_opens", "_closes")
+        l["i"].alias("i"), l["raw"].alias("raw"), l["low"].alias("low"), windows(l).cast("int").alias("windows")))
+    return docs.withColumn("_base", lines_of(F.col(text))).withColumn("_lines", lines).drop("_base")
 
 
 def first_value(lines: Column, value) -> Column:
@@ -194,16 +168,19 @@ def duration(lines: Column) -> Column:
 
 
 NUMBER = r"(\d+(?:[.,]\d+)*)"
-# Ways to state an amount, in order of precedence: currency, pattern, marks that only group digits,
-# factor, and what the amount must exceed.
+# Ways to state an amount, the most specific first: currency, pattern and factor.
 MINIMUM_FORMS = (
-    ("UF", rf"uf[\s:.]*{NUMBER}", ".", 1, None),
-    ("CLP", rf"\$\s*{NUMBER}", ".,", 1, 1000),
-    ("CLP", rf"{NUMBER}\s*(?:peso|clp)", ".,", 1, 1000),
-    ("CLP", rf"{NUMBER}\s*mill[oó]n", "", 1_000_000, None),
-    ("CLP", rf"{NUMBER}\s*mil", "", 1_000, None),
-    ("USD", rf"us[d$]\s*{NUMBER}", ",", 1, None),
+    ("USD", rf"(?:us\$|usd|d[oó]lares)[\s:]*{NUMBER}", 1),
+    ("USD", rf"{NUMBER}\s*(?:us\$|usd|d[oó]lar)", 1),
+    ("UF", rf"\buf[\s:.]*{NUMBER}", 1),
+    ("UF", rf"{NUMBER}\s*uf\b", 1),
+    ("CLP", rf"{NUMBER}\s*mill[oó]n", 1_000_000),
+    ("CLP", rf"{NUMBER}\s*mil\b", 1_000),
+    ("CLP", rf"(?:\$|\bclp)\s*{NUMBER}", 1),
+    ("CLP", rf"{NUMBER}\s*(?:peso|clp)", 1),
 )
+# A mark before exactly three digits groups thousands; any other is the decimal mark.
+GROUPING = r"[.,](?=\d{3}(?!\d))"
 
 
 def _money(value: Column, currency: str) -> Column:
@@ -216,9 +193,9 @@ def _money(value: Column, currency: str) -> Column:
 
 def minimum_investment(lines: Column) -> Column:
     """struct(value, currency, display) from the first trigger line that, with the next three lines, states an amount."""
-    def amount(text, pattern, grouping, factor, above):
-        value = comma_decimal(F.translate(_rx(text, f"(?U){pattern}"), grouping, "")) * factor
-        return value if above is None else F.when(value > above, value)
+    def amount(text, pattern, factor):
+        value = comma_decimal(F.regexp_replace(_rx(text, f"(?U){pattern}"), GROUPING, "")) * factor
+        return F.when(value > 0, value)
 
     def stated(l):
         text = F.lower(F.array_join(F.transform(F.slice(lines, l["i"] + 1, F.lit(4)), lambda x: x["raw"]), " "))
@@ -281,61 +258,7 @@ def net_assets(lines: Column) -> Column:
     return first_value(lines, value)
 
 
-# ------------------------------------------------------------------ composition
-
-# A name of letters and a share; the same with an amount between them; and any digit-free name with a decimal.
-LAYOUT1 = r"(?U)([\p{L}\s.]+)\s(\d+(?:[.,]\d+)?)\s*%"
-LAYOUT2 = r"(?U)([\p{L}\s]+)\s[\d.,]+\s+(\d+[.,]\d+)\s*%"
-LAYOUT3 = r"(?U)^(\D+)\s(\d+[.,]\d+)"
-
-
-def _holding(raw: Column, pattern: str, max_weight=None, needs_percent: bool = True) -> Column:
-    """struct(name, weight) from one match of ``pattern``, or null.
-
-    Each capture group is one regex pass; a line without ``%`` is skipped without
-    any regex when the layout requires the sign.
-    """
-    name_text = F.regexp_extract(raw, pattern, 1)
-    name = F.regexp_replace(name_text, r"(?U)^\s+|\s+$", "")
-    weight = comma_decimal(F.regexp_extract(raw, pattern, 2)) / 100
-    ok = (name_text != "") & (F.length(name) > 3) & (weight > 0)
-    if max_weight is not None:
-        ok = ok & (weight <= max_weight)
-    if needs_percent:
-        ok = raw.contains("%") & ok
-    return F.when(ok, F.struct(name.alias("name"), weight.alias("weight")))
-
-
-def _matched(lines: Column, holding, keep=None) -> Column:
-    """Lines whose ``holding(line)`` is found, as ``struct(line_no, h)``; each line is read once."""
-    rows = F.transform(lines, lambda l: F.struct(
-        l["i"].alias("line_no"), (holding(l) if keep is None else F.when(keep(l), holding(l))).alias("h")))
-    return F.filter(rows, lambda x: x["h"].isNotNull())
-
-
-def _layout1(lines: Column) -> Column:
-    return _matched(lines, lambda l: _holding(l["raw"], LAYOUT1))
-
-
-def _layout2(lines: Column) -> Column:
-    """Rows inside a composition section (the ``in_section`` state of ``with_lines``)."""
-    return _matched(lines, lambda l: _holding(l["raw"], LAYOUT2), keep=lambda l: l["in_section"])
-
-
-def _layout3(lines: Column) -> Column:
-    header = F.get(F.filter(lines, lambda l: l["low"].contains("instrumento") & l["low"].contains("%")), 0)["i"]
-    body = F.slice(lines, header + 2, LAYOUT3_LINES)
-    return F.when(header.isNull(), F.array()).otherwise(
-        _matched(body, lambda l: _holding(l["raw"], LAYOUT3, 1.0, needs_percent=False)))
-
-
-def composition(lines: Column) -> Column:
-    """Holdings ``array<struct<line_no, name, weight>>`` from the first layout with rows."""
-    l1, l2, l3 = _layout1(lines), _layout2(lines), _layout3(lines)
-    picked = F.when(F.size(l1) > 0, l1).when(F.size(l2) > 0, l2).otherwise(l3)
-    return F.transform(picked, lambda x: F.struct(
-        x["line_no"].alias("line_no"), x["h"]["name"].alias("name"), x["h"]["weight"].alias("weight")))
-
+# ------------------------------------------------------------------ holdings
 
 def asset_category(name: Column) -> Column:
     return first_rule(F.lower(name), rules.ASSET_CATEGORY_RULES, rules.ASSET_CATEGORY_DEFAULT)

@@ -139,12 +139,14 @@ def feed_filter(files: DataFrame) -> DataFrame:
 def output_inventory(listing: DataFrame) -> DataFrame:
     """JSON and workbook outputs with size in KiB, their record kind and how many files have the same kind.
 
-    ``listing`` has ``path`` and ``length``; the record kind is that of a ``kind=`` folder, if any.
+    ``listing`` has ``path`` and ``length``. The record kind is the first word of a name like
+    ``fondo_123.json``; files in a ``kind=`` folder have that kind.
     """
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     kind = F.when(name.endswith(".json"), "json").when(name.endswith(".xlsx"), "workbook")
     files = listing.select(
         "path", name.alias("name"), kind.alias("kind"), F.round(F.col("length") / 1024, 2).alias("size_kib"),
-        F.regexp_extract("path", r"/kind=([^/]+)/", 1).alias("record_kind")).filter(F.col("kind").isNotNull())
+        F.coalesce(F.nullif(F.regexp_extract("path", r"/kind=([^/]+)/", 1), F.lit("")),
+                   F.regexp_extract(name, r"^(\p{L}+)[_-]", 1)).alias("record_kind")).filter(F.col("kind").isNotNull())
     counts = files.groupBy("kind", "record_kind").agg(F.count("*").alias("files_of_kind"))
     return files.join(counts, ["kind", "record_kind"])

@@ -111,7 +111,7 @@ def top_holdings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def asset_mix(spark: SparkSession, base: str) -> DataFrame:
-    return b.asset_mix(_facts(spark, base))
+    return b.asset_mix(materialize(_facts(spark, base).select("doc_id", "rut", "series", "holdings", "hits")))
 
 
 def field_coverage(spark: SparkSession, base: str) -> DataFrame:

@@ -105,10 +105,9 @@ def description_prompts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _described(merged: DataFrame, generator) -> DataFrame:
-    """Descriptions by ``generator``, stored so that each prompt is sent once; without one, the record's own facts."""
-    if generator is None:
-        return fd.stated_facts(merged)
-    return materialize(fd.describe_funds(fd.description_prompts(merged), generator))
+    """Descriptions by ``generator``, stored so that each prompt is sent once; without one, a message."""
+    described = fd.describe_funds(fd.description_prompts(merged), generator)
+    return described if generator is None else materialize(described)
 
 
 def describe_funds(spark: SparkSession, base: str, generator=None) -> DataFrame:

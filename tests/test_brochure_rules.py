@@ -52,12 +52,30 @@ def test_fees(facts):
     assert f.redemption_fee == pytest.approx(0.02)
 
 
-def test_composition_section_layout(facts):
-    # No line has a name directly before its percentage, so layout 1 is empty and the
-    # section layout reads the lines after the opening line; the closing line is
-    # parsed before it closes the section, and the line after it is outside.
+def test_returns_are_no_holdings(facts):
     got = [(h.line_no, h.name, round(h.weight, 6)) for h in facts[6].holdings]
-    assert got == [(1, "Bonos Banco Central", 0.455), (2, "Depósitos", 0.2), (3, "Rentabilidad", 0.04)]
+    assert got == [(1, "Bonos Banco Central", 0.455), (2, "Depósitos", 0.2), (4, "Otros", 0.01)]
+
+
+AROUND = "TAC Serie A 4,5%\nComisión máxima de rescate 2%\n1 año 14,7%\n2 años -3,0%\n"
+NOTICE = "Página 1 de 3\nLa rentabilidad pasada no garantiza rentabilidades futuras.\n"
+
+
+@pytest.mark.parametrize("text, holdings", [
+    (AROUND + "Composición de la cartera\nCAJA 4,6%\n" + NOTICE + "BONO TESORERÍA BTP 2034 7%\nTotal cartera 100,0%\nIVA 19%",
+     [("CAJA", 0.046), ("BONO TESORERÍA BTP 2034", 0.07)]),
+    (AROUND + "Composición de la cartera del fondo\nBONO BCU 2043 682.511.428 3,5%\nETF S&P 500 12 20,5%\nTotal 100%",
+     [("BONO BCU 2043", 0.035), ("ETF S&P 500", 0.205)]),
+    (AROUND + "Instrumento %\nORO FÍSICO 1,72\n" + NOTICE + "ACCIONES SUR\u00a0S.A. 20,90%\nSerie 2024",
+     [("ORO FÍSICO", 0.0172), ("ACCIONES SUR S.A.", 0.209)]),
+    (AROUND + "ACCIONES NORTE 12,5%\nTotal activos 100%", [("ACCIONES NORTE", 0.125)]),
+    (AROUND + "Composición de la cartera\n" + "".join(f"BONO {i + 2000} 2,5%\n" for i in range(40)),
+     [(f"BONO {i + 2000}", 0.025) for i in range(40)]),
+    (AROUND, []),
+])
+def test_only_holdings_count_as_holdings(spark, text, holdings):
+    found = b.brochure_facts(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().holdings
+    assert [(h.name, round(h.weight, 6)) for h in found] == holdings
 
 
 def test_empty_document_gives_no_facts(facts):
@@ -73,35 +91,3 @@ def test_text_assembly_falls_back_to_ocr(spark):
     got = {r.doc_id: r for r in document_text_scan(pages).collect()}
     assert got[1].method == "ocr" and got[1].text.startswith("pagina uno")
     assert got[2].method == "text"
-
-
-def _fold_sections(lines):
-    """The section rule as a plain loop: the state before each line, skipping openers."""
-    opener = [("composición" in x or "cartera" in x or "inversiones" in x or "activos" in x)
-              and ("portafolio" in x or "serie" in x or "fondo" in x) for x in lines]
-    closer = ["rentabilidad" in x or "comisiones" in x or "factores de riesgo" in x for x in lines]
-    on, flags = False, []
-    for is_open, is_close in zip(opener, closer):
-        active = on and not is_open
-        flags.append(active)
-        if is_open:
-            on = True
-        elif active and is_close:
-            on = False
-    return flags
-
-
-def test_section_state_equals_a_plain_fold(spark):
-    import random
-
-    from pyspark.sql import functions as F
-
-    rnd = random.Random(11)
-    kinds = ["cartera del fondo", "rentabilidad anual", "cartera y rentabilidad del fondo", "bono 12,5%",
-             "texto", "comisiones", "activos de la serie"]
-    docs = [(d, "\n".join(rnd.choice(kinds) for _ in range(rnd.randint(0, 25)))) for d in range(80)]
-    df = spark.createDataFrame(docs, "doc_id bigint, text string")
-    got = {r.doc_id: [x.in_section for x in r.l]
-           for r in b.with_lines(df).select("doc_id", F.col("_lines").alias("l")).collect()}
-    for doc_id, text in docs:
-        assert got[doc_id] == _fold_sections(text.lower().split("\n"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -12,7 +13,8 @@ from fondolake.operators import funds as fd
 from fondolake.operators import holdings as h
 from fondolake.operators import matching as mt
 from fondolake.operators import reports as rp
-from fondolake.plans import documents, holdings, markets
+from fondolake.plans import documents, holdings, markets, reports
+from fondolake.sources import regulator as rg
 from fondolake.sources import responses as r
 
 
@@ -98,7 +100,8 @@ def test_one_failing_prompt_leaves_the_others_described(spark):
 @pytest.mark.parametrize("text, minimum", [
     ("Inversión mínima: UF 1.000,5", (1000.5, "UF", "1000.50 UF")), ("Inversión mínima $ 5.000", (5000.0, "CLP", "$5,000 CLP")),
     ("Inversión mínima 2 millones", (2e6, "CLP", "$2,000,000 CLP")), ("Inversión mínima 50 mil pesos", (5e4, "CLP", "$50,000 CLP")),
-    ("Inversión mínima USD 500", (500.0, "USD", "$500.00 USD")), ("Inversión mínima $ 900", None)])
+    ("Inversión mínima USD 500", (500.0, "USD", "$500.00 USD")), ("Inversión mínima $ 900", (900.0, "CLP", "$900 CLP")),
+    ("Inversión mínima\nUS$ 5.000", (5000.0, "USD", "$5,000.00 USD")), ("Inversión mínima: sin monto", None)])
 def test_minimum_investment_forms(spark, text, minimum):
     docs = b.with_lines(spark.createDataFrame([(1, text)], "doc_id long, text string"))
     got = docs.select(b.minimum_investment(F.col("_lines")).alias("m")).first()["m"]
@@ -109,3 +112,41 @@ def test_alerts_of_two_runs_stand_in_one_table(spark, odd_dir, tmp_path):
     table = str(tmp_path / "alerts")
     first = documents.alert_log(spark, odd_dir, table).count()
     assert first > 0 and documents.alert_log(spark, odd_dir, table).count() == 2 * first
+
+
+def _page(rows: str, tab: int, day: int = 1) -> tuple:
+    return (day, " 77 ", tab, "u", f"<html><body>{rows}</body></html>", dt.datetime(2024, 1, day))
+
+
+PAGE = "page_id long, rut string, tab int, url string, html string, fetched_at timestamp_ntz"
+
+
+def test_extras_repeat_no_stored_value(spark):
+    rows = ("<tr><td>Patrimonio neto</td><td>$ 1.500</td></tr><tr><td>Otro dato suelto</td><td>1.500</td></tr>"
+            "<tr><td>Saldo de caja</td><td>30</td></tr><tr><td>Saldo en banco</td><td>30</td></tr>"
+            "<tr><td>Rentabilidad anual</td><td>-2,5 %</td></tr><tr><td>Comisión de colocación</td><td>0</td></tr>"
+            "<tr><td>Patrimonio neto</td><td>$ 1.700</td></tr>")
+    got = {r.metric: r.value for r in rg.financial_table_scan(spark.createDataFrame([_page(rows, 7)], PAGE)).collect()}
+    assert got == {"patrimonio": 1700.0, "data_saldo_de_caja": 30.0, "rentabilidad_anual": -0.025}
+
+
+@pytest.mark.parametrize("cell", ["05-03-2024", "05/03/2024", "5-3-24"])
+def test_brochure_dates_in_every_day_first_form(spark, cell):
+    icon = "<td><img src='doc.gif'></td>"
+    html = f"<h3>Folletos informativos vigentes</h3><table><tr><td>x</td><td>{cell}</td><td>SERIE A</td>{icon}</tr></table>"
+    row = rg.brochure_index_scan(spark.createDataFrame([_page(html, 68)], PAGE)).first()
+    assert (row.series, row.doc_date, row.source) == ("SERIE A", dt.date(2024, 3, 5), "table")
+
+
+def test_no_generator_gives_a_message(spark):
+    prompts = spark.createDataFrame([(1, "r", "n", "p")], "request_id int, run string, name string, prompt string")
+    assert fd.describe_funds(prompts).first().description == fd.NO_GENERATOR_MESSAGE
+
+
+def test_inventory_of_a_named_folder(spark, odd_dir, tmp_path):
+    for name in ("fondo_1.json", "fondo_2.json", "accion_ABC.json", "fondo_1.xlsx", "notes.txt"):
+        (tmp_path / name).write_text("{}" * 512)
+    rows = {r["name"]: r for r in reports.output_inventory(spark, odd_dir, str(tmp_path)).collect()}
+    assert {n: (r.kind, r.record_kind, r.files_of_kind, r.size_kib) for n, r in rows.items()} == {
+        "fondo_1.json": ("json", "fondo", 2, 1.0), "fondo_2.json": ("json", "fondo", 2, 1.0),
+        "accion_ABC.json": ("json", "accion", 1, 1.0), "fondo_1.xlsx": ("workbook", "fondo", 1, 1.0)}
