@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fondolake.functions.columns import latest_by
+from fondolake.session import materialize
 
 DEFAULT_EXPIRY_DAYS = 30
 DEFAULT_AS_OF = _dt.datetime(2024, 12, 31, 0, 0, 0)
@@ -111,10 +112,10 @@ def document_reuse_stats(freshness: DataFrame, snapshot: DataFrame) -> DataFrame
 def duplicate_documents(files: DataFrame) -> DataFrame:
     """Groups of stored files with identical content (MD5), two or more paths each.
 
-    Digests are counted with a partial aggregate first, so only shared digests
-    carry their paths into the final grouping.
+    Every file's content is read once, for its digest. Digests are counted with a partial
+    aggregate first, so only shared digests carry their paths into the final grouping.
     """
-    digests = files.select("path", "length", F.md5("content").alias("md5"))
+    digests = materialize(files.select("path", "length", F.md5("content").alias("md5")))
     shared = digests.groupBy("md5").agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)
     return (digests.join(shared, "md5", "left_semi")
             .groupBy("md5").agg(F.count("*").alias("copies"), F.max("length").alias("length"),

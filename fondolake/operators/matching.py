@@ -11,7 +11,7 @@ same as a rare one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAM = 3
@@ -57,7 +57,11 @@ def containment_pairs(needles: DataFrame, texts: DataFrame) -> DataFrame:
 
 def provider_match(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """First catalog fund, in catalog order, whose name or symbol holds the query or
-    whose name the query holds (all lower-cased, no trimming)."""
+    whose name the query holds (all lower-cased, no trimming).
+
+    A query of up to three characters would list much of the catalog, so it is looked up
+    in a table that has the first fund for each string of that length.
+    """
     q = F.lower(F.col("query"))
     reqs = requests.select("request_id", "query", q.alias("q"))
     valid_q = reqs.filter(F.col("q").isNotNull() & (F.trim(F.col("q")) != "") &
@@ -70,13 +74,21 @@ def provider_match(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     names = cat.select(F.col("n").alias("text"))
     symbols = cat.select(F.col("s").alias("text"))
 
-    q_in_name = containment_pairs(qs, names).select(F.col("needle").alias("q"), F.col("text").alias("n"))
-    q_in_symbol = containment_pairs(qs, symbols).select(F.col("needle").alias("q"), F.col("text").alias("s"))
+    long_qs = qs.filter(F.length("needle") > GRAM)
+    short = (cat.select(F.explode(F.array_distinct(F.concat(
+                 *[F.coalesce(_all_short_grams(F.col(c)), F.array().cast("array<string>")) for c in ("n", "s")]))).alias("q"),
+                 "provider_id", "response_id", "pos")
+             .groupBy("q").agg(F.min(F.struct("response_id", "pos", "provider_id")).alias("f"))
+             .join(qs.filter(F.length("needle") <= GRAM).withColumnRenamed("needle", "q"), "q", "left_semi")
+             .select("q", "f.provider_id", "f.response_id", "f.pos"))
+
+    q_in_name = containment_pairs(long_qs, names).select(F.col("needle").alias("q"), F.col("text").alias("n"))
+    q_in_symbol = containment_pairs(long_qs, symbols).select(F.col("needle").alias("q"), F.col("text").alias("s"))
     name_in_q = containment_pairs(names.select(F.col("text").alias("needle")),
                                   qs.select(F.col("needle").alias("text"))) \
         .select(F.col("text").alias("q"), F.col("needle").alias("n"))
 
-    hits = (q_in_name.join(cat, "n").select("q", "provider_id", "response_id", "pos")
+    hits = (q_in_name.join(cat, "n").select("q", "provider_id", "response_id", "pos").unionByName(short)
             .unionByName(q_in_symbol.join(cat, "s").select("q", "provider_id", "response_id", "pos"))
             .unionByName(name_in_q.join(cat, "n").select("q", "provider_id", "response_id", "pos")))
     first = hits.groupBy("q").agg(
@@ -103,7 +115,8 @@ def fund_name_match(requests: DataFrame, registry: DataFrame, min_score: float =
 
     A score over 30 needs more than half of the query's words. So every fund that
     can qualify contains at least one of the query's ``ceil(w/2)`` rarest words,
-    and only those words are probed; candidates are then scored on all words.
+    and only for those words are names listed. How rare a word is comes from an index that
+    counts the names of each registry word. Candidates are then scored on all words.
     """
     q = F.regexp_replace(F.lower(F.col("query")), "_", " ")
     reqs = requests.select("request_id", q.alias("q"))
@@ -115,17 +128,15 @@ def fund_name_match(requests: DataFrame, registry: DataFrame, min_score: float =
     vocab = containment_pairs(q_words.select(F.col("qword").alias("needle")),
                               n_words.select(F.col("nword").alias("text"))) \
         .select(F.col("needle").alias("qword"), F.col("text").alias("nword"))
-    # Posting size of each query word: the number of distinct names it can hit.
-    postings = vocab.join(n_words, "nword").select("qword", "n").distinct()
-    rarity = postings.groupBy("qword").agg(F.count("*").alias("hits"))
+    word_names = n_words.groupBy("nword").agg(F.count("*").alias("names"))
+    rarity = vocab.join(word_names, "nword").groupBy("qword").agg(F.sum("names").alias("hits"))
     ranked = (q_words.join(rarity, "qword")
               .withColumn("nw", F.size(_words(F.col("q")))))
     # Keep each query's ceil(w/2) rarest word positions as probes.
-    from pyspark.sql import Window
     w = Window.partitionBy("q").orderBy("hits", "wpos")
     probes = (ranked.withColumn("rk", F.row_number().over(w))
               .filter(F.col("rk") <= F.ceil(F.col("nw") / 2)).select("q", "qword").distinct())
-    cand_names = probes.join(postings, "qword").select("q", "n").distinct()
+    cand_names = probes.join(vocab, "qword").join(n_words, "nword").select("q", "n").distinct()
     scored = (cand_names.join(reg, "n")
               .withColumn("score", name_score(F.col("q"), F.col("n")))
               .filter(F.col("score") > min_score))

@@ -9,14 +9,25 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fondolake.operators.documents import feed_filter
+from fondolake.plans.funds import FundSources, fund_profile, fund_sources
 from fondolake.session import checkpoint_root
 from fondolake.sources.tables import read_table
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -44,15 +55,24 @@ def run_document_feed(spark: SparkSession, base: str, state_dir: str) -> str:
     """Emit each new qualifying PDF once into ``state_dir/out``; returns that folder.
 
     Paths are de-duplicated in the stream's state, so a restart with the same
-    ``state_dir`` emits no path twice.
+    ``state_dir`` emits no path twice. The state lies on disk (RocksDB), since it grows with
+    every path ever seen.
     """
     files = _table_stream(spark, base, "doc_files")
     feed = feed_filter(files).dropDuplicates(["path"])
     out = os.path.join(state_dir, "out")
-    q = (feed.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = (feed.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+             .outputMode("append").trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
     return out
 
 
@@ -88,16 +108,30 @@ def run_fund_requests(spark: SparkSession, base: str, state_dir: str, process,
     return out
 
 
+def stored_sources(spark: SparkSession, base: str, state_dir: str) -> FundSources:
+    """The funds' sources as they were when the run that keeps its state in ``state_dir`` began.
+
+    They are written to a folder of their own, which counts once ``sources-version`` names it,
+    so a run that stops while writing starts them anew.
+    """
+    version = os.path.join(state_dir, "sources-version")
+    if not _exists(spark, os.path.join(version, "_SUCCESS")):
+        folder = f"sources-{uuid.uuid4().hex}"
+        sources = fund_sources(spark, base, store=False)
+        for field in fields(FundSources):
+            getattr(sources, field.name).write.parquet(os.path.join(state_dir, folder, field.name))
+        spark.createDataFrame([(folder,)], "folder string").write.mode("append").parquet(version)
+    folder = os.path.join(state_dir, spark.read.parquet(version).first()["folder"])
+    return FundSources(**{f.name: spark.read.parquet(os.path.join(folder, f.name)) for f in fields(FundSources)})
+
+
 def incremental_fund_run(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Fund profiles built slice by slice from the request stream, read back.
 
-    A later call with the same ``state_dir`` resumes after the last finished slice.
+    A later call with the same ``state_dir`` resumes after the last finished slice, against the
+    same version of the sources, so that all slices together equal one batch.
     """
-    from fondolake.plans.funds import fund_profile, fund_sources
-
     state = state_dir or os.path.join(checkpoint_root(spark), f"fund-run-{uuid.uuid4().hex}")
-    # The request-independent sources are derived once for the whole run; each
-    # slice only matches and merges its own requests against them.
-    sources = fund_sources(spark, base)
+    sources = stored_sources(spark, base, state)
     out = run_fund_requests(spark, base, state, lambda s, b, reqs: fund_profile(s, b, reqs, sources))
     return spark.read.parquet(out).drop("slice")

@@ -33,6 +33,12 @@ def test_document_feed_emits_each_path_once_across_restarts(spark, tmp_path):
     run_document_feed(spark, base, state)
     again = [r.path for r in spark.read.parquet(out).collect()]
     assert sorted(again) == first
+    # Of files that land later, only those not seen before.
+    more = spark.createDataFrame([("/d/a.pdf", T0, 20000, b"%PDF-1"), ("/d/g.pdf", T0, 20000, b"%PDF-1")],
+                                 "path string, modification_time timestamp_ntz, length bigint, content binary")
+    more.coalesce(1).write.mode("append").parquet(os.path.join(base, "doc_files.parquet"))
+    run_document_feed(spark, base, state)
+    assert sorted(r.path for r in spark.read.parquet(out).collect()) == [*first, "/d/g.pdf"]
 
 
 def test_manifest_upsert_is_idempotent(spark):
@@ -52,12 +58,27 @@ def test_manifest_upsert_is_idempotent(spark):
     assert sorted(again.collect()) == sorted(snap.collect())
 
 
-def test_incremental_fund_run_equals_batch(spark, data_dir):
+def test_resumed_fund_run_equals_the_first_batch(spark, data_dir, tmp_path):
     from fondolake.plans.funds import fund_profile
     from fondolake.streaming.feeds import incremental_fund_run
 
-    base = os.path.join(data_dir, "sf0.001")
-    cols = ["request_id", "run", "method", "name", "quality_score", "description"]
-    batch = sorted(tuple(r) for r in fund_profile(spark, base).select(*cols).collect())
-    streamed = sorted(tuple(r) for r in incremental_fund_run(spark, base).select(*cols).collect())
-    assert streamed == batch
+    source = os.path.join(data_dir, "sf0.001")
+    base, state = tmp_path / "landing", str(tmp_path / "state")
+    base.mkdir()
+    for name in os.listdir(source):
+        if name.endswith(".parquet") and name != "fund_requests.parquet":
+            (base / name).symlink_to(os.path.join(source, name))
+    requests = spark.read.parquet(os.path.join(source, "fund_requests.parquet"))
+    slices = [requests.filter(f"request_id % 2 = {i}").coalesce(1) for i in (0, 1)]
+    columns = ["request_id", "run", "method", "name", "quality_score", "description"]
+    batch = sorted(tuple(r) for r in fund_profile(spark, source).select(*columns).collect())
+
+    slices[0].write.parquet(str(base / "fund_requests.parquet"))
+    first = incremental_fund_run(spark, str(base), state).count()
+    assert first == slices[0].count()
+    # While the run is stopped, the registry loses all its pages and more requests land.
+    (base / "registry_pages.parquet").unlink()
+    spark.read.parquet(os.path.join(source, "registry_pages.parquet")).limit(0).write.parquet(str(base / "registry_pages.parquet"))
+    slices[1].write.mode("append").parquet(str(base / "fund_requests.parquet"))
+    resumed = incremental_fund_run(spark, str(base), state).select(*columns)
+    assert sorted(tuple(r) for r in resumed.collect()) == batch

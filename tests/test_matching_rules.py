@@ -44,3 +44,12 @@ def test_containment_pairs_equal_brute_force(spark):
     got = {(r.needle, r.text) for r in mt.containment_pairs(nd, tx).collect()}
     want = {(n, t) for n in set(needles) for t in set(texts) if n and t and n in t}
     assert got == want
+
+
+def test_common_words_list_no_names(spark):
+    """Every name holds the word ``fondo``; a query lists only the names of its rarer words."""
+    names = [(f"{i}-1", 1, i, f"fondo alfa{i} renta{i % 7}") for i in range(60)]
+    registry = spark.createDataFrame(names, "run string, page_id bigint, item_no int, name string")
+    requests = spark.createDataFrame([(1, "fondo alfa33 renta5"), (2, "renta3 fondo")], "request_id bigint, query string")
+    got = {r.request_id: (r.run, r.score) for r in mt.fund_name_match(requests, registry).collect()}
+    assert got == {1: ("33-1", 100.0), 2: ("3-1", 60.0)}
