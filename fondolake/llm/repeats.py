@@ -196,18 +196,21 @@ def _cut(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
         known = np.empty(len(order), bool)
         known[order] = of[order] > first
         to = np.where(known, of % buckets, code >> 32)
-        order = np.lexsort((to, known))
+        order = np.lexsort((code, to, known))  # equal codes side by side, which packs well
         rows = _runs(to[order], known[order])
         for row in np.split(order, rows[1:]) if len(order) else []:
             yield pa.record_batch([[int(to[row[0]])], [bool(known[row[0]])], [of[row]], [at[row]], [mask[row]],
-                                   [b"" if known[row[0]] else around[row].tobytes()]], schema=AROUND_SCHEMA)
+                                   [b"" if known[row[0]] else pa.compress(around[row].tobytes(), "zstd", asbytes=True)]],
+                                  schema=AROUND_SCHEMA)
 
 
 def _earlier(table: pa.Table) -> pa.Table:
     """For each position of one bucket, which of the strings around it an earlier document holds."""
     known = np.repeat(table["known"].to_numpy(), [len(ids) for ids in table["ids"]])
     doc, place, mask = _flat(table, "ids"), _flat(table, "places"), _flat(table, "masks").astype(np.int64)
-    around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, AROUND)
+    packed = [(text, AROUND * len(ids)) for text, ids in zip(table["around"].to_pylist(), table["ids"]) if text]
+    around = np.frombuffer(b"".join(pa.decompress(text, size, "zstd", asbytes=True) for text, size in packed),
+                           np.uint8).reshape(-1, AROUND)
     here = np.flatnonzero(~known)
     of, valid, held = doc[here], mask[here], np.zeros(len(here), np.int64)
     mark = np.zeros(len(here), np.uint64)
