@@ -57,7 +57,7 @@ class TextEncoder:
         self.whole, self.tokenize = tokenizer, tokenizer.model.tokenize
         self.markers = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
-        self.parts = WordValues(lambda new: map(self._encode, new), limit=1_200_000)
+        self.parts = WordValues(lambda new: map(self._encode, new), limit=700_000)
         self.pieces: dict[str, list[int]] = {}
 
     def _encode(self, part: str) -> bytes:
