@@ -12,7 +12,7 @@ from fondolake.operators import funds as fd
 from fondolake.operators import holdings as h
 from fondolake.operators import matching as mt
 from fondolake.plans.holdings import holding_files
-from fondolake.session import materialize
+from fondolake.session import materialize, scratch_dir
 from fondolake.sources import regulator as rg
 from fondolake.sources import responses as r
 from fondolake.sources.brochures import document_text_scan
@@ -146,3 +146,48 @@ def fund_profile(spark: SparkSession, base: str, requests: DataFrame | None = No
 
 def financial_table_scan(spark: SparkSession, base: str) -> DataFrame:
     return rg.financial_table_scan(read_table(spark, base, "fund_pages"))
+
+
+def fund_short_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Name, type, risk and annual return of every requested fund, written to ``out`` and read back.
+
+    Closed funds have no type or risk. Without ``out``, a new folder under the checkpoint folder is used.
+    """
+    m = merge_sources(spark, base)
+    is_open = ~F.coalesce(F.col("status").isin("Liquidado", "Fusionado"), F.lit(False))
+    asked = fd.title_case(F.replace("query", F.lit("_"), F.lit(" ")))
+    report = m.select(
+        "request_id", F.when(F.col("provider_id").isNotNull(), F.col("name")).otherwise(asked).alias("name"),
+        *(F.when(is_open, F.col(c)).alias(c) for c in ("fund_type", "risk_level")),
+        F.coalesce(F.col("annual_return").cast("string"), F.lit("N/A")).alias("annual_return"))
+    folder = out or scratch_dir(spark, "fund-short-report")
+    report.write.parquet(folder)
+    return spark.read.schema(report.schema).parquet(folder)
+
+
+PROFILE_FLAGS = ("found", "has_price_date", "has_return", "has_holdings")
+
+
+def coverage_rates(coverage: DataFrame) -> DataFrame:
+    """For each flag of :func:`fund_profile_coverage`, how many requests have it and their share."""
+    counts = coverage.agg(F.count("*").alias("requests"), *(F.count_if(c).alias(c) for c in PROFILE_FLAGS))
+    return counts.unpivot("requests", list(PROFILE_FLAGS), "flag", "with_flag").select(
+        "flag", "with_flag", F.try_divide("with_flag", "requests").alias("share"))
+
+
+def fund_profile_coverage(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Which requests find a fund, a price date, an annual return and holdings.
+
+    The rows go to ``requests`` and the rates of :func:`coverage_rates` to ``rates`` in the folder
+    ``out``, by default a new one under the checkpoint folder.
+    """
+    found = F.col("run").isNotNull()
+    coverage = merge_sources(spark, base).select(
+        "request_id", found.alias("found"), F.col("price_date").isNotNull().alias("has_price_date"),
+        F.col("annual_return").isNotNull().alias("has_return"),
+        (found & (F.size(F.coalesce("composition", F.array())) > 0)).alias("has_holdings"))
+    folder = out or scratch_dir(spark, "fund-profile-coverage")
+    coverage.write.parquet(f"{folder}/requests")
+    stored = spark.read.schema(coverage.schema).parquet(f"{folder}/requests")
+    coverage_rates(stored).write.parquet(f"{folder}/rates")
+    return stored
