@@ -23,11 +23,15 @@ from pyspark.sql import functions as F
 
 from fondolake.llm.batches import extended, slices
 
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+# Elements that stand within a line: formatting, images and formulas.
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em embed font i img input ins kbd label map mark "
+                   "math mfrac mi mn mo mover mrow mspace msqrt mstyle msub msubsup msup mtext munder nobr output "
+                   "picture q rp rt ruby s samp small source span strike strong sub sup time track tt u var wbr".split())
+# These stand within a line too, and nothing inside them is text of the page.
+EMBEDDED = frozenset("script style noscript template svg iframe object select textarea button".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown, or never part of an article.
-SILENT = frozenset("head script style noscript template svg iframe object select option textarea button title".split())
+SILENT = EMBEDDED | {"head", "title", "option"}
 ASIDE = frozenset("nav footer aside menu dialog".split())
 ASIDE_WORDS = re.compile(
     r"(?:^|[\W_])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|nav\w*|menu\w*|sidebar\w*|side|foot\w*|masthead|"
@@ -111,11 +115,16 @@ class _Blocks(HTMLParser):
                 self.unlinked[marks] += len(text)
         self.text, self.linked = [], 0
 
+    def _within_line(self, tag: str) -> bool:
+        """Whether the text before and after this tag is one block."""
+        return tag in INLINE or tag in EMBEDDED or bool(
+            self.open and self.open[-1][1] == 2 and any(outer in EMBEDDED for outer, *_ in self.open))
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.text.append(" ")
             return
-        if tag not in INLINE:
+        if not self._within_line(tag):
             self.end_block()
             while self.open and (self.open[-1][0] in INLINE or self.open[-1][0] == "p"
                                  or tag == "li" == self.open[-1][0] or tag == "body" and self.open[-1][0] == "head"):
@@ -125,7 +134,7 @@ class _Blocks(HTMLParser):
             self.open.append((tag, *self._role(tag, dict(attrs)), self.elements))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE and tag != "br":
+        if tag != "br" and not self._within_line(tag):
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
@@ -148,36 +157,47 @@ def minimum_cut(costs: list[int], edges: list[tuple[int, int, int]]) -> list[boo
     ``costs`` holds each node's capacity from the source, or to the sink if negative;
     ``edges`` joins two nodes in both directions with a capacity.
     """
-    if min(costs, default=0) >= 0 or max(costs) <= 0:
-        return [cost > 0 for cost in costs]
     left: list[dict[int, int]] = [{} for _ in costs]
     for a, b, capacity in edges:
         left[a][b] = left[a].get(b, 0) + capacity
         left[b][a] = left[b].get(a, 0) + capacity
-    costs = list(costs)
+    costs, ways = list(costs), [list(out) for out in left]
     while True:
-        came = {i: i for i, cost in enumerate(costs) if cost > 0}
-        queue, end = deque(came), None
-        while queue and end is None:
+        # Steps from the nearest source; flow then only follows ways that lead one step on.
+        steps = {i: 0 for i, cost in enumerate(costs) if cost > 0}
+        sources, queue, reached = list(steps), deque(steps), False
+        while queue:
             at = queue.popleft()
-            for to, capacity in left[at].items():
-                if capacity > 0 and to not in came:
-                    came[to] = at
-                    if costs[to] < 0:
-                        end = to
-                        break
+            reached = reached or costs[at] < 0
+            for to in ways[at]:
+                if to not in steps and left[at][to] > 0:
+                    steps[to] = steps[at] + 1
                     queue.append(to)
-        if end is None:
-            return [i in came for i in range(len(costs))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(costs[path[-1]], -costs[end], *(left[a][b] for b, a in zip(path, path[1:])))
-        costs[path[-1]] -= flow
-        costs[end] += flow
-        for b, a in zip(path, path[1:]):
-            left[a][b] -= flow
-            left[b][a] += flow
+        if not reached:
+            return [i in steps for i in range(len(costs))]
+        tried = [0] * len(costs)  # ways out of each node that are used up
+        for source in sources:
+            path = [source]
+            while path and costs[source] > 0:
+                at = path[-1]
+                if costs[at] < 0:
+                    flow = min(costs[source], -costs[at], *(left[a][b] for a, b in zip(path, path[1:])))
+                    costs[source] -= flow
+                    costs[at] += flow
+                    for a, b in zip(path, path[1:]):
+                        left[a][b] -= flow
+                        left[b][a] += flow
+                    path = [source]
+                elif tried[at] == len(ways[at]):
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                else:
+                    to = ways[at][tried[at]]
+                    if left[at][to] > 0 and steps.get(to) == steps[at] + 1:
+                        path.append(to)
+                    else:
+                        tried[at] += 1
 
 
 def _parsed(html: str, around_body: frozenset[str]) -> _Blocks:

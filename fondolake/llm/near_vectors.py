@@ -33,9 +33,9 @@ LOSS = 0.0002
 MADE_PAIRS = 20_000
 LEAF_ROWS = 200
 BLOCK_ROWS = 1500
-# On either side of a split, in units of length on unit vectors: vectors of cosine 0.95
-# lie 0.32 apart, which a random direction in tens of dimensions shrinks to about 0.04.
-OVERLAP = 0.02
+# On either side of a split, in standard deviations of a unit vector's projection on a random
+# direction. These shrink with the root of the dimensions, as do distances between projections.
+OVERLAP = 0.16
 
 
 class Forest:
@@ -44,7 +44,7 @@ class Forest:
     def __init__(self, sample: np.ndarray, rows: int, trees: int = TREES, leaf_rows: int = LEAF_ROWS,
                  overlap: float = OVERLAP, seed: int = 0):
         self.sample, self.rows, self.trees = sample, rows, trees
-        self.leaf_rows, self.overlap, self.seed = leaf_rows, overlap, seed
+        self.leaf_rows, self.overlap, self.seed = leaf_rows, overlap / np.sqrt(max(1, sample.shape[1])), seed
         self.splits: dict = {}
 
     def _split(self, tree: int, node: int, part: np.ndarray) -> tuple[np.ndarray, float] | None:

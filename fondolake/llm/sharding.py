@@ -3,7 +3,7 @@
 How many rows of each input partition go to each cell of each shard is drawn in
 advance, as a uniform shuffle would have it (multivariate hypergeometric). A partition
 then deals its rows to the cells in random order, the rows are exchanged, and each cell
-is put in random order again.
+is put in random order again, in a task of its own.
 """
 
 from __future__ import annotations
@@ -77,5 +77,5 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     kept = rows.select(*[c for c in rows.columns if c not in ("shard", "slot")])
     dealt = kept.mapInArrow(deal, extended(kept.schema, "_cell int, _order long"))
-    return (dealt.repartition(len(cell_rows), "_cell").sortWithinPartitions("_cell", "_order")
+    return (dealt.repartitionById(len(cell_rows), "_cell").sortWithinPartitions("_cell", "_order")
             .mapInArrow(number, extended(kept.schema, "shard int, slot long")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -66,6 +68,15 @@ def test_deep_trees_keep_pairs_together():
     assert forest.trees > trees_needed(sample, 1000, 0.95)
 
 
+@pytest.mark.parametrize("size", [64, 768, 1536])
+def test_trees_part_vectors_of_any_size(size):
+    """A vector meets a small part of the table, however many components it has."""
+    sample = np.random.default_rng(6).standard_normal((3000, size))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    leaves = [set(x.tolist()) for x in Forest(sample, 100_000, trees=1).leaves(sample)]
+    assert np.mean([not one.isdisjoint(other) for one, other in zip(leaves, leaves[1:])]) < 0.05
+
+
 @pytest.mark.parametrize("rows, long", [(12, 0), (21, 0), (600, 1)])
 def test_nearest_returns_all_rows(spark, rows, long):
     """Few vectors, and many beside a very long one."""
@@ -147,10 +158,19 @@ def test_widgets_of_a_page_builder():
         "<article>" + "".join(part for _, part in parts[1:]) + "</article>")
 
 
+@pytest.mark.parametrize("inside, shown", [
+    ('<img src="a.png">', ""), ("<svg><g><text>drawn</text></g></svg>", ""), ("<script>let a = '<p>';</script>", ""),
+    ("<button><div>Copy</div></button>", ""), ("<noscript><p>Turn scripts on</p></noscript>", ""), ("<nobr>one line</nobr>", "one line"),
+    ("<math><mi>x</mi><mo>=</mo><mn>1</mn></math>", "x=1"), ("<acronym>HTML</acronym>", "HTML")])
+def test_paragraphs_stay_whole_around_what_stands_in_a_line(inside, shown):
+    page = f"<article><p>A paragraph with {inside} in the middle of it.</p><p>Another one.</p></article>"
+    assert main_text(page) == " ".join(f"A paragraph with {shown} in the middle of it.".split()) + "\nAnother one."
+
+
 def test_minimum_cut_costs_least():
     random = np.random.default_rng(1)
-    for _ in range(60):
-        n = int(random.integers(1, 8))
+    for _ in range(300):
+        n = int(random.integers(1, 9))
         costs = [int(x) for x in random.integers(-9, 10, n)]
         edges = [(i, int(random.integers(0, n)), int(random.integers(0, 6))) for i in range(n)]
         edges = [e for e in edges if e[0] != e[1]]
@@ -164,3 +184,16 @@ def test_minimum_cut_costs_least():
 
 def test_long_pages_are_read_whole():
     assert main_text("<article>" + "<p>A paragraph with several words.</p>" * 3000 + "</article>").count("\n") == 2999
+
+
+def test_cuts_of_long_pages_take_seconds():
+    """50,000 blocks in a row: the cut costs as little as the best labelling, found block by block."""
+    costs = [int(x) for x in np.random.default_rng(2).integers(-20, 21, 50_000)]
+    start = time.process_time()
+    side = minimum_cut(costs, [(i - 1, i, 6) for i in range(1, len(costs))])
+    assert time.process_time() - start < 30
+    inside = outside = 0  # least cost so far with the last block on either side
+    for cost in costs:
+        inside, outside = min(inside, outside + 6) + max(0, -cost), min(outside, inside + 6) + max(0, cost)
+    parted = sum(a != b for a, b in zip(side, side[1:]))
+    assert sum(max(0, -c if s else c) for c, s in zip(costs, side)) + 6 * parted == min(inside, outside)
