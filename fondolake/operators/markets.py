@@ -337,57 +337,55 @@ def fx_spread(quotes: DataFrame, keep=()) -> DataFrame:
 
 # ------------------------------------------------------------------ full profile
 
-def equity_analysis(ov: DataFrame) -> DataFrame:
-    """The eight analysis groups of every ticker as struct columns."""
-    cap = num("MarketCapitalization")
-    return ov.select(
-        "symbol", "response_id", "fetched_at",
-        F.struct(cap.alias("market_cap"),
-                 large_number_display(cap).alias("market_cap_display"),
-                 num("EBITDA").alias("ebitda"), num("RevenueTTM").alias("revenue_ttm"),
-                 num("GrossProfitTTM").alias("gross_profit"), num("BookValue").alias("book_value"),
-                 num("SharesOutstanding").alias("shares_outstanding"),
-                 num("SharesFloat").alias("shares_float")).alias("fundamentals"),
-        F.struct(num("52WeekHigh").alias("week52_high"), num("52WeekLow").alias("week52_low"),
-                 num("50DayMovingAverage").alias("ma50"), num("200DayMovingAverage").alias("ma200"),
-                 num("Beta").alias("beta"), beta_band(num("Beta")).alias("beta_band")).alias("technicals"),
-        _analyst_struct().alias("analysts"),
-        F.struct(num("PERatio").alias("pe"), num("PEGRatio").alias("peg"),
-                 num("PriceToBookRatio").alias("price_to_book"),
-                 num("PriceToSalesRatioTTM").alias("price_to_sales"),
-                 num("EVToRevenue").alias("ev_to_revenue"), num("EVToEBITDA").alias("ev_to_ebitda"),
-                 num("TrailingPE").alias("trailing_pe"), num("ForwardPE").alias("forward_pe"),
-                 pe_band(num("PERatio")).alias("pe_band")).alias("valuation"),
-        F.struct(num("ProfitMargin").alias("profit_margin"),
-                 num("OperatingMarginTTM").alias("operating_margin"),
-                 num("ReturnOnAssetsTTM").alias("roa"), num("ReturnOnEquityTTM").alias("roe"),
-                 num("EPS").alias("eps"), roe_band(num("ReturnOnEquityTTM")).alias("roe_band")).alias("profitability"),
-        F.struct(num("QuarterlyEarningsGrowthYOY").alias("earnings_growth"),
-                 num("QuarterlyRevenueGrowthYOY").alias("revenue_growth"),
-                 growth_band(num("QuarterlyEarningsGrowthYOY")).alias("growth_band")).alias("growth"),
-        F.struct(num("DividendPerShare").alias("dividend_per_share"),
-                 num("DividendYield").alias("dividend_yield"),
-                 iso_date("DividendDate").alias("dividend_date"),
-                 iso_date("ExDividendDate").alias("ex_dividend_date"),
-                 dividend_band(num("DividendYield")).alias("dividend_band")).alias("dividends"),
-        F.struct(num("PercentInsiders").alias("insider_share"),
-                 num("PercentInstitutions").alias("institutional_share"),
-                 governance_band(num("PercentInstitutions")).alias("governance_band")).alias("ownership"),
-        "text",
-    )
+# Columns of the analysis and the overview fields that hold their numbers.
+ANALYSIS_NUMBERS = {
+    "market_cap": "MarketCapitalization", "ebitda": "EBITDA", "revenue_ttm": "RevenueTTM", "gross_profit": "GrossProfitTTM",
+    "book_value": "BookValue", "shares_outstanding": "SharesOutstanding", "shares_float": "SharesFloat",
+    "week52_high": "52WeekHigh", "week52_low": "52WeekLow", "ma50": "50DayMovingAverage", "ma200": "200DayMovingAverage",
+    "beta": "Beta", "target_price": "AnalystTargetPrice",
+    "pe": "PERatio", "peg": "PEGRatio", "price_to_book": "PriceToBookRatio", "price_to_sales": "PriceToSalesRatioTTM",
+    "ev_to_revenue": "EVToRevenue", "ev_to_ebitda": "EVToEBITDA", "trailing_pe": "TrailingPE", "forward_pe": "ForwardPE",
+    "profit_margin": "ProfitMargin", "operating_margin": "OperatingMarginTTM", "roa": "ReturnOnAssetsTTM",
+    "roe": "ReturnOnEquityTTM", "eps": "EPS",
+    "earnings_growth": "QuarterlyEarningsGrowthYOY", "revenue_growth": "QuarterlyRevenueGrowthYOY",
+    "dividend_per_share": "DividendPerShare", "dividend_yield": "DividendYield",
+    "insider_share": "PercentInsiders", "institutional_share": "PercentInstitutions",
+}
+ANALYSIS_GROUPS = ("fundamentals", "technicals", "analysts", "valuation", "profitability",
+                   "growth", "dividends", "ownership")
 
 
-def _analyst_struct() -> Column:
-    counts = {n: F.coalesce(num(f).try_cast("int"), F.lit(0)) for n, f in RATING_FIELDS}
-    total = counts["strong_buy"] + counts["buy"] + counts["hold"] + counts["sell"] + counts["strong_sell"]
-    return F.struct(
-        num("AnalystTargetPrice").alias("target_price"),
-        *[c.alias(n) for n, c in counts.items()],
-        total.alias("total"),
-        consensus_label(counts["strong_buy"], counts["buy"], counts["hold"], counts["sell"],
-                        counts["strong_sell"], total).alias("consensus"),
-    )
-
+def equity_analysis(ov: DataFrame) -> DataFrame:
+    """The eight analysis groups of every ticker as struct columns.
 
-ANALYSIS_GROUPS = ("fundamentals", "technicals", "analysts", "valuation", "profitability",
-                   "growth", "dividends", "ownership")
+    Every number is parsed once, by one expression over an array of the fields, which keeps the
+    generated code small; bands and display texts read the parsed numbers.
+    """
+    fields = ANALYSIS_NUMBERS | dict(RATING_FIELDS)
+    numbers = F.transform(F.array(*(field_text(field) for field in fields.values())), overview_number)
+    of = {name: F.col("numbers")[i] for i, name in enumerate(fields)}
+    parsed = ov.select("symbol", "response_id", "fetched_at", "text", numbers.alias("numbers")).select(
+        "symbol", "response_id", "fetched_at", "text", *(of[name].alias(name) for name in ANALYSIS_NUMBERS),
+        *(F.coalesce(of[name].try_cast("int"), F.lit(0)).alias(name) for name, _ in RATING_FIELDS),
+        iso_date("DividendDate").alias("dividend_date"), iso_date("ExDividendDate").alias("ex_dividend_date"))
+    ratings = [F.col(name) for name, _ in RATING_FIELDS]
+    total = sum(ratings[1:], ratings[0])
+    return parsed.select(
+        "symbol", "response_id", "fetched_at",
+        F.struct("market_cap", large_number_display(F.col("market_cap")).alias("market_cap_display"), "ebitda", "revenue_ttm",
+                 "gross_profit", "book_value", "shares_outstanding", "shares_float").alias("fundamentals"),
+        F.struct("week52_high", "week52_low", "ma50", "ma200", "beta",
+                 beta_band(F.col("beta")).alias("beta_band")).alias("technicals"),
+        F.struct("target_price", *ratings, total.alias("total"),
+                 consensus_label(*ratings, total).alias("consensus")).alias("analysts"),
+        F.struct("pe", "peg", "price_to_book", "price_to_sales", "ev_to_revenue", "ev_to_ebitda", "trailing_pe", "forward_pe",
+                 pe_band(F.col("pe")).alias("pe_band")).alias("valuation"),
+        F.struct("profit_margin", "operating_margin", "roa", "roe", "eps",
+                 roe_band(F.col("roe")).alias("roe_band")).alias("profitability"),
+        F.struct("earnings_growth", "revenue_growth",
+                 growth_band(F.col("earnings_growth")).alias("growth_band")).alias("growth"),
+        F.struct("dividend_per_share", "dividend_yield", "dividend_date", "ex_dividend_date",
+                 dividend_band(F.col("dividend_yield")).alias("dividend_band")).alias("dividends"),
+        F.struct("insider_share", "institutional_share",
+                 governance_band(F.col("institutional_share")).alias("governance_band")).alias("ownership"),
+        "text")
