@@ -9,6 +9,7 @@ more than the limit in one task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,10 +54,11 @@ def overlay_errors(files: DataFrame, overlay: DataFrame) -> DataFrame:
         "rut", F.lit("no holding lines in the fund's files").alias("error"))
 
 
-def holdings_resolve(overlay: DataFrame, key: str = "rut") -> DataFrame:
+def holdings_resolve(overlay: DataFrame, key: str = "rut", keep: Sequence[str] = ()) -> DataFrame:
     """Name, amount and percentage of each line through column and cell fallbacks.
 
     ``key`` names what the lines belong to: a fund, or ``file_id`` for single files.
+    ``keep`` names further columns to pass on.
     """
     cells = F.col("cells")
     name_fallback = F.get(F.filter(F.transform(cells, strip_ws), lambda c: (F.length(c) > 10) & ~F.regexp_replace(
@@ -73,7 +75,7 @@ def holdings_resolve(overlay: DataFrame, key: str = "rut") -> DataFrame:
                      F.get(F.filter(F.transform(cells, percent_value), lambda p: p.isNotNull()), 0))
     return overlay.select(
         key, "line_no", name.alias("name"), amount.alias("amount"), pct.alias("percentage"),
-        F.size(nonzero).cast("int").alias("numeric_cells"))
+        F.size(nonzero).cast("int").alias("numeric_cells"), *keep)
 
 
 def instrument_class(name: Column) -> Column:

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fondolake.functions.columns import earliest_by, latest_by
 from fondolake.operators import markets as m
 from fondolake.sources.responses import field_text
 
 NO_SECTOR = ("", "NONE", "-")
+CLOSED = ("Liquidado", "Fusionado")
 
 
 def lower_median(value: str, where: str = "true"):
@@ -69,3 +71,24 @@ def fund_fee_check(series: DataFrame, fund_ids: DataFrame, facts: DataFrame) ->
     return listed.filter("fund <> '' and class <> ''").join(stated, ["fund", "class"]).select(
         "provider_id", "pos", "doc_id", "rut", "series", "provider_management_fee", "brochure_management_fee",
         "provider_redemption_fee", "brochure_redemption_fee")
+
+
+def administrator_funds(registry: DataFrame, status: DataFrame, values: DataFrame) -> DataFrame:
+    """Per administrator: its funds by status and the latest net assets of those that aren't closed.
+
+    A fund belongs to the administrator that lists it first. ``values`` is the funds' value history.
+    """
+    funds = earliest_by(registry, ["rut"], ["page_id", "item_no"], ["admin_id"])
+    assets = latest_by(values.filter("net_assets is not null"), ["rut"], ["day"], ["net_assets"])
+    closed = F.coalesce(F.col("status").isin(*CLOSED), F.lit(False))
+    counts = funds.join(status.select("rut", "status"), "rut", "left").join(assets, "rut", "left").groupBy("admin_id").agg(
+        F.count("*").alias("funds"), F.count_if(F.col("status") == "Vigente").alias("active"), F.count_if(closed).alias("closed"),
+        F.coalesce(F.sum(F.when(~closed, F.col("net_assets"))), F.lit(0.0)).alias("net_assets"))
+    return counts.select("admin_id", "funds", "active", "closed", (F.col("funds") - F.col("active") - F.col("closed")).alias("unknown"),
+                         "net_assets")
+
+
+def with_market_share(administrators: DataFrame) -> DataFrame:
+    """Each administrator's part of all net assets; null where there are none."""
+    total = administrators.select(F.sum("net_assets")).scalar()
+    return administrators.withColumn("market_share", F.try_divide("net_assets", total))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fondolake.operators import brochures as b
+from fondolake.operators import currencies as cu
 from fondolake.operators import health as hl
 from fondolake.operators import histories as hs
 from fondolake.operators import matching as mt
@@ -30,6 +31,11 @@ def crypto_risk_history(spark: SparkSession, base: str) -> DataFrame:
     return hs.crypto_risk_history(r.crypto_daily_scan(read_table(spark, base, "api_responses")))
 
 
+def crypto_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """How closely every two digital currencies move together."""
+    return cu.return_correlations(materialize(crypto_risk_history(spark, base).select("symbol", "day", "daily_return")))
+
+
 def equity_band_changes(spark: SparkSession, base: str) -> DataFrame:
     return hs.equity_band_changes(materialize(hs.equity_bands(read_table(spark, base, "api_responses"))))
 
@@ -75,6 +81,14 @@ SELECT *, stddev_samp(daily_return) OVER (PARTITION BY symbol ORDER BY day ROWS
 FROM moves
 """
 
+CRYPTO_CORRELATION_SQL = f"""
+WITH r AS (SELECT symbol, day, daily_return FROM ({CRYPTO_RISK_HISTORY_SQL}) WHERE daily_return IS NOT NULL)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS days,
+       CASE WHEN min(a.daily_return) < max(a.daily_return) AND min(b.daily_return) < max(b.daily_return)
+            THEN corr(a.daily_return, b.daily_return) END AS correlation
+FROM r a JOIN r b ON a.day = b.day AND a.symbol < b.symbol GROUP BY ALL HAVING count(*) >= 2
+"""
+
 SOURCE_OUTAGES_SQL = f"""
 WITH graded AS (SELECT e.target, e.probe_id, p.probed_at, e.status
                 FROM ({ENDPOINT_CHECKS_SQL}) e JOIN (SELECT DISTINCT probe_id, probed_at FROM probe_log) p USING (probe_id)),

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondolake.functions import rules
+from fondolake.operators import histories as hs
 from fondolake.operators import holdings as h
+from fondolake.operators import portfolios as pf
 from fondolake.sources.holdings import holdings_file_scan as scan_files
 from fondolake.session import materialize, scratch_dir
 from fondolake.sources.tables import read_table
@@ -124,6 +126,20 @@ def holdings_portfolio(spark: SparkSession, base: str) -> DataFrame:
     return quality.join(lines, "rut", "left").join(allocation, "rut", "left").join(concentration, "rut", "left")
 
 
+
+def issuer_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Per month, what all funds together hold of each issuer and how much one fund depends on it."""
+    reports = read_table(spark, base, "holding_reports")
+    return pf.issuer_exposure(reports, materialize(hs.report_lines(reports)))
+
+
+def fund_overlap(spark: SparkSession, base: str, min_overlap: float = pf.MIN_OVERLAP) -> DataFrame:
+    """Pairs of funds that largely hold the same portfolio."""
+    reports = read_table(spark, base, "holding_reports")
+    weights = pf.latest_weights(reports, materialize(hs.report_lines(reports)))
+    return pf.fund_overlap(materialize(weights), min_overlap)
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of what the holdings jobs return, over the landing tables
 # registered as views under their own names. The tests run them on an
@@ -283,3 +299,38 @@ SELECT rut, holdings, top_weight,
 FROM (SELECT rut, count(*) AS holdings, max(amount) / sum(amount) AS top_weight
       FROM ({_NAMED_SQL}) GROUP BY rut HAVING sum(amount) > 0)
 """
+
+# Named lines of single holdings reports, and the report that counts for each fund and month.
+_REPORTS_SQL = f"""
+WITH l AS ({HOLDINGS_RESOLVE_SQL.replace(_OVERLAY_ROWS_SQL, _SCAN_WITH_ROLES_SQL)
+            .replace("SELECT rut, line_no,", "SELECT file_id, issuer,")
+            .replace("FROM holding_files", "FROM (SELECT report_id AS file_id, rut, 1 AS source_rank, content FROM holding_reports)")}),
+lines AS (SELECT * FROM l WHERE name IS NOT NULL),
+kept AS (SELECT report_id AS file_id, rut, report_month, total
+         FROM holding_reports JOIN (SELECT file_id, sum(amount) AS total FROM lines GROUP BY file_id) t ON report_id = file_id
+         WHERE total > 0 QUALIFY row_number() OVER (PARTITION BY rut, report_month ORDER BY fetched_at DESC, report_id DESC) = 1)
+"""
+
+
+def _plain_spaces_sql(x: str) -> str:
+    return _strip_sql(f"regexp_replace({x}, '{_WS}+', ' ', 'g')")
+
+
+ISSUER_EXPOSURE_SQL = f"""{_REPORTS_SQL},
+h AS (SELECT file_id, upper({_plain_spaces_sql('issuer')}) AS issuer, sum(amount) AS held, count(*) AS n
+      FROM lines GROUP BY ALL),
+m AS (SELECT report_month, sum(total) AS month_total FROM kept GROUP BY report_month)
+SELECT report_month, issuer, count(*) AS funds, CAST(sum(n) AS BIGINT) AS lines, sum(held) AS amount,
+       sum(held) / any_value(month_total) AS share, max(held / total) AS max_fund_share
+FROM h JOIN kept USING (file_id) JOIN m USING (report_month) WHERE issuer <> '' GROUP BY report_month, issuer
+"""
+
+# Every fund against every other.
+FUND_OVERLAP_SQL = f"""{_REPORTS_SQL},
+latest AS (SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY rut ORDER BY report_month DESC) = 1),
+w AS (SELECT rut, report_month, lower({_plain_spaces_sql('name')}) AS instrument, sum(amount) / any_value(total) AS weight
+      FROM lines JOIN latest USING (file_id) GROUP BY ALL HAVING sum(amount) > 0)
+SELECT a.rut AS rut_a, b.rut AS rut_b, a.report_month AS month_a, b.report_month AS month_b, count(*) AS shared,
+       sum(least(a.weight, b.weight)) AS overlap
+FROM w a JOIN w b ON a.instrument = b.instrument AND a.rut < b.rut GROUP BY ALL HAVING overlap >= 0.2
+"""

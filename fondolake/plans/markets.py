@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fondolake.operators import currencies as cu
 from fondolake.operators import markets as m
 from fondolake.sources import responses as r
-from fondolake.session import scratch_dir
+from fondolake.session import materialize, scratch_dir
 from fondolake.sources.tables import read_table
 
 
@@ -121,6 +122,13 @@ def fx_spread(spark: SparkSession, base: str) -> DataFrame:
     return m.fx_spread(r.fx_latest_quotes(_responses(spark, base)))
 
 
+
+def equity_caps_in_pesos(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored overview's market capitalisation in pesos, at the rate known when it was fetched."""
+    responses = _responses(spark, base)
+    return cu.caps_in_pesos(materialize(cu.overview_caps(responses)), materialize(r.fx_quote_scan(responses)))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of what the market jobs return, over the landing tables
 # registered as views under their own names. The tests run them on an
@@ -177,9 +185,8 @@ FROM e GROUP BY kind
 
 _FX = "'$.\"Realtime Currency Exchange Rate\".\"{k}\"'"
 
-FX_SPREAD_SQL = f"""
-WITH q AS (
-  SELECT entity AS pair,
+_FX_QUOTES_SQL = f"""
+  SELECT DISTINCT response_id, fetched_at, entity AS pair,
          json_extract_string(body, {_FX.format(k='1. From_Currency Code')}) AS from_code,
          json_extract_string(body, {_FX.format(k='3. To_Currency Code')}) AS to_code,
          {_number_sql("json_extract_string(body, " + _FX.format(k='5. Exchange Rate') + ")")} AS rate,
@@ -189,7 +196,11 @@ WITH q AS (
   FROM api_responses
   WHERE kind = 'fx_rate' AND http_status = 200 AND json_valid(body)
     AND json_type(body, '$."Realtime Currency Exchange Rate"') = 'OBJECT'
-  QUALIFY row_number() OVER (PARTITION BY entity ORDER BY fetched_at DESC, response_id DESC) = 1)
+"""
+
+FX_SPREAD_SQL = f"""
+WITH q AS (SELECT * FROM ({_FX_QUOTES_SQL})
+           QUALIFY row_number() OVER (PARTITION BY pair ORDER BY fetched_at DESC, response_id DESC) = 1)
 SELECT pair, from_code, to_code, rate, bid, ask, refreshed,
        CASE WHEN bid <> 0 AND ask <> 0 THEN round(ask - bid, 6) END AS spread,
        CASE WHEN bid <> 0 AND ask <> 0 THEN CASE WHEN ask > 0 THEN round((ask - bid) / ask * 100, 4) ELSE 0.0 END
@@ -197,6 +208,12 @@ SELECT pair, from_code, to_code, rate, bid, ask, refreshed,
 FROM q
 """
 
+FX_DAILY_BARS_SQL = f"""
+SELECT pair, CAST(refreshed AS DATE) AS day, arg_min(rate, (refreshed, response_id)) AS open, max(rate) AS high, min(rate) AS low,
+       arg_max(rate, (refreshed, response_id)) AS close, count(*) AS quotes
+FROM ({_FX_QUOTES_SQL}) WHERE rate > 0 AND refreshed IS NOT NULL GROUP BY ALL
+"""
+
 _SERIES = "'$.\"Time Series (Digital Currency Daily)\"'"
 
 _CRYPTO_BARS_SQL = f"""
@@ -228,14 +245,18 @@ FROM ({_CRYPTO_BARS_SQL}) WHERE day IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY day DESC, fetched_at DESC, response_id DESC) = 1
 """
 
-_LATEST_OVERVIEW_SQL = f"""
-SELECT entity AS symbol, fetched_at, body FROM (
+_USABLE_OVERVIEWS_SQL = f"""
+SELECT response_id, entity AS symbol, fetched_at, body FROM (
   SELECT DISTINCT response_id, entity, fetched_at, http_status, body,
          CASE WHEN body IS NOT NULL AND {_IS_OBJECT_SQL} THEN json_keys(body) END AS keys
   FROM api_responses WHERE kind = 'equity_overview')
 WHERE http_status = 200 AND len(keys) > 0 AND NOT list_contains(keys, 'Error Message')
   AND NOT list_contains(keys, 'Note')
-QUALIFY row_number() OVER (PARTITION BY entity ORDER BY fetched_at DESC, response_id DESC) = 1
+"""
+
+_LATEST_OVERVIEW_SQL = f"""
+SELECT symbol, fetched_at, body FROM ({_USABLE_OVERVIEWS_SQL})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, response_id DESC) = 1
 """
 
 
@@ -254,6 +275,19 @@ SELECT symbol, fetched_at, {_field_sql('MarketCapitalization')} AS market_cap, {
 FROM ({_LATEST_OVERVIEW_SQL})
 """
 
+# Every overview against every earlier quote of its currency.
+EQUITY_CAPS_IN_PESOS_SQL = f"""
+WITH o AS (SELECT response_id, symbol, fetched_at, {_field_sql('MarketCapitalization')} AS market_cap,
+                  upper(nullif(nullif(nullif(trim(json_extract_string(body, '$.Currency')), ''), 'None'), '-')) AS currency
+           FROM ({_USABLE_OVERVIEWS_SQL})),
+q AS (SELECT * FROM ({_FX_QUOTES_SQL}) WHERE to_code = 'CLP' AND rate > 0),
+v AS (SELECT o.response_id, symbol, o.fetched_at, currency, market_cap, arg_max(q.response_id, (q.refreshed, q.response_id)) AS quote_id,
+             CASE WHEN currency = 'CLP' THEN 1.0 ELSE arg_max(rate, (q.refreshed, q.response_id)) END AS rate
+      FROM o LEFT JOIN q ON from_code = currency AND currency <> 'CLP' AND q.refreshed <= o.fetched_at
+      GROUP BY o.response_id, symbol, o.fetched_at, currency, market_cap)
+SELECT *, market_cap * rate AS market_cap_clp FROM v
+"""
+
 EQUITY_TECHNICALS_SQL = f"""
 SELECT symbol, week52_high, week52_low, ma50, ma200, beta,
        CASE WHEN beta IS NULL OR beta = 0 THEN 'No disponible' WHEN beta < 0.5 THEN 'Muy Baja Volatilidad'

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fondolake.operators import histories as hs
 from fondolake.operators import matching as mt
+from fondolake.operators import peers as p
 from fondolake.operators import urls
 from fondolake.sources import regulator as rg
 from fondolake.sources import responses as r
-from fondolake.session import scratch_dir
+from fondolake.session import materialize, scratch_dir
 from fondolake.sources.tables import read_table
 
 
@@ -113,6 +115,14 @@ def fetch_plan(spark: SparkSession, base: str) -> DataFrame:
     return urls.fetch_plan(_entity_urls(spark, base, reg), reg, read_table(spark, base, "probe_log"))
 
 
+
+def administrator_overview(spark: SparkSession, base: str) -> DataFrame:
+    """How the fund market is divided: funds, their status and net assets per administrator."""
+    pages = read_table(spark, base, "fund_pages")
+    return p.with_market_share(materialize(p.administrator_funds(
+        _registry(spark, base), rg.fund_status(pages), hs.fund_value_history(pages))))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of what the registry and catalog jobs return, over the
 # landing tables registered as views under their own names. The tests run them
@@ -349,3 +359,42 @@ SELECT r.run, r.rut, s.status
 FROM ({REGISTRY_SQL}) r LEFT JOIN ({FUND_STATUS_SQL}) s ON r.rut = s.rut
 WHERE coalesce(s.status NOT IN ('Liquidado', 'Fusionado'), true) AND r.run IS NOT NULL AND trim(r.run) <> ''
 """
+
+
+def _cell_number_sql(x: str) -> str:
+    """A table cell as a number: no dollar signs, white space or dots, the comma as decimal point."""
+    number = f"replace(regexp_replace({x}, '[$.\\s\\x0B\\x85\\pZ]', '', 'g'), ',', '.')"
+    return f"CASE WHEN regexp_full_match({number}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({number} AS DOUBLE) END"
+
+
+_CELL_SQL = _strip_ws_sql(_decoded_sql("regexp_replace(c, '(?s)<[^>]*>', '', 'g')"))
+
+FUND_VALUE_HISTORY_SQL = f"""
+WITH p AS (SELECT trim(rut) AS rut, page_id, fetched_at, list_filter(
+             regexp_extract_all(html, '(?is)<tr\\b.*?</tr\\s*>'), lambda x: regexp_matches(x, '\\d{{2}}/\\d{{2}}/\\d{{4}}')) AS trs
+           FROM fund_pages WHERE tab = 7),
+t AS (SELECT rut, page_id, fetched_at, i, list_transform(
+        regexp_extract_all(trs[i], '(?is)<t[dh]\\b[^>]*>(.*?)</t[dh]\\s*>', 1), lambda c: {_CELL_SQL}) AS cells
+      FROM p, unnest(generate_series(1, len(trs))) AS g(i)),
+d AS (SELECT rut, CAST(try_strptime(cells[1], '%d/%m/%Y') AS DATE) AS day, {_cell_number_sql('cells[2]')} AS share_value,
+             {_cell_number_sql('cells[3]')} AS net_assets, page_id, fetched_at, i
+      FROM t WHERE len(cells) >= 3 AND regexp_full_match(cells[1], '\\d{{2}}/\\d{{2}}/\\d{{4}}')),
+n AS (SELECT *, CASE WHEN share_value > 0 THEN share_value END AS v FROM d WHERE day IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY rut, day ORDER BY fetched_at DESC, page_id DESC, i) = 1)
+SELECT rut, day, share_value, net_assets, page_id,
+       v / last_value(v IGNORE NULLS) OVER (PARTITION BY rut ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1
+         AS day_return,
+       1 - v / max(v) OVER (PARTITION BY rut ORDER BY day ROWS UNBOUNDED PRECEDING) AS drawdown
+FROM n
+"""
+
+ADMINISTRATOR_OVERVIEW_SQL = f"""
+WITH f AS (SELECT rut, arg_min(admin_id, (page_id, item_no)) AS admin_id FROM ({REGISTRY_SQL}) GROUP BY rut),
+a AS (SELECT rut, arg_max(net_assets, day) AS net_assets FROM ({FUND_VALUE_HISTORY_SQL}) WHERE net_assets IS NOT NULL GROUP BY rut),
+c AS (SELECT admin_id, count(*) AS funds, count(*) FILTER (status = 'Vigente') AS active,
+             count(*) FILTER (status IN ('Liquidado', 'Fusionado')) AS closed,
+             count(*) FILTER (coalesce(status, 'Desconocido') = 'Desconocido') AS unknown,
+             coalesce(sum(net_assets) FILTER (coalesce(status, '') NOT IN ('Liquidado', 'Fusionado')), 0) AS net_assets
+      FROM f LEFT JOIN ({FUND_STATUS_SQL}) s USING (rut) LEFT JOIN a USING (rut) GROUP BY admin_id)
+SELECT *, net_assets / nullif(sum(net_assets) OVER (), 0) AS market_share FROM c
+"""

@@ -1,6 +1,6 @@
 """Incremental jobs on Structured Streaming.
 
-Both jobs read a landing table as a file stream and keep their progress in a
+The jobs read a landing table as a file stream and keep their progress in a
 checkpoint under the shared folder named by ``spark.checkpoint.dir``, so a
 stopped job resumes where it left off and the result equals one batch run.
 """
@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fondolake.operators.currencies import merged_bars, partial_bars
 from fondolake.operators.documents import feed_filter
 from fondolake.plans.funds import FundSources, fund_profile, fund_sources
 from fondolake.session import checkpoint_root
+from fondolake.sources.responses import fx_quote_scan
 from fondolake.sources.tables import read_table
 
 
@@ -23,6 +27,20 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, for state that grows with all rows ever seen."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
@@ -61,18 +79,11 @@ def run_document_feed(spark: SparkSession, base: str, state_dir: str) -> str:
     files = _table_stream(spark, base, "doc_files")
     feed = feed_filter(files).dropDuplicates(["path"])
     out = os.path.join(state_dir, "out")
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
+    with _state_on_disk(spark):
         q = (feed.writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
              .outputMode("append").trigger(availableNow=True).start())
         q.awaitTermination()
-    finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
     return out
 
 
@@ -86,6 +97,36 @@ def new_document_feed(spark: SparkSession, base: str, state_dir: str | None = No
     return spark.read.parquet(out)
 
 
+def run_quote_bars(spark: SparkSession, base: str, state_dir: str, **options) -> str:
+    """Sum up each slice of newly landed quotes as partial daily bars; returns their folder.
+
+    Response ids already seen are kept in the stream's state, so replayed rows count once. No quote
+    is too late: a bar is merged from the parts of all slices. A slice that is run again after a
+    failure replaces its own part.
+    """
+    out = os.path.join(state_dir, "out")
+    quotes = fx_quote_scan(_table_stream(spark, base, "api_responses", **options))
+
+    def write_slice(batch: DataFrame, batch_id: int) -> None:
+        partial_bars(batch).write.mode("overwrite").parquet(os.path.join(out, f"slice={batch_id}"))
+
+    with _state_on_disk(spark):
+        q = (quotes.writeStream.foreachBatch(write_slice)
+             .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    return out
+
+
+def fx_daily_bars(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Opening, highest, lowest and closing rate of every currency pair and day, from the quote stream.
+
+    A later call with the same ``state_dir`` reads only newly landed responses and brings the bars up to date.
+    """
+    state = state_dir or os.path.join(checkpoint_root(spark), f"quote-bars-{uuid.uuid4().hex}")
+    return merged_bars(spark.read.parquet(run_quote_bars(spark, base, state)))
+
+
 def run_fund_requests(spark: SparkSession, base: str, state_dir: str, process,
                       files_per_slice: int = 1) -> str:
     """Process fund requests as a restartable stream in slices.
