@@ -37,14 +37,15 @@ Pattern = tuple[tuple[int, int], ...]  # (length, how often) in a sequence, in o
 
 
 def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None,
-                 with_ids: bool = False) -> DataFrame:
+                 with_ids: bool = False, known_words: int = 150_000) -> DataFrame:
     """Every document's token ids in pieces of at most ``capacity``, as one row per piece.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. A null text counts as
     empty and gives one piece with the end id alone. Only documents over ``capacity``
     are cut; their first piece takes the remainder. Repeated rows give repeated pieces.
     ``ids`` is added on request; ``ids_crc32`` is the checksum of the ids as unsigned
-    little-endian 32-bit integers.
+    little-endian 32-bit integers. Each Python worker keeps the ids of up to ``known_words``
+    words, at about 200 bytes each; more of them make it faster.
     """
     vocabulary = tokenizer_json(tokenizer)
 
@@ -52,7 +53,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
         for batch in slices(batches):
             doc, piece, start, length, crc, kept = [], [], [], [], [], []
             doc_ids = batch.column(0).to_pylist()
-            for doc_id, ids in zip(doc_ids, encoder(vocabulary).encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(doc_ids, encoder(vocabulary, known_words).encode(batch.column(1).to_pylist())):
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for number, (a, b) in enumerate(zip(edges, edges[1:])):

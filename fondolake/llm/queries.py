@@ -15,6 +15,7 @@ from fondolake.llm.pieces import encode_pieces, letter_pieces, piece_file, read_
 from fondolake.llm.quality import learn_quality, score_quality
 from fondolake.llm.repeats import remove_repeats
 from fondolake.llm.sharding import shuffle_into_shards
+from fondolake.llm.token_ids import KNOWN_WORDS
 from fondolake.session import materialize, scratch_dir
 from fondolake.sources.tables import read_table
 
@@ -33,7 +34,8 @@ def token_store(spark: SparkSession, base: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """The place of every document's pieces in training sequences of 2048 tokens."""
-    return packing.pack(materialize(packing.token_pieces(read_table(spark, base, "documents"))))
+    return packing.pack(materialize(packing.token_pieces(
+        read_table(spark, base, "documents"), known_words=KNOWN_WORDS)))
 
 
 def near_texts(spark: SparkSession, base: str) -> DataFrame:

@@ -24,6 +24,8 @@ PART_START = re.compile(r"(?<=\S)(?= \S)")
 BESIDE_SPACE = ("\0", "  ", *(pair for c in "\t\n\v\f\r" for pair in (c + " ", " " + c)),
                 *filter(str.isspace, map(chr, (*range(0x1C, 0x20), *range(0x80, 0x3001)))))
 END_ID = 0
+# Words whose ids a worker keeps, at about 200 bytes each.
+KNOWN_WORDS = 700_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -51,13 +53,13 @@ class TextEncoder:
     A text that spells out a special token is left to the library, which gives that token's id.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, known_words: int = KNOWN_WORDS):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 65536 else "<u4")
         self.whole, self.tokenize = tokenizer, tokenizer.model.tokenize
         self.markers = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
-        self.parts = WordValues(lambda new: map(self._encode, new), limit=700_000)
+        self.parts = WordValues(lambda new: map(self._encode, new), limit=known_words)
         self.pieces: dict[str, list[int]] = {}
 
     def _encode(self, part: str) -> bytes:
@@ -74,7 +76,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, closed by the end id; a null text counts as empty."""
-        if len(self.pieces) > self.parts.limit:
+        if len(self.pieces) > self.parts.limit // 4:
             self.pieces.clear()
         marked = {i: self.whole.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)
                   if text and any(map(text.__contains__, self.markers))}
@@ -92,6 +94,6 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(tokenizer: str) -> TextEncoder:
+def encoder(tokenizer: str, known_words: int = KNOWN_WORDS) -> TextEncoder:
     """One encoder for all tasks of a Python worker, with the words that it knows by then."""
-    return TextEncoder(tokenizer)
+    return TextEncoder(tokenizer, known_words)

@@ -22,7 +22,7 @@ class WordValues:
 
     in_use: WordValues | None = None
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 150_000):
         self.known: dict = {}
         self.compute, self.limit = compute, limit
 
@@ -40,7 +40,7 @@ class WordValues:
 class WordNumbers:
     """A fixed number of floats for each word, gathered with numpy."""
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], width: int, limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], width: int, limit: int = 150_000):
         self.numbers = np.zeros((0, width))
         self.rows = WordValues(self._append, limit)
         self.compute = compute
