@@ -1,12 +1,13 @@
 """Matching fund requests to provider and registry funds.
 
 Substring matches cannot be equi joins, and a cross product of requests and funds
-would not scale. Both matchers therefore build candidates with exact n-gram
+would not scale. Containment therefore builds candidates with exact n-gram
 probes: if a needle occurs inside a text, every n-gram of the needle occurs in
 that text, so joining on the needle's rarest n-gram finds every text that could
-contain it. Candidates are then verified with the real predicate. Distinct
-query strings are matched once and joined back, so a popular query costs the
-same as a rare one.
+contain it. Candidates are then verified with the real predicate. Matches by single
+words are looked up by sets of words instead, as common words occur in most names.
+Distinct query strings are matched once and joined back, and each distinct name stands
+for its first fund, so a popular query or a repeated name costs the same as a rare one.
 """
 
 from __future__ import annotations
@@ -14,7 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fondolake.session import materialize
+
 GRAM = 3
+# Lengths of the n-grams that needles are probed with: each needle takes the longest one that it can hold.
+PROBE_GRAMS = (1, 2, 3, 4, 8, 16, 32)
+# A name or query with more distinct words than this is not looked up by all sets of its words.
+MAX_SET_WORDS = 12
 
 
 def _grams(s: Column, k: Column) -> Column:
@@ -24,9 +31,9 @@ def _grams(s: Column, k: Column) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
-def _all_short_grams(s: Column) -> Column:
-    """Distinct substrings of length 1 to ``GRAM``."""
-    return F.array_distinct(F.flatten(F.array(*[_grams(s, F.lit(k)) for k in range(1, GRAM + 1)])))
+def _grams_of(s: Column, lengths) -> Column:
+    """Distinct substrings of the given lengths."""
+    return F.array_distinct(F.flatten(F.array(*[_grams(s, F.lit(k)) for k in lengths])))
 
 
 def containment_pairs(needles: DataFrame, texts: DataFrame) -> DataFrame:
@@ -34,13 +41,14 @@ def containment_pairs(needles: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``needles`` has a string column ``needle`` and ``texts`` a string column
     ``text``; both are de-duplicated first. Each needle is probed only with its
-    n-gram that the fewest texts contain.
+    n-gram that the fewest texts contain. The n-grams are about half as long as the
+    needle or longer, so that few texts hold one without holding the needle.
     """
     nd = needles.select("needle").filter(F.col("needle").isNotNull() & (F.length("needle") > 0)).distinct()
     tx = texts.select("text").filter(F.col("text").isNotNull() & (F.length("text") > 0)).distinct()
-    text_grams = tx.select("text", F.explode(_all_short_grams(F.col("text"))).alias("gram"))
+    text_grams = tx.select("text", F.explode(_grams_of(F.col("text"), PROBE_GRAMS)).alias("gram"))
     freq = text_grams.groupBy("gram").agg(F.count("*").alias("df"))
-    k = F.least(F.length("needle"), F.lit(GRAM))
+    k = F.array_max(F.filter(F.array(*[F.lit(g) for g in PROBE_GRAMS]), lambda g: g <= F.length("needle")))
     needle_grams = nd.select("needle", F.explode(F.array_distinct(_grams(F.col("needle"), k))).alias("gram"))
     # One aggregate per needle: its rarest gram (``min_by`` skips grams no text holds),
     # and whether every one of its grams occurs in some text; if not, it cannot match.
@@ -76,11 +84,11 @@ def provider_match(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
     long_qs = qs.filter(F.length("needle") > GRAM)
     short = (cat.select(F.explode(F.array_distinct(F.concat(
-                 *[F.coalesce(_all_short_grams(F.col(c)), F.array().cast("array<string>")) for c in ("n", "s")]))).alias("q"),
+                 *[F.coalesce(_grams_of(F.col(c), range(1, GRAM + 1)), F.array().cast("array<string>")) for c in ("n", "s")]))).alias("q"),
                  "provider_id", "response_id", "pos")
              .groupBy("q").agg(F.min(F.struct("response_id", "pos", "provider_id")).alias("f"))
              .join(qs.filter(F.length("needle") <= GRAM).withColumnRenamed("needle", "q"), "q", "left_semi")
-             .select("q", "f.provider_id", "f.response_id", "f.pos"))
+             .select("q", "f"))
 
     q_in_name = containment_pairs(long_qs, names).select(F.col("needle").alias("q"), F.col("text").alias("n"))
     q_in_symbol = containment_pairs(long_qs, symbols).select(F.col("needle").alias("q"), F.col("text").alias("s"))
@@ -88,11 +96,12 @@ def provider_match(requests: DataFrame, catalog: DataFrame) -> DataFrame:
                                   qs.select(F.col("needle").alias("text"))) \
         .select(F.col("text").alias("q"), F.col("needle").alias("n"))
 
-    hits = (q_in_name.join(cat, "n").select("q", "provider_id", "response_id", "pos").unionByName(short)
-            .unionByName(q_in_symbol.join(cat, "s").select("q", "provider_id", "response_id", "pos"))
-            .unionByName(name_in_q.join(cat, "n").select("q", "provider_id", "response_id", "pos")))
-    first = hits.groupBy("q").agg(
-        F.min_by("provider_id", F.struct("response_id", "pos")).alias("provider_id"))
+    fund = F.struct("response_id", "pos", "provider_id")
+    by_name = cat.filter(F.col("n").isNotNull()).groupBy("n").agg(F.min(fund).alias("f"))
+    by_symbol = cat.filter(F.col("s").isNotNull()).groupBy("s").agg(F.min(fund).alias("f"))
+    hits = (q_in_name.unionByName(name_in_q).join(by_name, "n").select("q", "f").unionByName(short)
+            .unionByName(q_in_symbol.join(by_symbol, "s").select("q", "f")))
+    first = hits.groupBy("q").agg(F.min("f")["provider_id"].alias("provider_id"))
     return reqs.join(first, "q", "left").select("request_id", "query", "provider_id")
 
 
@@ -102,49 +111,77 @@ def _words(s: Column) -> Column:
     return F.filter(F.split(s, r"(?U)\s+"), lambda w: w != "")
 
 
-def name_score(q: Column, n: Column) -> Column:
-    """100 equal, 80 query inside name, else 60 x share of query words found inside a name word."""
-    qw, nw = _words(q), _words(n)
-    found = F.size(F.filter(qw, lambda w: F.exists(nw, lambda x: x.contains(w))))
-    partial = F.when(F.size(qw) > 0, F.lit(60.0) * found / F.size(qw)).otherwise(F.lit(0.0))
-    return (F.when(q == n, F.lit(100.0)).when(n.contains(q), F.lit(80.0)).otherwise(partial))
+def _set_keys(words: Column) -> Column:
+    """Every set of the given distinct sorted words: its words in order, each after a space."""
+    return F.aggregate(words, F.array(F.lit("")), lambda sets, w: F.concat(sets, F.transform(sets, lambda s: F.concat(s, F.lit(" "), w))))
+
+
+def _partial_matches(qs: DataFrame, names: DataFrame, min_score: float) -> DataFrame:
+    """For each query ``q``, the share of its words found in a name, times 60, and the first of the best names.
+
+    ``names`` has each name ``n`` once with its first fund ``first``. A name counts as the set of
+    query words that it holds, so names with equal sets are one. The best name of a query is the first
+    one that holds the largest set of its words: names are listed by all their sets, queries look theirs
+    up, and no query is paired with every name of a common word. Names and queries of very many
+    words are compared one by one, if they share one of the query's rarest words.
+    """
+    asked = qs.select("q", F.array_sort(_words(F.col("q"))).alias("words"))
+    bags = asked.select("words").distinct().withColumn("distinct_words", F.array_distinct("words"))
+    n_words = names.select("n", "first", F.explode(F.array_distinct(_words(F.col("n")))).alias("nword"))
+    vocab = containment_pairs(bags.select(F.explode("distinct_words").alias("needle")), n_words.select(F.col("nword").alias("text")))
+    held = (n_words.join(vocab.withColumnRenamed("text", "nword"), "nword")
+            .groupBy("n").agg(F.min("first").alias("first"), F.array_sort(F.collect_set("needle")).alias("held")))
+    sets = materialize(held.groupBy("held").agg(F.min("first").alias("first")))
+
+    def score(found):
+        return F.lit(60.0) * found / F.size("words")
+
+    few = F.size("distinct_words") <= MAX_SET_WORDS
+    by_set = (sets.filter(F.size("held") <= MAX_SET_WORDS).select("first", F.explode(_set_keys(F.col("held"))).alias("key"))
+              .groupBy("key").agg(F.min("first").alias("first")))
+    looked_up = (bags.filter(few).select("words", F.explode(_set_keys(F.col("distinct_words"))).alias("key"))
+                 .withColumn("found", F.size(F.filter("words", lambda w: F.array_contains(F.split("key", " "), w))))
+                 .filter((F.col("found") > 0) & (score(F.col("found")) > min_score))
+                 .join(by_set, "key").select("words", "found", "first"))
+
+    # A name that scores enough misses fewer words than this, so it holds at least one of that many rarest words.
+    listed = sets.select("held", "first", F.explode("held").alias("word"))
+    rarity = listed.groupBy("word").agg(F.count("*").alias("names"))
+    rarest = Window.partitionBy("words").orderBy(F.coalesce("names", F.lit(0)), "word")
+    probes = (bags.select("words", few.alias("few"), F.explode("words").alias("word")).join(rarity, "word", "left")
+              .withColumn("rank", F.row_number().over(rarest))
+              .filter(F.col("rank") <= F.ceil(F.size("words") * (1 - min_score / 60))).select("words", "few", "word").distinct())
+    compared = (probes.filter("few").join(listed.filter(F.size("held") > MAX_SET_WORDS), "word")
+                .unionByName(probes.filter("NOT few").join(listed, "word"))
+                .select("words", F.size(F.filter("words", lambda w: F.array_contains("held", w))).alias("found"), "first"))
+
+    best = (looked_up.unionByName(compared).groupBy("words")
+            .agg(F.max("found").alias("found"), F.min_by("first", F.struct(-F.col("found"), "first")).alias("first")))
+    return asked.join(best, "words").select("q", score(F.col("found")).alias("score"), "first")
 
 
 def fund_name_match(requests: DataFrame, registry: DataFrame, min_score: float = 30.0) -> DataFrame:
     """Best registry fund per request by name score; the score must exceed ``min_score``.
 
-    A score over 30 needs more than half of the query's words. So every fund that
-    can qualify contains at least one of the query's ``ceil(w/2)`` rarest words,
-    and only for those words are names listed. How rare a word is comes from an index that
-    counts the names of each registry word. Candidates are then scored on all words.
+    A name equal to the query scores 100, one that contains it 80, any other 60 x the share of query
+    words found inside a name word. So only queries that no name contains are matched by their words.
     """
     q = F.regexp_replace(F.lower(F.col("query")), "_", " ")
     reqs = requests.select("request_id", q.alias("q"))
     qs = reqs.filter(F.size(_words(F.col("q"))) > 0).select("q").distinct()
-    reg = registry.select("run", "page_id", "item_no", F.lower("name").alias("n"))
-
-    q_words = qs.select("q", F.posexplode(_words(F.col("q"))).alias("wpos", "qword"))
-    n_words = reg.select("n").distinct().select("n", F.explode(F.array_distinct(_words(F.col("n")))).alias("nword"))
-    vocab = containment_pairs(q_words.select(F.col("qword").alias("needle")),
-                              n_words.select(F.col("nword").alias("text"))) \
-        .select(F.col("needle").alias("qword"), F.col("text").alias("nword"))
-    word_names = n_words.groupBy("nword").agg(F.count("*").alias("names"))
-    rarity = vocab.join(word_names, "nword").groupBy("qword").agg(F.sum("names").alias("hits"))
-    ranked = (q_words.join(rarity, "qword")
-              .withColumn("nw", F.size(_words(F.col("q")))))
-    # Keep each query's ceil(w/2) rarest word positions as probes.
-    w = Window.partitionBy("q").orderBy("hits", "wpos")
-    probes = (ranked.withColumn("rk", F.row_number().over(w))
-              .filter(F.col("rk") <= F.ceil(F.col("nw") / 2)).select("q", "qword").distinct())
-    cand_names = probes.join(vocab, "qword").join(n_words, "nword").select("q", "n").distinct()
-    scored = (cand_names.join(reg, "n")
-              .withColumn("score", name_score(F.col("q"), F.col("n")))
-              .filter(F.col("score") > min_score))
-    best = scored.groupBy("q").agg(F.max_by(
-        F.struct("run", "score"),
-        F.struct("score", (-F.col("page_id")).alias("p"), (-F.col("item_no")).alias("i"))).alias("b"))
+    names = registry.filter(F.col("name").isNotNull()).groupBy(F.lower("name").alias("n")).agg(
+        F.min(F.struct("page_id", "item_no", "run")).alias("first"))
+    equal = F.col("needle") == F.col("text")
+    whole = (containment_pairs(qs.select(F.col("q").alias("needle")), names.select(F.col("n").alias("text")))
+             .join(names.withColumnRenamed("n", "text"), "text")
+             .groupBy(F.col("needle").alias("q"))
+             .agg(F.max(F.when(equal, 100.0).otherwise(80.0)).alias("score"),
+                  F.coalesce(F.min(F.when(equal, F.col("first"))), F.min("first")).alias("first")))
+    scored = materialize(qs.join(whole, "q", "left"))
+    partial = _partial_matches(scored.filter("score IS NULL"), names, min_score)
+    best = scored.filter("score IS NOT NULL").unionByName(partial).filter(F.col("score") > min_score)
     return reqs.join(best, "q", "left").select(
-        "request_id", F.col("b.run").alias("run"), F.col("b.score").alias("score"))
+        "request_id", F.col("first.run").alias("run"), F.when(F.col("first").isNotNull(), F.col("score")).alias("score"))
 
 
 # ---------------------------------------------------------------- ids and resolution

@@ -53,3 +53,58 @@ def test_common_words_list_no_names(spark):
     requests = spark.createDataFrame([(1, "fondo alfa33 renta5"), (2, "renta3 fondo")], "request_id bigint, query string")
     got = {r.request_id: (r.run, r.score) for r in mt.fund_name_match(requests, registry).collect()}
     assert got == {1: ("33-1", 100.0), 2: ("3-1", 60.0)}
+
+
+def _most_rows(df) -> int:
+    """The most rows that any operator of the plan of ``df`` put out in its last run."""
+    def outputs(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from outputs(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from outputs(plan.plan())
+        metric = plan.metrics().get("numOutputRows")
+        if metric.isDefined():
+            yield metric.get().value()
+        for i in range(plan.children().size()):
+            yield from outputs(plan.children().apply(i))
+
+    df._jdf.collectToPython()
+    return max(outputs(df._jdf.queryExecution().executedPlan()))
+
+
+def test_queries_of_common_words_are_not_paired_with_all_their_names(spark):
+    """Every name and query holds ``renta`` and ``plus``, and no two names are equal."""
+    registry = spark.createDataFrame([(f"{i}-1", 1, i, f"renta casa{i:03} plus") for i in range(400)],
+                                     "run string, page_id bigint, item_no int, name string")
+    requests = spark.createDataFrame([(i, f"plus renta otra{i:03}") for i in range(400)], "request_id bigint, query string")
+    matched = mt.fund_name_match(requests, registry)
+    assert _most_rows(matched) < 400 * 400 / 10
+    assert {(r.run, r.score) for r in matched.collect()} == {("0-1", 40.0)}
+
+
+def test_name_match_equals_all_pairs(spark):
+    """Short and long names and queries, with repeated words and words inside others, against every pair."""
+    rnd = random.Random(5)
+    words = ["a", "fi", "fija", "renta", "plus", "ii", "iii", "uf", "corto", "plazo", "mixto", "rentas", "b", "c1", "d2", "e3", "f4", "g5"]
+
+    def phrase():
+        return " ".join(rnd.choice(words) for _ in range(rnd.choice([1, 2, 3, 4, 5, 16, 30])))
+
+    names, queries = [phrase() for _ in range(150)], [phrase() for _ in range(150)]
+    registry = spark.createDataFrame([(f"{i}-1", 1, i, n) for i, n in enumerate(names)],
+                                     "run string, page_id bigint, item_no int, name string")
+    requests = spark.createDataFrame(list(enumerate(queries)), "request_id bigint, query string")
+
+    def score(q, n):
+        if q == n:
+            return 100.0
+        if q in n:
+            return 80.0
+        return 60.0 * sum(any(w in x for x in n.split()) for w in q.split()) / len(q.split())
+
+    want = {}
+    for i, q in enumerate(queries):
+        best, first = max((score(q, n), -k) for k, n in enumerate(names))
+        want[i] = (f"{-first}-1", best) if best > 30 else (None, None)
+    assert {r.request_id: (r.run, r.score) for r in mt.fund_name_match(requests, registry).collect()} == want
