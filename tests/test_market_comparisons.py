@@ -10,7 +10,7 @@ import json
 import os
 
 import pytest
-from helpers import assert_same, duckdb_over
+from helpers import assert_same, duckdb_over, most_rows
 
 from fondolake.operators import currencies as cu
 from fondolake.operators import peers as p
@@ -138,6 +138,17 @@ def test_overlap_compares_latest_reports_by_instrument(spark):
         pf.fund_overlap(weights, 0)
 
 
+def test_overlap_exchanges_no_pairs_of_funds(spark):
+    """All funds hold the same 20 instruments: 7,140 pairs, each with 20 instruments in common."""
+    weights = spark.createDataFrame([(f"{f:03}", T0.date(), f"bono {i}", 0.05) for f in range(120) for i in range(20)],
+                                    "rut string, month date, instrument string, weight double")
+    overlaps = pf.fund_overlap(weights)
+    assert most_rows(overlaps) <= 120 * 119 // 2
+    assert {(r["shared"], round(r["overlap"], 9)) for r in overlaps.collect()} == {(20, 1.0)}
+    pairs = {(r["rut_a"], r["rut_b"]) for r in pf.fund_overlap(weights, block_funds=25).collect()}
+    assert len(pairs) == 120 * 119 // 2 and all(a < b for a, b in pairs)
+
+
 # ------------------------------------------------------------------ equity records
 
 def test_record_groups_match_the_single_analyses(spark, sf001):

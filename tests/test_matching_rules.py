@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from helpers import most_rows
+
 from fondolake.operators import matching as mt
 
 
@@ -55,31 +57,13 @@ def test_common_words_list_no_names(spark):
     assert got == {1: ("33-1", 100.0), 2: ("3-1", 60.0)}
 
 
-def _most_rows(df) -> int:
-    """The most rows that any operator of the plan of ``df`` put out in its last run."""
-    def outputs(plan):
-        kind = plan.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            yield from outputs(plan.executedPlan())
-        elif kind.endswith("QueryStageExec"):
-            yield from outputs(plan.plan())
-        metric = plan.metrics().get("numOutputRows")
-        if metric.isDefined():
-            yield metric.get().value()
-        for i in range(plan.children().size()):
-            yield from outputs(plan.children().apply(i))
-
-    df._jdf.collectToPython()
-    return max(outputs(df._jdf.queryExecution().executedPlan()))
-
-
 def test_queries_of_common_words_are_not_paired_with_all_their_names(spark):
     """Every name and query holds ``renta`` and ``plus``, and no two names are equal."""
     registry = spark.createDataFrame([(f"{i}-1", 1, i, f"renta casa{i:03} plus") for i in range(400)],
                                      "run string, page_id bigint, item_no int, name string")
     requests = spark.createDataFrame([(i, f"plus renta otra{i:03}") for i in range(400)], "request_id bigint, query string")
     matched = mt.fund_name_match(requests, registry)
-    assert _most_rows(matched) < 400 * 400 / 10
+    assert most_rows(matched) < 400 * 400 / 10
     assert {(r.run, r.score) for r in matched.collect()} == {("0-1", 40.0)}
 
 
