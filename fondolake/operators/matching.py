@@ -20,7 +20,7 @@ from fondolake.session import materialize
 GRAM = 3
 # Lengths of the n-grams that needles are probed with: each needle takes the longest one that it can hold.
 PROBE_GRAMS = (1, 2, 3, 4, 8, 16, 32)
-# A name or query with more distinct words than this is not looked up by all sets of its words.
+# A query with more distinct words than this is not looked up by all sets of its words.
 MAX_SET_WORDS = 12
 
 
@@ -43,6 +43,9 @@ def containment_pairs(needles: DataFrame, texts: DataFrame) -> DataFrame:
     ``text``; both are de-duplicated first. Each needle is probed only with its
     n-gram that the fewest texts contain. The n-grams are about half as long as the
     needle or longer, so that few texts hold one without holding the needle.
+
+    A small table of texts has hundreds of times as many n-grams, which Spark would still take for small
+    and copy to every worker. The hints make it exchange them by n-gram.
     """
     nd = needles.select("needle").filter(F.col("needle").isNotNull() & (F.length("needle") > 0)).distinct()
     tx = texts.select("text").filter(F.col("text").isNotNull() & (F.length("text") > 0)).distinct()
@@ -52,12 +55,13 @@ def containment_pairs(needles: DataFrame, texts: DataFrame) -> DataFrame:
     needle_grams = nd.select("needle", F.explode(F.array_distinct(_grams(F.col("needle"), k))).alias("gram"))
     # One aggregate per needle: its rarest gram (``min_by`` skips grams no text holds),
     # and whether every one of its grams occurs in some text; if not, it cannot match.
-    probes = (needle_grams.join(freq, "gram", "left")
+    probes = (needle_grams.join(freq.hint("merge"), "gram", "left")
               .groupBy("needle").agg(F.min_by("gram", F.when(F.col("df").isNotNull(), F.struct("df", "gram")))
                                      .alias("gram"),
                                      F.count("df").alias("grams_found"), F.count("*").alias("grams_total"))
               .filter(F.col("grams_found") == F.col("grams_total")).select("needle", "gram"))
-    cands = probes.join(text_grams, "gram").select("needle", "text")
+    probed = text_grams.join(probes, "gram", "left_semi")  # so few n-grams are exchanged
+    cands = probes.join(probed.hint("merge"), "gram").select("needle", "text")
     return cands.filter(F.col("text").contains(F.col("needle")))
 
 
@@ -112,23 +116,29 @@ def _words(s: Column) -> Column:
 
 
 def _set_keys(words: Column) -> Column:
-    """Every set of the given distinct sorted words: its words in order, each after a space."""
+    """Every set of the given distinct words: its words in order, each after a space."""
     return F.aggregate(words, F.array(F.lit("")), lambda sets, w: F.concat(sets, F.transform(sets, lambda s: F.concat(s, F.lit(" "), w))))
 
 
+def _words_and_pairs(words: Column) -> Column:
+    """Each of the given sorted words, and each two of them with a space between."""
+    return F.flatten(F.transform(words, lambda w, i: F.concat(F.array(w), F.transform(
+        F.slice(words, i + 2, F.size(words)), lambda other: F.concat(w, F.lit(" "), other)))))
+
+
 def _partial_matches(qs: DataFrame, names: DataFrame, min_score: float) -> DataFrame:
     """For each query ``q``, the share of its words found in a name, times 60, and the first of the best names.
 
     ``names`` has each name ``n`` once with its first fund ``first``. A name counts as the set of
     query words that it holds, so names with equal sets are one. The best name of a query is the first
-    one that holds the largest set of its words: names are listed by all their sets, queries look theirs
-    up, and no query is paired with every name of a common word. Names and queries of very many
-    words are compared one by one, if they share one of the query's rarest words.
+    one that holds the largest set of its words. Sets are taken from the queries, as a name can hold many
+    words that no query has together, and each is looked up once, among the names that hold its two rarest
+    words. Queries of very many words are compared with each name that holds one of their rarest words.
     """
     asked = qs.select("q", F.array_sort(_words(F.col("q"))).alias("words"))
-    bags = asked.select("words").distinct().withColumn("distinct_words", F.array_distinct("words"))
+    bags = asked.select("words").distinct()
     n_words = names.select("n", "first", F.explode(F.array_distinct(_words(F.col("n")))).alias("nword"))
-    vocab = containment_pairs(bags.select(F.explode("distinct_words").alias("needle")), n_words.select(F.col("nword").alias("text")))
+    vocab = containment_pairs(bags.select(F.explode("words").alias("needle")), n_words.select(F.col("nword").alias("text")))
     held = (n_words.join(vocab.withColumnRenamed("text", "nword"), "nword")
             .groupBy("n").agg(F.min("first").alias("first"), F.array_sort(F.collect_set("needle")).alias("held")))
     sets = materialize(held.groupBy("held").agg(F.min("first").alias("first")))
@@ -136,24 +146,27 @@ def _partial_matches(qs: DataFrame, names: DataFrame, min_score: float) -> DataF
     def score(found):
         return F.lit(60.0) * found / F.size("words")
 
-    few = F.size("distinct_words") <= MAX_SET_WORDS
-    by_set = (sets.filter(F.size("held") <= MAX_SET_WORDS).select("first", F.explode(_set_keys(F.col("held"))).alias("key"))
+    listed = sets.select("held", "first", F.explode("held").alias("word"))
+    rarity = listed.groupBy("word").agg(F.count("*").alias("names"))
+    known = materialize(bags.select("words", F.explode(F.array_distinct("words")).alias("word")).join(rarity, "word")
+                        .groupBy("words").agg(F.array_sort(F.collect_list(F.struct("names", "word")))["word"].alias("known")))
+    few = F.size("known") <= MAX_SET_WORDS
+
+    wanted = (known.filter(few).select("words", F.explode(_set_keys(F.col("known"))).alias("key"))
+              .withColumn("found", F.size(F.filter("words", lambda w: F.array_contains(F.split("key", " "), w))))
+              .filter((F.col("found") > 0) & (score(F.col("found")) > min_score)))
+    keys = wanted.select("key").distinct().withColumn("set", F.split(F.ltrim("key"), " "))
+    by_set = (keys.withColumn("probe", F.array_join(F.array_sort(F.slice("set", 1, 2)), " "))
+              .join(sets.select("held", "first", F.explode(_words_and_pairs(F.col("held"))).alias("probe")).hint("merge"), "probe")
+              .filter(F.forall("set", lambda w: F.array_contains("held", w)))
               .groupBy("key").agg(F.min("first").alias("first")))
-    looked_up = (bags.filter(few).select("words", F.explode(_set_keys(F.col("distinct_words"))).alias("key"))
-                 .withColumn("found", F.size(F.filter("words", lambda w: F.array_contains(F.split("key", " "), w))))
-                 .filter((F.col("found") > 0) & (score(F.col("found")) > min_score))
-                 .join(by_set, "key").select("words", "found", "first"))
+    looked_up = wanted.join(by_set, "key").select("words", "found", "first")
 
     # A name that scores enough misses fewer words than this, so it holds at least one of that many rarest words.
-    listed = sets.select("held", "first", F.explode("held").alias("word"))
-    rarity = listed.groupBy("word").agg(F.count("*").alias("names"))
-    rarest = Window.partitionBy("words").orderBy(F.coalesce("names", F.lit(0)), "word")
-    probes = (bags.select("words", few.alias("few"), F.explode("words").alias("word")).join(rarity, "word", "left")
-              .withColumn("rank", F.row_number().over(rarest))
-              .filter(F.col("rank") <= F.ceil(F.size("words") * (1 - min_score / 60))).select("words", "few", "word").distinct())
-    compared = (probes.filter("few").join(listed.filter(F.size("held") > MAX_SET_WORDS), "word")
-                .unionByName(probes.filter("NOT few").join(listed, "word"))
-                .select("words", F.size(F.filter("words", lambda w: F.array_contains("held", w))).alias("found"), "first"))
+    missing = F.ceil(F.size("words") * max(1 - min_score / 60, 0.0)).cast("int")
+    compared = (known.filter(~few).select("words", F.explode(F.slice("known", 1, missing)).alias("word")).join(listed.hint("merge"), "word")
+                .select("words", F.size(F.filter("words", lambda w: F.array_contains("held", w))).alias("found"), "first")
+                .filter(score(F.col("found")) > min_score))
 
     best = (looked_up.unionByName(compared).groupBy("words")
             .agg(F.max("found").alias("found"), F.min_by("first", F.struct(-F.col("found"), "first")).alias("first")))

@@ -79,8 +79,8 @@ def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, tol: float =
     return len(g)
 
 
-def most_rows(df) -> int:
-    """The most rows that any operator of the plan of ``df`` put out in its last run."""
+def most_rows(df, operator: str = "") -> int:
+    """The most rows that any operator, or any whose name starts with ``operator``, of the plan of ``df`` put out in its last run."""
     def outputs(plan):
         kind = plan.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
@@ -88,10 +88,10 @@ def most_rows(df) -> int:
         elif kind.endswith("QueryStageExec"):
             yield from outputs(plan.plan())
         metric = plan.metrics().get("numOutputRows")
-        if metric.isDefined():
+        if metric.isDefined() and kind.startswith(operator):
             yield metric.get().value()
         for i in range(plan.children().size()):
             yield from outputs(plan.children().apply(i))
 
     df._jdf.collectToPython()
-    return max(outputs(df._jdf.queryExecution().executedPlan()))
+    return max(outputs(df._jdf.queryExecution().executedPlan()), default=0)

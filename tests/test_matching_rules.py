@@ -48,6 +48,16 @@ def test_containment_pairs_equal_brute_force(spark):
     assert got == want
 
 
+def test_containment_copies_no_ngrams_to_workers(spark):
+    """Short texts make many n-grams, which are exchanged rather than copied whole to every worker."""
+    texts = spark.createDataFrame([(f"fondo mutuo casa{i:03} renta fija corporativa",) for i in range(300)], "text string")
+    needles = spark.createDataFrame([(f"casa{i:03} renta",) for i in range(0, 600, 2)], "needle string")
+    pairs = mt.containment_pairs(needles, texts)
+    assert most_rows(pairs, "BroadcastExchange") <= 600
+    assert {(r.needle, r.text) for r in pairs.collect()} == {
+        (f"casa{i:03} renta", f"fondo mutuo casa{i:03} renta fija corporativa") for i in range(0, 300, 2)}
+
+
 def test_common_words_list_no_names(spark):
     """Every name holds the word ``fondo``; a query lists only the names of its rarer words."""
     names = [(f"{i}-1", 1, i, f"fondo alfa{i} renta{i % 7}") for i in range(60)]
@@ -67,6 +77,17 @@ def test_queries_of_common_words_are_not_paired_with_all_their_names(spark):
     assert {(r.run, r.score) for r in matched.collect()} == {("0-1", 40.0)}
 
 
+def test_names_that_hold_many_query_words_are_not_listed_by_all_their_sets(spark):
+    """Each name holds eleven query words, of which every query has two."""
+    parts = ["abcdefghijkl"[i:i + 3] for i in range(10)]
+    registry = spark.createDataFrame([(f"{i}-1", 1, i, f"casa{i:03} abcdefghijkl") for i in range(200)],
+                                     "run string, page_id bigint, item_no int, name string")
+    requests = spark.createDataFrame([(i, f"{parts[i % 10]} casa{i:03}") for i in range(200)], "request_id bigint, query string")
+    matched = mt.fund_name_match(requests, registry)
+    assert most_rows(matched) < 200 * 2 ** 11 / 10
+    assert {r.request_id: (r.run, r.score) for r in matched.collect()} == {i: (f"{i}-1", 60.0) for i in range(200)}
+
+
 def test_name_match_equals_all_pairs(spark):
     """Short and long names and queries, with repeated words and words inside others, against every pair."""
     rnd = random.Random(5)
