@@ -94,8 +94,8 @@ def fund_name_match(spark: SparkSession, base: str) -> DataFrame:
 
 def fund_resolve(spark: SparkSession, base: str) -> DataFrame:
     requests = read_table(spark, base, "fund_requests")
-    catalog = _catalog(spark, base)
-    registry = _registry(spark, base)
+    catalog = materialize(_catalog(spark, base))
+    registry = materialize(_registry(spark, base))
     return mt.fund_resolve(requests, mt.provider_match(requests, catalog), catalog, registry,
                            mt.fund_name_match(requests, registry))
 
