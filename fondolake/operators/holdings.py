@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fondolake.functions import rules
-from fondolake.functions.columns import first_rule, latest_by, parse_float
+from fondolake.functions.columns import computed_once, first_rule, latest_by, parse_float, strip_ws
 
 ALLOCATION_TOP = 15
 BASIC_ALLOCATION_TOP = 10
@@ -24,15 +24,11 @@ DEFAULT_AS_OF = _dt.date(2024, 12, 31)
 PERIOD_LOOKBACK_DAYS = 30
 
 
-def strip_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
-
 def amount_value(text: Column) -> Column:
     """Dots dropped, comma read as a point, then the last number (signs are lost)."""
     t = F.replace(F.replace(text, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
     found = F.regexp_extract_all(t, F.lit(r"(\d+\.?\d*)"), 1)
-    return parse_float(F.try_element_at(found, F.lit(-1)))
+    return F.try_element_at(found, F.lit(-1)).try_cast("double")
 
 
 def percent_value(text: Column) -> Column:
@@ -69,8 +65,8 @@ def holdings_resolve(overlay: DataFrame, key: str = "rut", keep: Sequence[str] =
     name = F.when(name != "", name)
     amounts = F.transform(cells, amount_value)
     nonzero = F.filter(amounts, lambda a: a.isNotNull() & (a != 0))
-    col_amount = amount_value(F.col("amount_cell"))
-    amount = F.coalesce(F.when(col_amount != 0, col_amount), F.get(nonzero, 0), F.lit(0.0))
+    col_amount = computed_once(amount_value(F.col("amount_cell")), lambda a: F.when(a != 0, a))
+    amount = F.coalesce(col_amount, F.get(nonzero, 0), F.lit(0.0))
     pct = F.coalesce(percent_value(F.col("pct_cell")),
                      F.get(F.filter(F.transform(cells, percent_value), lambda p: p.isNotNull()), 0))
     return overlay.select(

@@ -10,15 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fondolake.functions import rules
-from fondolake.functions.columns import contains_any
+from fondolake.functions.columns import computed_once, first_rule, strip_ws
 
 _REGEX_OF = {"\t": "\t", ";": ";", ",": ",", "|": r"\|"}
 
 
-def strip_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
-
 def _count(c: Column, ch: str) -> Column:
     return F.length(c) - F.length(F.replace(c, F.lit(ch), F.lit("")))
 
@@ -40,12 +36,7 @@ def split_by(text: Column, d: Column) -> Column:
 
 
 def header_role(cell: Column) -> Column:
-    c = F.lower(strip_ws(cell))
-    expr = None
-    for role, words in rules.HEADER_ROLES:
-        cond = contains_any(c, words)
-        expr = F.when(cond, role) if expr is None else expr.when(cond, role)
-    return expr
+    return computed_once(F.lower(strip_ws(cell)), lambda c: first_rule(c, rules.HEADER_ROLES))
 
 
 ROLES = ("instrument", "issuer", "amount", "percentage")
@@ -55,21 +46,21 @@ def holdings_file_scan(files: DataFrame) -> DataFrame:
     """Kept lines of every file with their cells and the cells of each header role."""
     c = strip_ws(F.col("content"))
     staged = files.select("file_id", "rut", "source_rank", c.alias("c")).withColumn("d", delimiter(F.col("c")))
-    lines = F.split(F.col("c"), "\n")
-    header = split_by(F.get(lines, 0), F.col("d"))
+    header = split_by(F.substring_index("c", "\n", 1), F.col("d"))
     roles = F.transform(header, lambda h, i: F.named_struct(F.lit("role"), header_role(h), F.lit("i"), i))
 
     def role_index(role):
-        return F.array_max(F.transform(F.filter(roles, lambda r: r["role"] == role), lambda r: r["i"]))
+        return F.array_max(F.transform(F.filter("roles", lambda r: r["role"] == role), lambda r: r["i"]))
 
     # Header roles are resolved once per file, in their own projection: next to the
-    # generator they would be evaluated again for every exploded line.
-    staged = staged.select(
-        "file_id", "rut", "source_rank", "d", lines.alias("lines"),
+    # generator they would be evaluated again for every exploded line. The outer form of
+    # explode keeps Spark from splitting every file once more to see whether it has lines.
+    staged = staged.withColumn("roles", roles).select(
+        "file_id", "rut", "source_rank", "d", F.split("c", "\n").alias("lines"),
         *[role_index(r).alias(f"{r}_idx") for r in ROLES],
     ).select(
         "file_id", "rut", "source_rank", "d", *[f"{r}_idx" for r in ROLES],
-        F.posexplode("lines").alias("line_no", "line"),
+        F.posexplode_outer("lines").alias("line_no", "line"),
     ).filter(F.col("line_no") > 0)
     cells = split_by(F.col("line"), F.col("d"))
     rut = F.col("rut")

@@ -1,4 +1,4 @@
-"""Fund lists and values pages of any length: right rows, each text parsed once."""
+"""Fund lists, holdings files and values pages of any length: right rows, each text parsed once."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import time
 from pyspark.sql import functions as F
 
 from fondolake.functions.columns import strip_ws
+from fondolake.plans.holdings import holding_files
 from fondolake.sources import regulator as rg
+from fondolake.sources.holdings import holdings_file_scan
 
 
 def _fund_list(page_id, first, n):
@@ -32,6 +34,12 @@ def test_one_long_fund_list_costs_no_more_than_many_short_ones(spark):
     assert long_seconds < 5 * short_seconds + 1
 
 
+def test_holdings_files_are_split_only_after_they_are_dealt_out(spark, sf001):
+    plan = holdings_file_scan(holding_files(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    before = plan[plan.index("Exchange hashpartitioning(file_id"):]
+    assert "split(" not in before
+
+
 def test_metrics_alone_equal_the_metrics_of_the_whole_scan(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/fund_pages.parquet")
     whole = {tuple(r) for r in rg.financial_table_scan(pages).filter(~F.col("metric").rlike("^(data|pct)_")).collect()}
