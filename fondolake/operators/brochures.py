@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fondolake.functions import rules
-from fondolake.functions.columns import comma_decimal, contains_any, first_rule, parse_float
+from fondolake.functions.columns import comma_decimal, computed_once, contains_any, first_rule, parse_float
 from fondolake.operators.composition import composition
 
 # Share of the twelve scored fields needed for each confidence level.
@@ -86,21 +86,14 @@ def _profile_line(lines: Column) -> Column:
 
 
 def investor_profile(lines: Column) -> Column:
-    line = _profile_line(lines)
-    expr = None
-    for profile, _, words in rules.PROFILE_RULES:
-        cond = contains_any(line, words)
-        expr = F.when(cond, profile) if expr is None else expr.when(cond, profile)
-    return expr
+    return computed_once(_profile_line(lines), lambda line: first_rule(
+        line, [(profile, words) for profile, _, words in rules.PROFILE_RULES]))
 
 
 def tolerance(text: Column, lines: Column) -> Column:
-    line = _profile_line(lines)
-    expr = None
-    for _, tol, words in rules.PROFILE_RULES:
-        cond = contains_any(line, words)
-        expr = F.when(cond, tol) if expr is None else expr.when(cond, tol)
-    return F.coalesce(expr, first_rule(F.lower(text), rules.TOLERANCE_RULES))
+    implied = computed_once(_profile_line(lines), lambda line: first_rule(
+        line, [(tol, words) for _, tol, words in rules.PROFILE_RULES]))
+    return F.coalesce(implied, first_rule(F.lower(text), rules.TOLERANCE_RULES))
 
 
 def _horizon_of_line(low: Column) -> Column:
@@ -193,18 +186,16 @@ def _money(value: Column, currency: str) -> Column:
 
 def minimum_investment(lines: Column) -> Column:
     """struct(value, currency, display) from the first trigger line that, with the next three lines, states an amount."""
-    def amount(text, pattern, factor):
-        value = comma_decimal(F.regexp_replace(_rx(text, f"(?U){pattern}"), GROUPING, "")) * factor
-        return F.when(value > 0, value)
+    def amount(text, currency, pattern, factor):
+        number = F.regexp_replace(F.regexp_extract(text, f"(?U){pattern}", 1), GROUPING, "")
+        value = computed_once(number, lambda digits: comma_decimal(digits) * factor)
+        return computed_once(value, lambda v: F.when(v > 0, F.struct(
+            v.alias("value"), F.lit(currency).alias("currency"), _money(v, currency).alias("display"))))
 
     def stated(l):
         text = F.lower(F.array_join(F.transform(F.slice(lines, l["i"] + 1, F.lit(4)), lambda x: x["raw"]), " "))
-        found = []
-        for currency, *form in MINIMUM_FORMS:
-            value = amount(text, *form)
-            found.append(F.when(value.isNotNull(), F.struct(
-                value.alias("value"), F.lit(currency).alias("currency"), _money(value, currency).alias("display"))))
-        return F.when(contains_any(l["low"], rules.MINIMUM_WORDS), F.coalesce(*found))
+        return F.when(contains_any(l["low"], rules.MINIMUM_WORDS),
+                      computed_once(text, lambda t: F.coalesce(*(amount(t, *form) for form in MINIMUM_FORMS))))
 
     return first_value(lines, stated)
 

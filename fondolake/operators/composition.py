@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fondolake.functions.columns import comma_decimal
+from fondolake.functions.columns import comma_decimal, computed_once
 
 HEADING = (r"(?iU)^\s*(composici[oó]n|cartera de inversi|distribuci[oó]n de (la )?cartera"
            r"|principales (activos|instrumentos|inversiones|posiciones)|instrumentos?\b.*%)\D*$")
@@ -21,22 +21,19 @@ TOTAL = r"(?iU)^\s*(sub-?)?total\b"
 # How lines begin that state a return, a fee or another figure of the fund itself.
 FUND_FIGURE = (r"(?iU)^\s*(\d+\s*(años?|mes(es)?|d[ií]as?)\b|rentabilidad|retorno|tac\b|remuneraci[oó]n|comisi[oó]n"
                r"|gastos?\b|iva\b|patrimonio|duraci[oó]n|volatilidad|benchmark)")
+# Up to the first letter of a line, in the only way there is, so that lines that don't match are soon given up.
+TO_LETTER = r"[^\p{L}\n\r\x85\u2028\u2029]*+\p{L}"
 SHARE = r"(\d{1,3}(?:[.,]\d+)?)\s*%\s*$"
-NAMED_SHARE = r"(?U)^\s*(.*?\p{L}.*?)[\s:]+" + SHARE
-NAMED_AMOUNT = r"(?U)^\s*(.*?\p{L}.*?)[\s:]+[\d.,]+\s+" + SHARE
+NAMED_SHARE = rf"(?U)^\s*({TO_LETTER}.*?)[\s:]+" + SHARE
+NAMED_AMOUNT = rf"(?U)^\s*({TO_LETTER}.*?)[\s:]+[\d.,]+\s+" + SHARE
 GROUPED_AMOUNT = r"(?U)\p{L}.*\s(\d{1,3}([.,]\d{3})+|\d{5,})([.,]\d+)?\s+" + SHARE
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is read there."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _table_lines(lines: Column, heading: Column) -> Column:
     """The lines from the heading to the total; without a heading, all lines."""
     body = F.slice(lines, F.coalesce(heading["i"], F.lit(-1)) + 2, F.size(lines) + 1)
     total = F.get(F.filter(F.transform(body, lambda l: F.when(l["raw"].rlike(TOTAL), l["i"])), lambda i: i.isNotNull()), 0)
-    return _with(total, lambda end: F.filter(body, lambda l: end.isNull() | (l["i"] < end)))
+    return computed_once(total, lambda end: F.filter(body, lambda l: end.isNull() | (l["i"] < end)))
 
 
 def _shares(lines: Column, heading: Column) -> Column:
@@ -64,7 +61,7 @@ def composition(lines: Column) -> Column:
     ``lines`` is an array of lines with their number ``i`` and text ``raw``.
     """
     heading = F.get(F.filter(lines, lambda l: l["raw"].rlike(HEADING)), 0)
-    shares = _with(heading, lambda head: _shares(lines, head))
-    held = _with(shares, lambda table: _with(F.exists(table, lambda l: l["raw"].rlike(GROUPED_AMOUNT)),
+    shares = computed_once(heading, lambda head: _shares(lines, head))
+    held = computed_once(shares, lambda table: computed_once(F.exists(table, lambda l: l["raw"].rlike(GROUPED_AMOUNT)),
                                              lambda amounts: F.transform(table, lambda l: _holding(l, amounts))))
     return F.filter(held, lambda h: (F.length(h["name"]) > 1) & (h["weight"] > 0) & (h["weight"] <= 1))

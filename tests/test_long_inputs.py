@@ -7,6 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from fondolake.functions.columns import strip_ws
+from fondolake.plans.funds import fund_sources
 from fondolake.plans.holdings import holding_files
 from fondolake.sources import regulator as rg
 from fondolake.sources.holdings import holdings_file_scan
@@ -40,6 +41,12 @@ def test_holdings_files_are_split_only_after_they_are_dealt_out(spark, sf001):
     assert "split(" not in before
 
 
+def test_stored_brochures_leave_out_their_text(spark, sf001):
+    stored = fund_sources(spark, sf001, store=False).brochures.columns
+    assert "holdings" in stored
+    assert not {"text", "top_holdings", "holdings_detail"} & set(stored)
+
+
 def test_metrics_alone_equal_the_metrics_of_the_whole_scan(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/fund_pages.parquet")
     whole = {tuple(r) for r in rg.financial_table_scan(pages).filter(~F.col("metric").rlike("^(data|pct)_")).collect()}
