@@ -52,7 +52,7 @@ def fund_sources(spark: SparkSession, base: str, store: bool = True) -> FundSour
     registry = materialize(rg.registry_dedup(rg.registry_scan(read_table(spark, base, "registry_pages"))))
     facts = b.brochure_facts(document_text_scan(read_table(spark, base, "brochure_pages"))).select(*fd.BROCHURE_FIELDS)
     lines = h.holdings_resolve(h.holdings_overlay(holdings_file_scan(holding_files(spark, base))))
-    financial = rg.financial_table_scan(pages, extras=False).filter(F.col("metric") == "rentabilidad_anual").select(
+    financial = rg.financial_table_scan(pages, extras=False, metrics=["rentabilidad"]).filter(F.col("metric") == "rentabilidad_anual").select(
         "rut", F.col("value").alias("annual_return"))
     return FundSources(
         catalog=catalog, registry=registry,

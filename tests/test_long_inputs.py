@@ -58,3 +58,17 @@ def test_white_space_is_what_the_pattern_takes(spark):
     texts = [(f"{chr(c)}{chr(c)}a {chr(c)} b{chr(c)}",) for c in range(1, 0x3100) if not 0xD800 <= c < 0xE000] + [("",), (" \n",), (None,)]
     rows = spark.createDataFrame(texts, "t string").select(strip_ws(F.col("t")), F.regexp_replace("t", r"(?U)^\s+|\s+$", "")).collect()
     assert all(got == want for got, want in rows)
+
+
+def test_yearly_returns_are_read_from_rows_with_a_percent_sign_only(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/fund_pages.parquet")
+    whole = {tuple(r) for r in rg.financial_table_scan(pages).filter(F.col("metric").startswith("rentabilidad")).collect()}
+    returns = rg.financial_table_scan(pages, extras=False, metrics=["rentabilidad"])
+    assert whole and {tuple(r) for r in returns.collect()} == whole
+    assert "Contains(tr" in returns._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_page_headings_are_read_twice_at_most(spark, sf001):
+    """Once to see whether a page has a name, and once for the name."""
+    plan = rg.entity_page_scan(spark.read.parquet(f"{sf001}/fund_pages.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"(?is)<title\b") <= 4  # each time a pattern to test and one to extract
