@@ -7,6 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from fondolake.functions.columns import strip_ws
+from fondolake.operators import funds
 from fondolake.plans.funds import fund_sources
 from fondolake.plans.holdings import holding_files
 from fondolake.sources import regulator as rg
@@ -72,3 +73,11 @@ def test_page_headings_are_read_twice_at_most(spark, sf001):
     """Once to see whether a page has a name, and once for the name."""
     plan = rg.entity_page_scan(spark.read.parquet(f"{sf001}/fund_pages.parquet"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(r"(?is)<title\b") <= 4  # each time a pattern to test and one to extract
+
+
+def test_holdings_lines_are_read_once_for_lists_and_totals(spark):
+    lines = spark.createDataFrame([("1", 1, "A", 1.0), ("1", 2, "B", 3.0), ("1", 3, None, 9.0), ("2", 1, "C", 0.0), (None, 1, "D", 1.0)],
+                                  "rut string, line_no int, name string, amount double")
+    listed = funds.holdings_composition(lines)
+    assert [(r.rut, r.file_holdings, [tuple(h) for h in r.file_composition]) for r in listed.collect()] == [("1", 2, [("B", 0.75), ("A", 0.25)])]
+    assert listed._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
