@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fondolake.functions.columns import strip_ws
+
 # Decoded text shorter than this (after stripping) is treated as a scanned page set.
 MIN_DIRECT_CHARS = 100
 # OCR text is used from these pages only.
@@ -12,7 +14,7 @@ OCR_PAGES = (1, 3)
 
 
 def _stripped_length(c):
-    return F.length(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return F.length(strip_ws(c))
 
 
 def document_text_scan(pages: DataFrame) -> DataFrame:

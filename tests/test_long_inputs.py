@@ -11,6 +11,7 @@ from fondolake.operators import funds
 from fondolake.plans.funds import fund_sources
 from fondolake.plans.holdings import holding_files
 from fondolake.sources import regulator as rg
+from fondolake.sources.brochures import document_text_scan
 from fondolake.sources.holdings import holdings_file_scan
 
 
@@ -81,3 +82,11 @@ def test_holdings_lines_are_read_once_for_lists_and_totals(spark):
     listed = funds.holdings_composition(lines)
     assert [(r.rut, r.file_holdings, [tuple(h) for h in r.file_composition]) for r in listed.collect()] == [("1", 2, [("B", 0.75), ("A", 0.25)])]
     assert listed._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
+def test_white_space_inside_a_brochure_costs_its_length_only(spark):
+    text = "a" + " " * 150_000 + "b"
+    pages = spark.createDataFrame([(1, 1, "7", "A", text, None)], "doc_id long, page_no int, rut string, series string, text string, ocr_text string")
+    start = time.monotonic()
+    assert [(r.method, r.text) for r in document_text_scan(pages).collect()] == [("text", text)]
+    assert time.monotonic() - start < 5
