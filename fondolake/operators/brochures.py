@@ -216,8 +216,7 @@ def returns(lines: Column) -> Column:
     """
     def value_of(pattern):
         def value(l):
-            v = comma_decimal(_rx(l["raw"], pattern))
-            return F.when((l["windows"] > 0) & v.isNotNull(), v / 100)
+            return F.when(l["windows"] > 0, computed_once(_rx(l["raw"], pattern), comma_decimal) / 100)
         return value
 
     def coverage_of(pattern):

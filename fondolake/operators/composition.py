@@ -49,10 +49,11 @@ def _shares(lines: Column, heading: Column) -> Column:
 def _holding(line: Column, amounts: Column) -> Column:
     def part(group):
         with_amount = F.when(amounts, F.regexp_extract(line["raw"], NAMED_AMOUNT, group))
-        return F.coalesce(F.nullif(with_amount, F.lit("")), F.regexp_extract(line["raw"], NAMED_SHARE, group))
+        return computed_once(with_amount, lambda found: F.when(found != "", found).otherwise(
+            F.regexp_extract(line["raw"], NAMED_SHARE, group)))
 
     return F.struct(line["i"].alias("line_no"), F.regexp_replace(part(1), r"(?U)\s+", " ").alias("name"),
-                    (comma_decimal(part(2)) / 100).alias("weight"))
+                    (computed_once(part(2), comma_decimal) / 100).alias("weight"))
 
 
 def composition(lines: Column) -> Column:

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from fondolake.functions.columns import strip_ws
-from fondolake.operators import funds
+from fondolake.operators import brochures, funds
 from fondolake.plans.funds import fund_sources
 from fondolake.plans.holdings import holding_files
 from fondolake.sources import regulator as rg
@@ -90,3 +90,10 @@ def test_white_space_inside_a_brochure_costs_its_length_only(spark):
     start = time.monotonic()
     assert [(r.method, r.text) for r in document_text_scan(pages).collect()] == [("text", text)]
     assert time.monotonic() - start < 5
+
+
+def test_a_holding_is_matched_once_for_each_of_its_parts(spark):
+    docs = spark.createDataFrame([(1, "Cartera de inversiones\nBONO A  1.234.567  12,5%\nBONO B 7%")], "doc_id long, text string")
+    held = brochures.with_lines(docs).select(brochures.composition(F.col("_lines")).alias("h"))
+    assert [(h.name, h.weight) for h in held.first().h] == [("BONO A", 0.125), ("BONO B", 0.07)]
+    assert held._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == 4
