@@ -82,3 +82,19 @@ def test_resumed_fund_run_equals_the_first_batch(spark, data_dir, tmp_path):
     slices[1].write.mode("append").parquet(str(base / "fund_requests.parquet"))
     resumed = incremental_fund_run(spark, str(base), state).select(*columns)
     assert sorted(tuple(r) for r in resumed.collect()) == batch
+
+
+def test_small_files_of_requests_share_a_slice(spark, tmp_path):
+    from fondolake.streaming.feeds import run_fund_requests
+
+    base = str(tmp_path / "landing")
+    spark.range(30).selectExpr("id AS request_id", "'fondo' AS query").repartition(3).write.parquet(f"{base}/fund_requests.parquet")
+
+    def slices(name, **size):
+        out = run_fund_requests(spark, base, str(tmp_path / name), lambda spark, base, requests: requests, **size)
+        rows = spark.read.parquet(out)
+        assert sorted(r.request_id for r in rows.collect()) == list(range(30))
+        return rows.select("slice").distinct().count()
+
+    assert slices("together") == 1
+    assert slices("apart", slice_bytes=1) == 3
