nearest_vectors: let each vector meet a query once

Symptom: Shuffle and Python time grew faster than the table of vectors.
Evidence: Vectors were sent once for each of three hash tables, to groups of 5,000 rows; in a trial, 512 queries visited 86 % of 16,384 vectors, so each went to nearly every group and got up to 20 rows back from it. On 51,282 vectors the groups returned 1,557,489 rows, on 10,256 vectors 71,820.
Fix: Vectors are dealt out evenly, whatever their buckets, in larger groups with fewer scores held at once. Each group works out the buckets itself, and they still decide which vectors a query is compared with.
Effect: at 0.6 GB of input CPU 276 -> 179 s, shuffle 0.44 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 111 -> 103 MB; at 6 GB of input CPU 3154 -> 949 s, shuffle 20.75 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.77 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 436 -> 208 MB; with hot keys, at 0.6 GB of input CPU 290 -> 177 s, shuffle 0.35 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.15 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 111 -> 103 MB.

@@ -3,7 +3,9 @@
 Each table cuts a few random Gaussian projections of the vectors into intervals, and
 the interval numbers name a vector's bucket. A query visits its own bucket and then
 buckets next to it, in the order in which they are expected to hold near vectors.
-Every vector in a visited bucket is scored exactly.
+Every vector in a visited bucket counts, and the best are scored exactly. Visits reach
+most of the table, so vectors are dealt out evenly, whatever their buckets, and each
+meets a query once.
 
 One more component brings all vectors to the same length, so that the nearest by
 distance are those with the largest inner product. Vectors are hashed in bands of similar
@@ -14,7 +16,6 @@ hold too few vectors is compared with all of them.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -33,9 +34,12 @@ WIDTH = 2.0
 PROBES = 52
 # Bucket numbers hold the band from this bit on, above the projections and the table.
 BAND_BIT = 10 * PROJECTIONS + 2
-# Vectors and queries that meet in one task.
-GROUP_ROWS = 5000
-QUERY_ROWS = 3000
+# Vectors and queries that meet in one task: rows, or more of them up to so many components.
+GROUP_ROWS, GROUP_COMPONENTS = 5000, 2 ** 20
+QUERY_ROWS, QUERY_COMPONENTS = 3000, 2 ** 19
+# Queries that are scored at once, and vectors that are ranked before all others.
+SCORED_QUERIES = 500
+SAMPLE_ROWS = 2000
 
 
 def probe_order(projections: int, probes: int) -> list[tuple[int, ...]]:
@@ -105,30 +109,53 @@ class Tables:
         return np.hstack([found + (band << BAND_BIT) for band in range(len(self.longest))])
 
 
-def _best(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best of ``vectors`` for each query, among those in buckets that it visits."""
+def _visited(tables: Tables, queries: np.ndarray, which: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Whether each query id visits each of the sorted ``buckets``. ``which`` numbers the ids of ``queries``."""
+    probes = tables.probes(queries)
+    place = np.minimum(np.searchsorted(buckets, probes), len(buckets) - 1)
+    query, probe = np.nonzero(buckets[place] == probes)
+    visited = np.zeros((which.max() + 1, len(buckets)), bool)
+    visited[which[query], place[query, probe]] = True
+    return visited
+
+
+def _best(queries: pa.Table, vectors: pa.Table, k: int, tables: Tables | None) -> pa.Table:
+    """The ``k`` best of ``vectors`` for each query among those in buckets that it visits, or among all without ``tables``.
+
+    Rows with the same query id visit each other's buckets too. Of vectors with the same id the best counts.
+    """
     query_ids, vec_ids = queries["query_id"].to_numpy(), vectors["vec_id"].to_numpy()
     asked, stored = matrix(queries["embedding"]), matrix(vectors["embedding"])
-    buckets, place = np.unique(vectors["bucket"].to_numpy(), return_inverse=True)
-    members = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1]) if len(place) else []
-    rows_of = dict(zip(buckets.tolist(), members))
     found: list[tuple] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    scores = asked @ stored.T if len(asked) and len(stored) else None
-    for i, visited in enumerate(queries["buckets"].to_pylist()):
-        near = [rows_of[bucket] for bucket in visited if bucket in rows_of]
-        if not near:
-            continue
-        near = np.concatenate(near)
-        near = near[vec_ids[near] != query_ids[i]]
-        score = scores[i, near]
-        wanted = k * TABLES  # a vector can be here once for each table
-        if len(near) > wanted:  # and all that tie with the last, but for rounding
-            near = near[score >= np.partition(score, -wanted)[-wanted] - 1e-9 * np.abs(score).max()]
-        near = near[np.unique(vec_ids[near], return_index=True)[1]]
-        exact = (stored[near] * asked[i]).sum(1)
-        best = np.lexsort((vec_ids[near], -exact))[:k]
-        found.append((np.full(len(best), query_ids[i]), vec_ids[near[best]], exact[best]))
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+    ids = np.unique(query_ids) if len(stored) else []
+    if len(ids):
+        own = tables.buckets(stored) if tables else np.zeros((len(stored), 1), np.int64)
+        buckets, places = np.unique(own, return_inverse=True)
+        places = places.reshape(own.shape)
+        different = np.unique(vec_ids, return_index=True)[1]
+        sample = different[::-(-len(different) // SAMPLE_ROWS)]
+        sample_ids, sample_places = vec_ids[sample], places[sample]
+        rounding = 1e-9 * np.linalg.norm(stored, axis=1).max() * np.linalg.norm(asked, axis=1)
+    for start in range(0, len(ids), SCORED_QUERIES):
+        some = ids[start:start + SCORED_QUERIES]
+        rows = np.flatnonzero(np.isin(query_ids, some))
+        which = np.searchsorted(some, query_ids[rows])
+        visited = _visited(tables, asked[rows], which, buckets) if tables else np.ones((len(some), 1), bool)
+        scores = (score for first in range(0, len(rows), SCORED_QUERIES)
+                  for score in asked[rows[first:first + SCORED_QUERIES]] @ stored.T)
+        for row, number, score in zip(rows, which, scores):
+            query_id, seen = query_ids[row], visited[number]
+            # The k best of a sample show what the k best of all reach at least.
+            few = score[sample[seen[sample_places].any(1) & (sample_ids != query_id)]]
+            least = np.partition(few, -k)[-k] - rounding[row] if len(few) >= k else -np.inf
+            near = np.flatnonzero(score >= least)
+            near = near[seen[places[near]].any(1) & (vec_ids[near] != query_id)]
+            exact = (stored[near] * asked[row]).sum(1)
+            order = np.lexsort((vec_ids[near], -exact))
+            best = order[np.sort(np.unique(vec_ids[near[order]], return_index=True)[1])[:k]]
+            found.append((np.full(len(best), query_id), vec_ids[near[best]], exact[best]))
+    result = pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+    return result.group_by(result.column_names).aggregate([])  # a repeated query finds the same again
 
 
 def _nearest_of_size(stored: DataFrame, asked: DataFrame, k: int, seed: int) -> DataFrame:
@@ -139,58 +166,33 @@ def _nearest_of_size(stored: DataFrame, asked: DataFrame, k: int, seed: int) ->
     # Each band reaches down to half the length of the longest vector.
     bands = (stored.select(length.alias("length")).groupBy(F.floor(F.log2(F.lit(shape["longest"]) / F.col("length"))))
              .agg(F.max("length").alias("longest")).orderBy(F.desc("longest")).collect())
-    asked_blocks = -(-asked.count() // QUERY_ROWS) or 1
-    groups = -(-shape["n"] * TABLES // GROUP_ROWS) or 1
     tables = Tables(shape["dimensions"] or 1, [band["longest"] for band in bands] or [1.0], seed)
 
-    def hashed(name: str, column: str):
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    numbers = getattr(tables, name)(matrix(batch.column("embedding")))
-                    yield batch.append_column(column, pa.array(list(numbers), pa.list_(pa.int64())))
-        return add
-
-    members = (stored.mapInArrow(hashed("buckets", "all"), "vec_id long, embedding array<double>, all array<long>")
-               .withColumn("bucket", F.explode("all")).drop("all"))
-    members = materialize(members)
-    # A large bucket is dealt over several groups, and its queries visit all of them.
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") * 2 / GROUP_ROWS).cast("int").alias("shares"))
-    group = F.pmod(F.xxhash64("bucket", "share"), F.lit(groups)).cast("int")
-    members = (members.join(sizes, "bucket").withColumn("share", F.pmod(F.xxhash64("vec_id"), "shares").cast("int"))
-               .withColumn("group", group))
-    visits = (asked.mapInArrow(hashed("probes", "all"), "query_id long, embedding array<double>, all array<long>")
-              .select("query_id", F.explode("all").alias("bucket")).join(sizes, "bucket")
-              .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).withColumn("group", group)
-              .groupBy("query_id", "group").agg(F.collect_set("bucket").alias("buckets")).join(asked, "query_id"))
-
-    def best(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _best(left, right, k)
-
-    def met(visits: DataFrame, members: DataFrame, blocks: int) -> DataFrame:
-        """The best of ``members`` for each of ``visits`` in the same group, in ``blocks`` parts of the queries."""
-        visits = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-        members = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        found = (visits.select("group", "block", "query_id", "embedding", "buckets").groupBy("group", "block")
-                 .cogroup(members.select("group", "block", "vec_id", "embedding", "bucket").groupBy("group", "block"))
-                 .applyInArrow(best, "query_id long, vec_id long, score double").distinct())
+    group_rows = max(GROUP_ROWS, GROUP_COMPONENTS // (shape["dimensions"] or 1))
+    query_rows = max(QUERY_ROWS, QUERY_COMPONENTS // (shape["dimensions"] or 1))
+
+    def met(asked: DataFrame, tables: Tables | None) -> DataFrame:
+        """The best of ``stored`` for each query. Each group of vectors meets each block of queries in one task."""
+        def best(left: pa.Table, right: pa.Table) -> pa.Table:
+            return _best(left, right, k, tables)
+
+        groups, blocks = -(-shape["n"] // group_rows) or 1, -(-asked.count() // query_rows) or 1
+        queries = (asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+                   .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+        vectors = (stored.withColumn("group", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(groups)).cast("int"))
+                   .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+        found = (queries.groupBy("group", "block").cogroup(vectors.groupBy("group", "block"))
+                 .applyInArrow(best, "query_id long, vec_id long, score double"))
         ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
                 .select("query_id", "rank", "vec_id", "score"))
 
-    found = materialize(met(visits, members, asked_blocks))
+    found = materialize(met(asked, tables))
     enough = found.groupBy("query_id").count().filter(F.col("count") >= min(k, shape["n"]))
     short = materialize(asked.join(enough, "query_id", "left_anti"))
-    n_short = short.count()
-    if not n_short:
+    if short.isEmpty():
         return found
-    parts = -(-shape["n"] // GROUP_ROWS) or 1
-    everywhere = (short.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-                  .withColumn("buckets", F.array(F.lit(0).cast("long"))))
-    everything = (stored.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-                  .withColumn("bucket", F.lit(0).cast("long")))
-    return found.join(enough, "query_id", "left_semi").select(*found.columns).unionByName(
-        met(everywhere, everything, -(-n_short // QUERY_ROWS)))
+    return found.join(enough, "query_id", "left_semi").select(*found.columns).unionByName(met(short, None))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:

@@ -7,6 +7,7 @@ import time
 import numpy as np
 import pytest
 
+from fondolake.llm import nearest as search
 from fondolake.llm.components import components
 from fondolake.llm.main_text import extract_main_text, main_text, minimum_cut
 from fondolake.llm.near_vectors import Forest, made_pairs, near_vectors, trees_needed
@@ -93,6 +94,34 @@ def test_nearest_returns_all_rows(spark, rows, long):
     assert found >= 0.9 * wanted * len(asked)
 
 
+def test_vectors_meet_queries_once(spark, monkeypatch):
+    """Vectors and queries are exchanged once each, and what was found once more to rank it."""
+    plans, store = [], search.materialize
+    monkeypatch.setattr(search, "materialize", lambda rows: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or store(rows))
+    table = spark.range(300).selectExpr("id vec_id", "array(sin(id), cos(id), sin(3 * id)) embedding")
+    assert nearest(table, table.filter("vec_id < 10"), k=5).count() == 50
+    assert [plan.count("Exchange ") for plan in plans if "FlatMapCoGroupsInArrow" in plan] == [3]
+    assert not any("Generate explode(all" in plan for plan in plans)
+
+
+def test_nearest_with_repeated_ids(spark):
+    """Repeated rows change nothing; of other vectors with the same id the best counts."""
+    rows = [(i, row.tolist()) for i, row in enumerate(np.random.default_rng(8).standard_normal((400, 8)))]
+    schema = "vec_id long, embedding array<double>"
+
+    def found(*more):
+        table = spark.createDataFrame(rows + list(more), schema)
+        return {(r["query_id"], r["rank"]): (r["vec_id"], r["score"])
+                for r in nearest(table, table.filter("vec_id in (0, 7)"), k=5).collect()}
+
+    once = found()
+    assert len(once) == 10 and found(*rows[:60]) == once
+    best, score = once[0, 1]
+    longer = found((best, [2 * x for x in rows[best][1]]))
+    assert longer[0, 1] == (best, 2 * score) and longer[0, 2] == once[0, 2]
+
+
 def test_vectors_of_two_sizes(spark):
     """Each size has its own links and neighbours."""
     random = np.random.default_rng(4)
