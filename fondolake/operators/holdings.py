holdings_quality: read holding lines before picking the best file

Symptom: The query shuffled seven times as much as it read.
Evidence: To pick the line that counts for each fund and line number, whole lines were exchanged, with all cells and copies of the named ones: 117 of 151 MB on 20 MB of files.
Fix: Name, amount and percentage are read from each line first, and only these are exchanged. Lines of files that lose are now read too; to make up for that, percentages are only looked for in cells with a percent sign.
Effect: at 1 GB of input CPU 527 -> 422 s, shuffle 1.79 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 1783 -> 1288 s, shuffle 10.96 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.81 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 427 -> 450 s, shuffle 1.79 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fondolake.functions import rules
-from fondolake.functions.columns import computed_once, first_rule, latest_by, parse_float, strip_ws
+from fondolake.functions.columns import computed_once, extract, first_rule, latest_by, parse_float, strip_ws
 
 ALLOCATION_TOP = 15
 BASIC_ALLOCATION_TOP = 10
@@ -34,13 +34,16 @@ def amount_value(text: Column) -> Column:
 def percent_value(text: Column) -> Column:
     """The first signed percentage as a fraction; a comma is a decimal point."""
     pattern = r"(?U)(-?\d+(?:[.,]\d+)?)\s?%"
-    m = F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
+    m = F.when(text.contains("%"), extract(text, pattern))  # most cells have no percent sign
     return parse_float(F.replace(m, F.lit(","), F.lit("."))) / 100
 
 
-def holdings_overlay(scan: DataFrame) -> DataFrame:
-    """Per fund and line number, the line of the best-ranked file (then the greater id)."""
-    return latest_by(scan, ["rut", "line_no"], ["source_rank", "file_id"])
+def holdings_overlay(scan: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per fund and line number, the line of the best-ranked file (then the greater id).
+
+    ``columns`` names what to keep of a line, by default everything.
+    """
+    return latest_by(scan, ["rut", "line_no"], ["source_rank", "file_id"], columns)
 
 
 def overlay_errors(files: DataFrame, overlay: DataFrame) -> DataFrame:

@@ -31,8 +31,18 @@ def _scan(spark: SparkSession, base: str) -> DataFrame:
     return scan_files(holding_files(spark, base))
 
 
+def resolved_lines(scan: DataFrame) -> DataFrame:
+    """Name, amount and percentage of the line that counts for each fund and line number.
+
+    Lines are resolved before the best file is picked: what is read from a line is far
+    smaller than its cells, which would otherwise all be exchanged.
+    """
+    read = h.holdings_resolve(scan, keep=["source_rank", "file_id"])
+    return h.holdings_overlay(read, ["name", "amount", "percentage", "numeric_cells"])
+
+
 def _resolved(spark: SparkSession, base: str) -> DataFrame:
-    return h.holdings_resolve(h.holdings_overlay(_scan(spark, base)))
+    return resolved_lines(_scan(spark, base))
 
 
 def _classify(resolved: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import math
 from pyspark.sql import functions as F
 
 from fondolake.operators import holdings as h
+from fondolake.plans.holdings import resolved_lines
 from fondolake.sources.holdings import holdings_file_scan
 
 SEMICOLON_FILE = (
@@ -66,6 +67,27 @@ def test_overlay_prefers_higher_rank_per_line(spark):
     assert sorted((r.line_no, r.name) for r in lines.collect()) == [(1, "C tres largo"), (2, "B dos largo")]
 
 
+def test_lines_are_resolved_before_the_exchange(spark):
+    """Funds exchange what was read from a line, not its cells; null keys and repeated files change nothing."""
+    files = _files(spark).union(_files(spark)).union(spark.createDataFrame(
+        [(4, "10446", 2, "Instrumento;Monto;x\nBono nuevo largo;10;1\n"), (5, None, 1, SEMICOLON_FILE), (None, "7", None, SEMICOLON_FILE),
+         (6, "8", 1, None), (7, "9", 1, "")], "file_id bigint, rut string, source_rank int, content string"))
+    scan = holdings_file_scan(files)
+    lines = resolved_lines(scan)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("cells#" in row.replace("numeric_cells#", "") for row in plan.splitlines() if "Aggregate" in row)
+    expected = h.holdings_resolve(h.holdings_overlay(scan))
+    assert lines.columns == expected.columns
+    assert sorted(map(repr, lines.collect())) == sorted(map(repr, expected.collect()))
+    assert lines.filter("rut = '10446' and line_no = 1").first().name == "Bono nuevo largo"
+
+
+def test_percentages_need_a_sign(spark):
+    texts = ["12,5%", "-3 %", "7\u00a0% y 8%", "12,5", "%", "a%", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(h.percent_value(F.col("t"))).collect()] == [0.125, -0.03, 0.07, None, None, None, None, None]
+
+
 def test_instrument_classes_follow_rule_order(spark):
     names = ["Bono Gobierno Chile 2030", "ETF global", "ABC", "Pagare serie 2025 A", "Cartera varia sin clase"]
     df = spark.createDataFrame([(n,) for n in names], "name string")
